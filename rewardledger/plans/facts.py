@@ -127,6 +127,14 @@ class LedgerFacts:
     def holding(self) -> DataFrame:
         return self.holding_all.where(F.col("date").between(lit_date(self.start), lit_date(self.end)))
 
+    def use_holding(self, holding: DataFrame) -> "LedgerFacts":
+        """Take the holding rows of the span from elsewhere (e.g. rolled from a stored
+        previous day) instead of rolling from the opening balances."""
+        for name in ("holding", "app_holdings", "payout_names"):
+            self.__dict__.pop(name, None)
+        self.__dict__["holding"] = holding
+        return self
+
     @functools.cached_property
     def app_holdings(self) -> DataFrame:
         return hold.app_holdings(self.holding, self.active)

@@ -196,6 +196,7 @@ def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.dat
         holding_day = hold.roll_holdings_step(prev, facts.wallet_changes, ds)
     else:
         holding_day = facts.holding.where(F.col("date") == lit_date(ds))
+    facts.use_holding(holding_day)
     r = rules_from_history(facts, history.where(F.col("date") < lit_date(ds)), ds, ds)
     store.replace_day("spender_buckets", facts.spender_buckets.where(F.col("date") == lit_date(ds)), ds)
     store.replace_day("holding", holding_day, ds)

@@ -1,2 +1,3 @@
-SELECT date, time, tx_hash, source, destination, amount, count(*)::BIGINT AS copies
-FROM transfers GROUP BY ALL HAVING count(*) > 1
+WITH copies AS (SELECT *, count(*) AS copies FROM transfers GROUP BY ALL)
+SELECT date, time, tx_hash, source, destination, amount, copies::BIGINT AS copies
+FROM copies WHERE copies > 1

@@ -184,6 +184,12 @@ def buying_grid(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
 SNAPSHOTS = ("total_payouts", "payouts_by_date", "spenders", "holdings", "buying", "prior_payouts")
 
 
+def _csv(df):
+    """Single-file CSV writer with a header that keeps values' spaces as they are."""
+    return (df.coalesce(1).write.mode("overwrite").option("header", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+
+
 def write_week(week: Week, out: str, source: str, account_sequence: int) -> dict[str, str]:
     """Write every output of the week under ``<out>/<ds>/`` and return name -> path.
 
@@ -205,16 +211,14 @@ def write_week(week: Week, out: str, source: str, account_sequence: int) -> dict
     week.prior_payouts().write.mode("overwrite").parquet(paths["prior_payouts"])
 
     paths["payout_csv"] = f"{root}/payout_csv"
-    (report.payout_csv(totals).coalesce(1).write.mode("overwrite").option("header", True)
-     .csv(paths["payout_csv"]))
+    _csv(report.payout_csv(totals)).csv(paths["payout_csv"])
     paths["summary_csv"] = f"{root}/summary_csv"
-    (report.redacted_summary(totals).coalesce(1).write.mode("overwrite").option("header", True)
-     .csv(paths["summary_csv"]))
+    _csv(report.redacted_summary(totals)).csv(paths["summary_csv"])
     sources = {"payout": "payouts_by_date", "spender": "spenders", "holding": "holdings", "buying": "buying"}
     for kind, snap in sources.items():
         paths[f"{kind}_grid"] = f"{root}/{kind}_grid"
-        (week.grid(kind, spark.read.parquet(paths[snap])).orderBy("digital_service_id").coalesce(1)
-         .write.mode("overwrite").option("header", True).csv(paths[f"{kind}_grid"]))
+        _csv(week.grid(kind, spark.read.parquet(paths[snap])).orderBy("digital_service_id")).csv(
+            paths[f"{kind}_grid"])
     paths["leaderboard_json"] = f"{root}/leaderboard_json"
     (report.leaderboard_json(week.leaderboard_document(totals)).coalesce(1).write.mode("overwrite")
      .text(paths["leaderboard_json"]))

@@ -74,3 +74,12 @@ def compare(spark_df, sql: str, tables_dir: str, rel: float = 1e-9) -> list[str]
     if bad:
         problems.append(f"{bad} rows differ")
     return problems
+
+
+def compare_frames(got_df, want_df, rel: float = 1e-9) -> list[str]:
+    """Differences between two Spark DataFrames with the same columns."""
+    got, want = got_df.toPandas(), want_df.select(*got_df.columns).toPandas()
+    if len(got) != len(want):
+        return [f"rows {len(got)} != {len(want)}"]
+    bad = [(a, b) for a, b in zip(_rows(got), _rows(want)) if not all(_close(x, y, rel) for x, y in zip(a, b))]
+    return [f"{len(bad)} rows differ, e.g. {bad[0]}"] if bad else []

@@ -15,18 +15,25 @@ from rewardledger.policy import Policy
 TRACKS = ("spend", "hold", "buy")
 
 
-def allocate(claims: DataFrame, budgets: DataFrame, track: str, active: DataFrame | None = None) -> DataFrame:
+def allocate(claims: DataFrame, budgets, track: str, active: DataFrame | None = None) -> DataFrame:
     """Scale a track's claims down pro rata when the day's total exceeds the cap.
 
-    The total covers every claim of the day; with ``active`` given, apps not active
-    that day are dropped afterwards (their share goes unpaid). Claims are never
-    scaled up; a NULL claim gives a NULL payout.
+    ``budgets`` is a frame of per-day caps (days without a row pay nothing), or,
+    for a single run day, a mapping of track caps used as literals. The total
+    covers every claim of the day; with ``active`` given, apps not active that
+    day are dropped afterwards (their share goes unpaid). Claims are never scaled
+    up; a NULL claim gives a NULL payout.
     """
     day = Window.partitionBy("date")
     claim = F.col("claim").cast("double")
-    cap = F.col(f"{track}_max_payout")
     total = F.sum(claim).over(day)
-    scaled = claims.join(budgets.select("date", f"{track}_max_payout"), ["date"], "inner").select(
+    if isinstance(budgets, DataFrame):
+        cap = F.col(f"{track}_max_payout")
+        capped = claims.join(budgets.select("date", f"{track}_max_payout"), ["date"], "inner")
+    else:
+        cap = F.lit(float(budgets[f"{track}_max_payout"]))
+        capped = claims
+    scaled = capped.select(
         "date", APP_ID, claim.alias(f"prior_{track}_payout"),
         F.when(total > cap, claim * cap / total).otherwise(claim).alias(f"{track}_payout"),
     )

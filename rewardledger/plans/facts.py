@@ -14,7 +14,7 @@ import functools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardledger.functions.columns import APP_ID, APP_NAME, lit_date
+from rewardledger.functions.columns import APP_ID, APP_NAME, is_kept_app, lit_date
 from rewardledger.operators import buy, eligibility, hold, spend
 from rewardledger.policy import Policy
 from rewardledger.sources.tables import Tables
@@ -62,16 +62,46 @@ class LedgerFacts:
             return self.ledger
         return self.ledger.where(F.col("date").between(lit_date(self.start), lit_date(self.end)))
 
+    # Per app and day, one scan -------------------------------------------------
+    @functools.cached_property
+    def app_days(self) -> DataFrame:
+        """Per (date, app) with a non-null id, from one scan and one shuffle: whether it
+        has kept rows and their greatest name, and the day's signed net flow.
+
+        Active apps, eligible apps with their labels and the buy track's daily net
+        flows all group by (date, app), so they share this aggregate instead of
+        each rescanning the ledger. The scan covers history up to ``end`` (the net
+        outflow needs it); the span filters apply afterwards.
+        """
+        upto = self.ledger if self.whole else self.ledger.where(F.col("date") <= lit_date(self.end))
+        kept = is_kept_app(self.policy)
+        t = F.col("tx_type")
+        signed = (F.when(t.isin(*buy.INFLOW_TYPES), -F.col("amount"))
+                  .when(t.isin(*buy.OUTFLOW_TYPES), F.col("amount")))
+        flows = t.isin(*buy.OUTFLOW_TYPES, *buy.INFLOW_TYPES)
+        return upto.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID).agg(
+            F.max(F.when(kept, F.col(APP_NAME))).alias("_kept_name"),
+            F.max(kept).alias("_kept"),
+            F.sum(signed).alias("_net"),
+            F.max(F.when(flows, F.col(APP_NAME))).alias("_flow_name"),
+            F.max(flows).alias("_flows"),
+        )
+
+    def _in_span(self, df: DataFrame) -> DataFrame:
+        if self.whole:
+            return df
+        return df.where(F.col("date").between(lit_date(self.start), lit_date(self.end)))
+
     # Eligibility -------------------------------------------------------------
     @functools.cached_property
     def active(self) -> DataFrame:
-        return eligibility.active_apps(self.span_ledger)
+        return self._in_span(self.app_days).select("date", APP_ID)
 
     @functools.cached_property
     def kept_names(self) -> DataFrame:
         """(date, id, name) over rows passing the blocklist: eligible apps and labels."""
-        return (eligibility.exclude_apps(self.span_ledger, self.policy)
-                .groupBy("date", APP_ID).agg(F.max(APP_NAME).alias(APP_NAME)))
+        return (self._in_span(self.app_days).where(F.col("_kept"))
+                .select("date", APP_ID, F.col("_kept_name").alias(APP_NAME)))
 
     @functools.cached_property
     def tracked(self) -> DataFrame:
@@ -142,8 +172,9 @@ class LedgerFacts:
     # Buy track -----------------------------------------------------------------
     @functools.cached_property
     def daily_net_flows(self) -> DataFrame:
-        upto = self.ledger if self.whole else self.ledger.where(F.col("date") <= lit_date(self.end))
-        return buy.daily_net_flows(buy.signed_app_flows(upto))
+        """Per (date, app) with flows: the day's net outflow and greatest flow name."""
+        return self.app_days.where(F.col("_flows")).select(
+            "date", APP_ID, F.col("_net").alias("earn_minus_spends"), F.col("_flow_name").alias(APP_NAME))
 
     @functools.cached_property
     def ledger_days(self) -> DataFrame:
@@ -153,6 +184,17 @@ class LedgerFacts:
     def net_outflow(self) -> DataFrame:
         return buy.lifetime_net_outflow(self.daily_net_flows, self.ledger_days, self.start, self.end)
 
+    def persist_app_facts(self) -> "LedgerFacts":
+        """Keep the app- and wallet-level facts of the span in memory.
+
+        They are one row per app (or tracked wallet) and day, so they stay small
+        however large the ledger is; a job that reads them several times then
+        reduces the ledger once.
+        """
+        for name in ("app_days", "spender_buckets", "holding", "app_holdings", "net_outflow", "payout_names"):
+            self.__dict__[name] = getattr(self, name).cache()
+        return self
+
     # Labels --------------------------------------------------------------------
     @functools.cached_property
     def payout_names(self) -> DataFrame:

@@ -39,16 +39,20 @@ def _days(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
     return df.where(F.col("date").between(lit_date(start), lit_date(end)))
 
 
-def payout_rules(facts: LedgerFacts, prior: DataFrame, prior_buy: DataFrame, carryover: DataFrame,
-                 start: dt.date, end: dt.date) -> DayResults:
+def payout_rules(facts: LedgerFacts, prior: DataFrame, prior_buy: DataFrame, carryover: DataFrame | None,
+                 start: dt.date, end: dt.date, caps: dict | None = None) -> DayResults:
     """Final payouts for the run days [start, end] given per-day prior state.
 
     ``prior`` is (date, id, prior_payout) including legacy payouts, ``prior_buy``
-    is (date, id, buy_payout) and ``carryover`` is (date, carryover_total).
+    is (date, id, buy_payout) and ``carryover`` is (date, carryover_total). For a
+    single run day the track caps may be given as numbers (``caps``) instead.
     """
     policy = facts.policy
-    split = budget.proportions(facts.tables.track_proportions, policy)
-    budgets = budget.track_budgets(_days(carryover, start, end), split, policy)
+    if caps is None:
+        split = budget.proportions(facts.tables.track_proportions, policy)
+        budgets = budget.track_budgets(_days(carryover, start, end), split, policy)
+    else:
+        budgets = caps
     active = _days(facts.active, start, end)
 
     capped = hold.capped_holdings(_days(facts.app_holdings, start, end), prior)

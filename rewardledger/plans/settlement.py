@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from rewardledger import schemas
 from rewardledger.functions.columns import APP_ID, lit_date
 from rewardledger.operators import budget, hold
-from rewardledger.operators.allocation import cap_dominant_share
+from rewardledger.operators import allocation
 from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
 from rewardledger.plans.payouts import check_run_day, payout_rules, rules_from_history
@@ -39,7 +39,8 @@ def _struct(*fields):
     return T.StructType([T.StructField(n, t, True) for n, t in fields])
 
 
-STATE = _struct((APP_ID, _S), ("paid_total", _F), ("paid_buy", _F), ("last_paid", _D), ("date", _D))
+STATE = _struct((APP_ID, _S), ("paid_total", _F), ("paid_buy", _F), ("last_paid", _D), ("legacy", _F),
+                ("date", _D))
 DAY_RECORD = _struct(("carryover_total", _F), ("paid", _F), ("apps_paid", _L),
                      ("settled_at", T.TimestampType()), ("date", _D))
 
@@ -57,90 +58,107 @@ FACT_TABLES = {
 def payout_store(spark: SparkSession, root: str) -> Store:
     tables = dict(schemas.DAILY_TABLES)
     tables.update({"_state": STATE, "_days": DAY_RECORD})
-    tables.update({f"_facts_{k}": v for k, v in FACT_TABLES.items()})
     return Store(spark, root, tables)
 
 
-class StoredFacts:
-    """Per-day facts read back from the store, shaped like ``LedgerFacts``.
+class RangeFacts:
+    """Per-day facts of a replayed range, checkpointed once and kept in memory.
 
-    They are app-level rows (apps x days of the range), so they are kept in
-    memory for the day-by-day loop; the written tables remain the recovery point.
+    They are app-level rows (apps x days of the range). The checkpoint (in the
+    shared checkpoint folder) cuts their lineage to the ledger, so the day loop
+    never rescans the ledger, and a lost executor recomputes them from the
+    checkpoint files rather than from the ledger.
     """
 
-    def __init__(self, store: Store, tables: Tables, policy: Policy):
-        self.tables, self.policy = tables, policy
-        self._cached = []
+    def __init__(self, facts: LedgerFacts):
+        self.tables, self.policy = facts.tables, facts.policy
+        self._kept = []
         for name in FACT_TABLES:
-            df = store.read(f"_facts_{name}").cache()
-            self._cached.append(df)
+            df = getattr(facts, name).select(*FACT_TABLES[name].fieldNames()).checkpoint(eager=True).cache()
+            self._kept.append(df)
             setattr(self, name, df)
 
     def release(self) -> None:
-        for df in self._cached:
+        for df in self._kept:
             df.unpersist()
 
 
-def _write_facts(store: Store, facts: LedgerFacts, start: dt.date, end: dt.date) -> StoredFacts:
-    for name in FACT_TABLES:
-        store.replace_days(f"_facts_{name}", getattr(facts, name), start, end)
-    return StoredFacts(store, facts.tables, facts.policy)
-
-
-def _initial_state(history: DataFrame, start: dt.date) -> DataFrame:
-    """Per-app payout totals before ``start`` from stored payouts."""
-    return (history.where(F.col("date") < lit_date(start)).groupBy(APP_ID)
+def _initial_state(history: DataFrame, legacy: DataFrame, start: dt.date) -> DataFrame:
+    """Per-app state before ``start``: payout totals from stored payouts, the last
+    paid day (NULL without payouts) and the legacy amount (NULL without one)."""
+    paid = (history.where(F.col("date") < lit_date(start)).groupBy(APP_ID)
             .agg(F.sum("total_payout").alias("paid_total"), F.sum("buy_payout").alias("paid_buy"),
-                 F.max("date").alias("last_paid"))
+                 F.max("date").alias("last_paid")))
+    return (paid.join(legacy.select(APP_ID, F.col("amount").alias("legacy")), APP_ID, "full")
             .withColumn("date", lit_date(start)))
 
 
 def _next_state(state: DataFrame, final: DataFrame, ds: dt.date) -> DataFrame:
     day = final.select(APP_ID, F.col("total_payout").alias("_t"), F.col("buy_payout").alias("_b"))
-    nxt = state.select(APP_ID, "paid_total", "paid_buy", "last_paid").join(day, APP_ID, "full")
+    nxt = state.select(APP_ID, "paid_total", "paid_buy", "last_paid", "legacy").join(day, APP_ID, "full")
+    paid = F.col("_t").isNotNull()
     return nxt.select(
         APP_ID,
-        (F.coalesce("paid_total", F.lit(0.0)) + F.coalesce("_t", F.lit(0.0))).alias("paid_total"),
-        (F.coalesce("paid_buy", F.lit(0.0)) + F.coalesce("_b", F.lit(0.0))).alias("paid_buy"),
-        F.when(F.col("_t").isNotNull(), lit_date(ds)).otherwise(F.col("last_paid")).alias("last_paid"),
+        F.when(paid, F.coalesce("paid_total", F.lit(0.0)) + F.col("_t")).otherwise(F.col("paid_total"))
+        .alias("paid_total"),
+        F.when(paid, F.coalesce("paid_buy", F.lit(0.0)) + F.col("_b")).otherwise(F.col("paid_buy"))
+        .alias("paid_buy"),
+        F.when(paid, lit_date(ds)).otherwise(F.col("last_paid")).alias("last_paid"),
+        "legacy",
         lit_date(ds + dt.timedelta(days=1)).alias("date"),
     )
 
 
-def _state_inputs(state: DataFrame, legacy: DataFrame, additions: DataFrame, ds: dt.date, policy: Policy):
-    """Prior payouts, prior buy payouts and carryover of day ``ds`` from the state before it."""
+def _day_budget(state: DataFrame, tables: Tables, ds: dt.date, policy: Policy) -> dict:
+    """Carryover and track caps of day ``ds`` as numbers, from the state before it.
+
+    One small aggregate over the per-app state, the top-ups and the day's split;
+    ``caps`` is None when the day has no split row (nothing is paid that day).
+    """
     d = lit_date(ds)
-    prior = (state.select(APP_ID, "paid_total")
-             .join(legacy.select(APP_ID, F.col("amount").alias("_legacy")), APP_ID, "full")
-             .select(d.alias("date"), APP_ID,
-                     (F.coalesce("paid_total", F.lit(0.0)) + F.coalesce("_legacy", F.lit(0.0))).alias("prior_payout")))
-    prior_buy = state.select(d.alias("date"), APP_ID, F.col("paid_buy").alias("buy_payout"))
-    paid = state.agg(F.sum("paid_total").alias("total_paid"), F.max("last_paid").alias("last_date")) \
-        .withColumn("date", d)
-    tops = additions.where(F.col("date") <= d).agg(F.sum("amount").alias("topups")).withColumn("date", d)
-    days = state.sparkSession.range(1).select(d.alias("date"))
-    carry = budget.carryover_from_totals(days, paid, tops, policy)
-    return prior, prior_buy, carry
-
-
-def _settle_one(store: Store, facts: StoredFacts, tables: Tables, ds: dt.date, policy: Policy) -> None:
-    state = store.read_day("_state", ds)
-    prior, prior_buy, carry = _state_inputs(state, tables.legacy_payouts, tables.carryover_additions, ds, policy)
-    carry = carry.cache()
-    r = payout_rules(facts, prior, prior_buy, carry, ds, ds)
+    paid = state.agg(F.sum("paid_total").alias("total_paid"), F.max("last_paid").alias("last_date")).first()
+    tops = tables.carryover_additions.where(F.col("date") <= d).agg(F.sum("amount").alias("topups")).first()
+    split = budget.proportions(tables.track_proportions, policy).where(F.col("date") == d).first()
+    if paid["last_date"] is None:
+        carry = 0.0
+    else:
+        accrued = policy.daily_budget * float((paid["last_date"] - policy.accrual_origin).days)
+        carry = accrued - paid["total_paid"] + (tops["topups"] or 0.0)
+    caps = None
+    if split is not None:
+        base = policy.daily_budget + carry / float((policy.horizon - ds).days)
+        caps = {f"{t}_max_payout": split[f"{t}_proportion"] * base for t in ("spend", "hold", "buy")}
+    return {"carryover_total": carry, "caps": caps}
+
+
+def _settle_one(store: Store, facts: RangeFacts, tables: Tables, ds: dt.date, policy: Policy) -> None:
+    """Settle day ``ds`` of a range: reads the state the day before wrote, writes the
+    day's buy demand, pre-cap and final payouts, the next day's state and, last,
+    the day's completion record. Each intermediate is computed once (cached)."""
+    state = store.read_day("_state", ds).cache()
+    d = lit_date(ds)
+    day_budget = _day_budget(state, tables, ds, policy)
+    prior = (state.where(F.col("last_paid").isNotNull() | F.col("legacy").isNotNull())
+             .select(d.alias("date"), APP_ID, (F.coalesce("paid_total", F.lit(0.0))
+                                              + F.coalesce("legacy", F.lit(0.0))).alias("prior_payout")))
+    prior_buy = state.where(F.col("last_paid").isNotNull()).select(d.alias("date"), APP_ID,
+                                                                  F.col("paid_buy").alias("buy_payout"))
+    caps = day_budget["caps"] or {f"{t}_max_payout": 0.0 for t in ("spend", "hold", "buy")}
+    r = payout_rules(facts, prior, prior_buy, None, ds, ds, caps=caps)
     demand = r.buy_demand.cache()
     store.replace_day("buy_demand", demand, ds)
     pre = r.pre_cap.cache()
     store.replace_day("payouts_pre_cap", pre, ds)
-    store.replace_day("payouts", r.final, ds)
-    final = store.read_day("payouts", ds)
+    if day_budget["caps"] is None:
+        pre = pre.limit(0)
+    final = allocation.cap_dominant_share(pre, policy).cache()
+    store.replace_day("payouts", final, ds)
     store.replace_day("_state", _next_state(state, final, ds), ds + dt.timedelta(days=1))
-    totals = final.agg(F.coalesce(F.sum("total_payout"), F.lit(0.0)).alias("paid"),
-                       F.count(F.lit(1)).alias("apps_paid")).withColumn("date", lit_date(ds))
-    record = carry.join(totals, "date").select("carryover_total", "paid", "apps_paid",
-                                               F.current_timestamp().alias("settled_at"))
+    record = final.agg(F.lit(day_budget["carryover_total"]).alias("carryover_total"),
+                       F.coalesce(F.sum("total_payout"), F.lit(0.0)).alias("paid"),
+                       F.count(F.lit(1)).alias("apps_paid"), F.current_timestamp().alias("settled_at"))
     store.replace_day("_days", record, ds)
-    for df in (carry, demand, pre):
+    for df in (state, demand, pre, final):
         df.unpersist()
 
 
@@ -168,12 +186,12 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
         while first <= end and first in done:
             first += dt.timedelta(days=1)
     if first <= end:
-        facts = LedgerFacts(tables, policy, policy.program_start, end)
+        facts = LedgerFacts(tables, policy, first, end).persist_app_facts()
         store.replace_days("spender_buckets", facts.spender_buckets, first, end)
         store.replace_days("holding", facts.holding, first, end)
-        stored = _write_facts(store, LedgerFacts(tables, policy, first, end), first, end)
+        stored = RangeFacts(facts)
         if first == start:
-            store.replace_day("_state", _initial_state(history, start), start)
+            store.replace_day("_state", _initial_state(history, tables.legacy_payouts, start), start)
         for ds in day_range(first, end):
             _settle_one(store, stored, tables, ds, policy)
         stored.release()
@@ -190,19 +208,21 @@ def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.dat
     """
     check_run_day(ds, policy)
     history = tables.payout_history if history is None else history
-    facts = LedgerFacts(tables, policy, ds, ds)
+    facts = LedgerFacts(tables, policy, ds, ds).persist_app_facts()
     prev = store.read_day("holding", ds - dt.timedelta(days=1))
     if ds > policy.program_start and prev.limit(1).count() > 0:
         holding_day = hold.roll_holdings_step(prev, facts.wallet_changes, ds)
     else:
         holding_day = facts.holding.where(F.col("date") == lit_date(ds))
-    facts.use_holding(holding_day)
+    facts.use_holding(holding_day.cache())
     r = rules_from_history(facts, history.where(F.col("date") < lit_date(ds)), ds, ds)
     store.replace_day("spender_buckets", facts.spender_buckets.where(F.col("date") == lit_date(ds)), ds)
     store.replace_day("holding", holding_day, ds)
     store.replace_day("buy_demand", r.buy_demand, ds)
-    store.replace_day("payouts_pre_cap", r.pre_cap, ds)
-    store.replace_day("payouts", cap_dominant_share(store.read_day("payouts_pre_cap", ds), policy), ds)
+    pre = r.pre_cap.cache()
+    store.replace_day("payouts_pre_cap", pre, ds)
+    store.replace_day("payouts", allocation.cap_dominant_share(pre, policy), ds)
+    pre.unpersist()
     return store.read_day("payouts", ds)
 
 

@@ -79,7 +79,17 @@ class Store:
         return df.select(*self._order(table))
 
     def read_day(self, table: str, ds: dt.date) -> DataFrame:
-        return self.read(table).where(F.col("date") == F.lit(ds))
+        """Rows of one day, read from that day's partition folder alone (no listing of
+        the other partitions); a missing partition reads as empty."""
+        schema = _with_date(self.schemas[table])
+        data = T.StructType([f for f in schema.fields if f.name != "date"])
+        try:
+            df = self.spark.read.schema(data).parquet(f"{self.path(table)}/date={ds.isoformat()}")
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return self.spark.createDataFrame([], schema)
+            raise
+        return df.withColumn("date", F.lit(ds)).select(*self._order(table))
 
     def replace_day(self, table: str, df: DataFrame, ds: dt.date) -> None:
         """Overwrite the partition of day ``ds`` with ``df``'s rows (which must be of that day)."""
@@ -88,12 +98,19 @@ class Store:
          .parquet(f"{self.path(table)}/date={ds.isoformat()}"))
 
     def replace_days(self, table: str, df: DataFrame, start: dt.date, end: dt.date) -> None:
-        """Overwrite the partitions of every day in [start, end] with ``df``'s rows."""
-        rows = df.where(F.col("date").between(F.lit(start), F.lit(end))).select(*self._order(table))
-        (rows.repartition("date").write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy("date").parquet(self.path(table)))
-        present = {r["date"] for r in rows.select("date").distinct().collect()}
+        """Overwrite the partitions of every day in [start, end] with ``df``'s rows.
+
+        Meant for day-level tables (rows per app or wallet and day): the rows are
+        kept in memory for the write and for listing the days they cover.
+        """
+        rows = df.where(F.col("date").between(F.lit(start), F.lit(end))).select(*self._order(table)).cache()
+        try:
+            (rows.repartition("date").write.mode("overwrite")
+             .option("partitionOverwriteMode", "dynamic")
+             .partitionBy("date").parquet(self.path(table)))
+            present = {r["date"] for r in rows.select("date").distinct().collect()}
+        finally:
+            rows.unpersist()
         empty = self.spark.createDataFrame([], _with_date(self.schemas[table]))
         for day in day_range(start, end):
             if day not in present:

@@ -9,8 +9,8 @@ is independent and the whole span runs as one plan. The day-by-day replay in
 
 from __future__ import annotations
 
-import dataclasses
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,19 +20,75 @@ from rewardledger.operators import allocation, budget, buy, hold
 from rewardledger.plans.facts import LedgerFacts
 
 
-@dataclasses.dataclass
 class DayResults:
-    budgets: DataFrame
-    capped_holdings: DataFrame
-    hold_claims: DataFrame
-    buy_demand: DataFrame
-    buy_claims: DataFrame
-    spend_claims: DataFrame
-    spend: DataFrame
-    hold: DataFrame
-    buy: DataFrame
-    pre_cap: DataFrame
-    final: DataFrame
+    """The payout rules for run days [start, end], built lazily: each result is
+    planned only when asked for, together with what it depends on.
+
+    ``prior`` is (date, id, prior_payout) including legacy payouts, ``prior_buy``
+    is (date, id, buy_payout) and ``carryover`` is (date, carryover_total). For a
+    single run day the track caps may be given as numbers (``caps``) instead.
+    """
+
+    def __init__(self, facts: LedgerFacts, prior: DataFrame, prior_buy: DataFrame,
+                 carryover: DataFrame | None, start: dt.date, end: dt.date, caps: dict | None = None):
+        self.facts, self.policy = facts, facts.policy
+        self._prior, self._prior_buy, self._carryover, self._caps = prior, prior_buy, carryover, caps
+        self.start, self.end = start, end
+
+    def _days(self, df: DataFrame) -> DataFrame:
+        return _days(df, self.start, self.end)
+
+    @functools.cached_property
+    def budgets(self):
+        if self._caps is not None:
+            return self._caps
+        split = budget.proportions(self.facts.tables.track_proportions, self.policy)
+        return budget.track_budgets(self._days(self._carryover), split, self.policy)
+
+    @functools.cached_property
+    def active(self) -> DataFrame:
+        return self._days(self.facts.active)
+
+    @functools.cached_property
+    def capped_holdings(self) -> DataFrame:
+        return hold.capped_holdings(self._days(self.facts.app_holdings), self._prior)
+
+    @functools.cached_property
+    def hold_claims(self) -> DataFrame:
+        return hold.hold_claims(self.capped_holdings, self.policy)
+
+    @functools.cached_property
+    def buy_demand(self) -> DataFrame:
+        return buy.buy_demand(self._days(self.facts.net_outflow), self._prior_buy,
+                              self._days(self.facts.kept_names))
+
+    @functools.cached_property
+    def buy_claims(self) -> DataFrame:
+        return buy.buy_claims(self.buy_demand)
+
+    @functools.cached_property
+    def spend_claims(self) -> DataFrame:
+        return self._days(self.facts.spend_claims)
+
+    @functools.cached_property
+    def spend(self) -> DataFrame:
+        return allocation.allocate(self.spend_claims, self.budgets, "spend", self.active)
+
+    @functools.cached_property
+    def hold(self) -> DataFrame:
+        return allocation.allocate(self.hold_claims, self.budgets, "hold")
+
+    @functools.cached_property
+    def buy(self) -> DataFrame:
+        return allocation.allocate(self.buy_claims, self.budgets, "buy", self.active)
+
+    @functools.cached_property
+    def pre_cap(self) -> DataFrame:
+        return allocation.merge_tracks(self.spend, self.hold, self.buy, self._days(self.facts.payout_names))
+
+    @functools.cached_property
+    def final(self) -> DataFrame:
+        return allocation.cap_dominant_share(self.pre_cap, self.policy)
 
 
 def _days(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
@@ -41,33 +97,8 @@ def _days(df: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 
 def payout_rules(facts: LedgerFacts, prior: DataFrame, prior_buy: DataFrame, carryover: DataFrame | None,
                  start: dt.date, end: dt.date, caps: dict | None = None) -> DayResults:
-    """Final payouts for the run days [start, end] given per-day prior state.
-
-    ``prior`` is (date, id, prior_payout) including legacy payouts, ``prior_buy``
-    is (date, id, buy_payout) and ``carryover`` is (date, carryover_total). For a
-    single run day the track caps may be given as numbers (``caps``) instead.
-    """
-    policy = facts.policy
-    if caps is None:
-        split = budget.proportions(facts.tables.track_proportions, policy)
-        budgets = budget.track_budgets(_days(carryover, start, end), split, policy)
-    else:
-        budgets = caps
-    active = _days(facts.active, start, end)
-
-    capped = hold.capped_holdings(_days(facts.app_holdings, start, end), prior)
-    h_claims = hold.hold_claims(capped, policy)
-    demand = buy.buy_demand(_days(facts.net_outflow, start, end), prior_buy, _days(facts.kept_names, start, end))
-    b_claims = buy.buy_claims(demand)
-    s_claims = _days(facts.spend_claims, start, end)
-
-    spend_pay = allocation.allocate(s_claims, budgets, "spend", active)
-    hold_pay = allocation.allocate(h_claims, budgets, "hold")
-    buy_pay = allocation.allocate(b_claims, budgets, "buy", active)
-    pre = allocation.merge_tracks(spend_pay, hold_pay, buy_pay, _days(facts.payout_names, start, end))
-    final = allocation.cap_dominant_share(pre, policy)
-    return DayResults(budgets, capped, h_claims, demand, b_claims, s_claims, spend_pay, hold_pay,
-                      buy_pay, pre, final)
+    """Final payouts (and every intermediate) for the run days [start, end]."""
+    return DayResults(facts, prior, prior_buy, carryover, start, end, caps)
 
 
 def rules_from_history(facts: LedgerFacts, history: DataFrame, start: dt.date, end: dt.date) -> DayResults:

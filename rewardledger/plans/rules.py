@@ -10,6 +10,7 @@ programme's first day to the first day without stored payouts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rewardledger import schemas
 from rewardledger.operators import allocation, budget
@@ -25,11 +26,17 @@ LAST = defaults.FIRST_UNSETTLED_DAY
 
 
 def evaluate(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST,
-             policy: Policy = DEFAULT_POLICY) -> DayResults:
-    """All intermediate results of the payout rules for days [start, end]."""
+             policy: Policy = DEFAULT_POLICY, all_tracks: bool = False) -> DayResults:
+    """All intermediate results of the payout rules for days [start, end].
+
+    With ``all_tracks`` (results built from all three tracks) the app-level facts
+    are kept in memory, since the plan reads each of them several times.
+    """
     start, end = as_date(start), as_date(end)
     tables = Tables(spark, tables_dir)
     facts = LedgerFacts(tables, policy, start, end)
+    if all_tracks:
+        facts.persist_app_facts()
     return rules_from_history(facts, tables.payout_history, start, end)
 
 
@@ -107,14 +114,14 @@ def merge_tracks(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST, ou
     """The pre-cap payouts table, stored by date."""
     start, end = as_date(start), as_date(end)
     store = Store(spark, out or new_work_folder(spark, "payouts"), schemas.DAILY_TABLES)
-    store.replace_days("payouts_pre_cap", evaluate(spark, tables_dir, start, end, policy).pre_cap, start, end)
+    store.replace_days("payouts_pre_cap", evaluate(spark, tables_dir, start, end, policy, all_tracks=True).pre_cap, start, end)
     return store.read("payouts_pre_cap")
 
 
 def track_concentration(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST,
                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per day and track, before the share cap: total, top payout, whether it is dominant."""
-    return allocation.track_concentration(evaluate(spark, tables_dir, start, end, policy).pre_cap, policy)
+    return allocation.track_concentration(evaluate(spark, tables_dir, start, end, policy, all_tracks=True).pre_cap, policy)
 
 
 def cap_dominant_share(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST, out: str | None = None,
@@ -122,6 +129,30 @@ def cap_dominant_share(spark: SparkSession, tables_dir: str, start=FIRST, end=LA
     """The final payouts after the share cap, stored by date."""
     start, end = as_date(start), as_date(end)
     store = Store(spark, out or new_work_folder(spark, "payouts"), schemas.DAILY_TABLES)
-    store.replace_days("payouts", evaluate(spark, tables_dir, start, end, policy).final, start, end)
+    store.replace_days("payouts", evaluate(spark, tables_dir, start, end, policy, all_tracks=True).final, start, end)
     return store.read("payouts")
 
+
+
+def payout_breakdown(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST,
+                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Why each app got what it got: per day and app, each track's claim, the
+    day's cap, the pro-rata payout and the final payout after the share cap.
+
+    One row per app with a claim allocated on a day that has a budget; tracks the
+    app has no claim on are NULL, and ``final_*`` is NULL when the day's merged
+    total was not positive (the app was not paid).
+    """
+    r = evaluate(spark, tables_dir, start, end, policy, all_tracks=True)
+    keys = ["date", "digital_service_id"]
+    tracks = r.spend.join(r.hold, keys, "full").join(r.buy, keys, "full")
+    final = r.final.select(*keys, "digital_service_name",
+                           *[F.col(f"{t}_payout").alias(f"final_{t}_payout") for t in ("spend", "hold", "buy")],
+                           F.col("total_payout").alias("final_total_payout"))
+    return (tracks.join(r.budgets.select("date", "spend_max_payout", "hold_max_payout", "buy_max_payout"),
+                        "date", "left")
+            .join(final, keys, "left")
+            .select(*keys, "digital_service_name",
+                    *[c for t in ("spend", "hold", "buy")
+                      for c in (f"prior_{t}_payout", f"{t}_max_payout", f"{t}_payout", f"final_{t}_payout")],
+                    "final_total_payout"))

@@ -109,21 +109,45 @@ def _next_state(state: DataFrame, final: DataFrame, ds: dt.date) -> DataFrame:
     )
 
 
-def _day_budget(state: DataFrame, tables: Tables, ds: dt.date, policy: Policy) -> dict:
-    """Carryover and track caps of day ``ds`` as numbers, from the state before it.
+class Calendar:
+    """The range's small per-day inputs, read once: top-ups and the track split.
 
-    One small aggregate over the per-app state, the top-ups and the day's split;
-    ``caps`` is None when the day has no split row (nothing is paid that day).
+    Both are calendar-sized (a row per top-up, a row per day), so the day loop
+    keeps them on the driver and turns them into the day's numbers without a job.
     """
-    d = lit_date(ds)
-    paid = state.agg(F.sum("paid_total").alias("total_paid"), F.max("last_paid").alias("last_date")).first()
-    tops = tables.carryover_additions.where(F.col("date") <= d).agg(F.sum("amount").alias("topups")).first()
-    split = budget.proportions(tables.track_proportions, policy).where(F.col("date") == d).first()
-    if paid["last_date"] is None:
+
+    def __init__(self, tables: Tables, policy: Policy, end: dt.date):
+        self.policy = policy
+        self.topups = [(r["date"], r["amount"]) for r in tables.carryover_additions
+                       .where(F.col("date") <= lit_date(end)).select("date", "amount").collect()]
+        self.split = {r["date"]: r for r in budget.proportions(tables.track_proportions, policy)
+                      .where(F.col("date") <= lit_date(end)).collect()}
+
+
+class PaidSoFar:
+    """Running total of everything paid and the last day with a payout (the
+    carryover's inputs), carried across the days of a range."""
+
+    def __init__(self, state: DataFrame):
+        row = state.agg(F.sum("paid_total").alias("t"), F.max("last_paid").alias("l")).first()
+        self.total = row["t"] or 0.0
+        self.last = row["l"]
+
+    def add(self, ds: dt.date, paid: float, apps_paid: int) -> None:
+        self.total += paid
+        if apps_paid > 0:
+            self.last = ds
+
+
+def _day_budget(paid: PaidSoFar, calendar: Calendar, ds: dt.date, policy: Policy) -> dict:
+    """Carryover and track caps of day ``ds``; ``caps`` is None when the day has no
+    split row (nothing is paid that day)."""
+    if paid.last is None:
         carry = 0.0
     else:
-        accrued = policy.daily_budget * float((paid["last_date"] - policy.accrual_origin).days)
-        carry = accrued - paid["total_paid"] + (tops["topups"] or 0.0)
+        accrued = policy.daily_budget * float((paid.last - policy.accrual_origin).days)
+        carry = accrued - paid.total + sum(a for d, a in calendar.topups if d <= ds)
+    split = calendar.split.get(ds)
     caps = None
     if split is not None:
         base = policy.daily_budget + carry / float((policy.horizon - ds).days)
@@ -131,13 +155,14 @@ def _day_budget(state: DataFrame, tables: Tables, ds: dt.date, policy: Policy) -
     return {"carryover_total": carry, "caps": caps}
 
 
-def _settle_one(store: Store, facts: RangeFacts, tables: Tables, ds: dt.date, policy: Policy) -> None:
+def _settle_one(store: Store, facts: RangeFacts, paid: PaidSoFar, calendar: Calendar, ds: dt.date,
+                policy: Policy) -> None:
     """Settle day ``ds`` of a range: reads the state the day before wrote, writes the
     day's buy demand, pre-cap and final payouts, the next day's state and, last,
     the day's completion record. Each intermediate is computed once (cached)."""
     state = store.read_day("_state", ds).cache()
     d = lit_date(ds)
-    day_budget = _day_budget(state, tables, ds, policy)
+    day_budget = _day_budget(paid, calendar, ds, policy)
     prior = (state.where(F.col("last_paid").isNotNull() | F.col("legacy").isNotNull())
              .select(d.alias("date"), APP_ID, (F.coalesce("paid_total", F.lit(0.0))
                                               + F.coalesce("legacy", F.lit(0.0))).alias("prior_payout")))
@@ -154,10 +179,13 @@ def _settle_one(store: Store, facts: RangeFacts, tables: Tables, ds: dt.date, po
     final = allocation.cap_dominant_share(pre, policy).cache()
     store.replace_day("payouts", final, ds)
     store.replace_day("_state", _next_state(state, final, ds), ds + dt.timedelta(days=1))
-    record = final.agg(F.lit(day_budget["carryover_total"]).alias("carryover_total"),
-                       F.coalesce(F.sum("total_payout"), F.lit(0.0)).alias("paid"),
-                       F.count(F.lit(1)).alias("apps_paid"), F.current_timestamp().alias("settled_at"))
+    totals = final.agg(F.coalesce(F.sum("total_payout"), F.lit(0.0)).alias("paid"),
+                       F.count(F.lit(1)).alias("apps_paid")).first()
+    record = store.spark.createDataFrame(
+        [(day_budget["carryover_total"], totals["paid"], totals["apps_paid"], dt.datetime.now(dt.timezone.utc), ds)],
+        DAY_RECORD)
     store.replace_day("_days", record, ds)
+    paid.add(ds, totals["paid"], totals["apps_paid"])
     for df in (state, demand, pre, final):
         df.unpersist()
 
@@ -192,8 +220,9 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
         stored = RangeFacts(facts)
         if first == start:
             store.replace_day("_state", _initial_state(history, tables.legacy_payouts, start), start)
+        paid, calendar = PaidSoFar(store.read_day("_state", first)), Calendar(tables, policy, end)
         for ds in day_range(first, end):
-            _settle_one(store, stored, tables, ds, policy)
+            _settle_one(store, stored, paid, calendar, ds, policy)
         stored.release()
     return store.read("payouts").where(F.col("date").between(lit_date(start), lit_date(end)))
 

@@ -74,3 +74,23 @@ def test_settle_day_of_empty_day_leaves_it_empty(spark, sf0001):
     out = settlement.settle_day(spark, sf0001, dt.date(2020, 2, 15), out=root)
     assert out.count() == 0
     assert store.read_day("payouts", dt.date(2020, 2, 15)).count() == 0
+
+
+def test_trajectory_matches_pool_definition(spark, sf0001, full_range):
+    root, ranged = full_range
+    from rewardledger.operators import budget
+    tables = Tables(spark, sf0001)
+    trajectory = settlement.carryover_trajectory(spark, sf0001, START, END, out=root)
+    history = tables.payout_history.unionByName(ranged)
+    pool = budget.carryover_pool(history, tables.carryover_additions, START, END, P)
+    want = pool.join(ranged.groupBy("date").agg(F.sum("total_payout").alias("paid"),
+                                                F.count("*").alias("apps_paid")), "date", "left").select(
+        "date", "carryover_total", F.coalesce("paid", F.lit(0.0)).alias("paid"),
+        F.coalesce("apps_paid", F.lit(0)).alias("apps_paid"))
+    assert compare_frames(trajectory, want, rel=1e-9) == []
+
+
+def test_default_policy_replay_equals_range(spark, sf0001, full_range):
+    _, ranged = full_range
+    replay = settlement.settle_range(spark, sf0001, START, END, policy=P.replace(fixed_proportions=None))
+    assert compare_frames(replay, ranged) == []

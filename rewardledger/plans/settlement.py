@@ -29,7 +29,7 @@ from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
 from rewardledger.plans.payouts import check_run_day, payout_rules, rules_from_history
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date, day_range
-from rewardledger.sources.store import Store, new_work_folder
+from rewardledger.sources.store import Store, new_work_folder, shared_root
 from rewardledger.sources.tables import Tables
 
 _S, _D, _F, _L = T.StringType(), T.DateType(), T.DoubleType(), T.LongType()
@@ -72,6 +72,7 @@ class RangeFacts:
 
     def __init__(self, facts: LedgerFacts):
         self.tables, self.policy = facts.tables, facts.policy
+        shared_root(facts.tables.spark)
         self._kept = []
         for name in FACT_TABLES:
             df = getattr(facts, name).select(*FACT_TABLES[name].fieldNames()).checkpoint(eager=True).cache()

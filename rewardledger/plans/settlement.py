@@ -173,10 +173,9 @@ def _settle_one(store: Store, facts: RangeFacts, paid: PaidSoFar, calendar: Cale
     r = payout_rules(facts, prior, prior_buy, None, ds, ds, caps=caps)
     demand = r.buy_demand.cache()
     store.replace_day("buy_demand", demand, ds)
-    pre = r.pre_cap.cache()
+    # A day without a track split pays nothing: no pre-cap and no final rows.
+    pre = (r.pre_cap if day_budget["caps"] is not None else r.pre_cap.limit(0)).cache()
     store.replace_day("payouts_pre_cap", pre, ds)
-    if day_budget["caps"] is None:
-        pre = pre.limit(0)
     final = allocation.cap_dominant_share(pre, policy).cache()
     store.replace_day("payouts", final, ds)
     store.replace_day("_state", _next_state(state, final, ds), ds + dt.timedelta(days=1))

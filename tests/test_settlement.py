@@ -94,3 +94,15 @@ def test_default_policy_replay_equals_range(spark, sf0001, full_range):
     _, ranged = full_range
     replay = settlement.settle_range(spark, sf0001, START, END, policy=P.replace(fixed_proportions=None))
     assert compare_frames(replay, ranged) == []
+
+
+def test_day_without_split_pays_nothing(spark, sf0001):
+    root = new_work_folder(spark, "no-split")
+    day = dt.date(2020, 2, 15)
+    settlement.settle_range(spark, sf0001, dt.date(2020, 2, 14), day, out=root)
+    store = settlement.payout_store(spark, root)
+    assert store.read_day("payouts_pre_cap", day).count() == 0
+    assert store.read_day("payouts", day).count() == 0
+    record = store.read_day("_days", day).collect()
+    assert len(record) == 1 and record[0]["apps_paid"] == 0 and record[0]["paid"] == 0.0
+    assert store.read_day("payouts", dt.date(2020, 2, 14)).count() > 0

@@ -156,3 +156,27 @@ def payout_breakdown(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST
                     *[c for t in ("spend", "hold", "buy")
                       for c in (f"prior_{t}_payout", f"{t}_max_payout", f"{t}_payout", f"final_{t}_payout")],
                     "final_total_payout"))
+
+
+def payout_drift(spark: SparkSession, tables_dir: str, start=FIRST, end=defaults.SETTLED_THROUGH,
+                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Stored final payouts against the payouts the rules give for the same days.
+
+    For each day in [start, end] and app with a stored or a recomputed payout:
+    the stored and recomputed totals and the difference per track (recomputed
+    minus stored, a missing side counting as 0). The recomputation sees the same
+    stored history before each day, so a nonzero difference means the stored day
+    does not follow from the ledger and the rules.
+    """
+    start, end = as_date(start), as_date(end)
+    keys = ["date", "digital_service_id"]
+    tracks = ("spend", "hold", "buy", "total")
+    computed = evaluate(spark, tables_dir, start, end, policy, all_tracks=True).final.select(
+        *keys, *[F.col(f"{t}_payout").alias(f"_c_{t}") for t in tracks])
+    stored = (Tables(spark, tables_dir).payout_history.where(F.col("date").between(F.lit(start), F.lit(end)))
+              .select(*keys, *[F.col(f"{t}_payout").alias(f"_s_{t}") for t in tracks]))
+    both = computed.join(stored, keys, "full")
+    return both.select(
+        *keys, F.col("_s_total").alias("stored_total_payout"), F.col("_c_total").alias("recomputed_total_payout"),
+        *[(F.coalesce(f"_c_{t}", F.lit(0.0)) - F.coalesce(f"_s_{t}", F.lit(0.0))).alias(f"{t}_difference")
+          for t in tracks])

@@ -7,10 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.llm import mixing, quality, sharding, token_store
+from rewardledger.llm import decontamination, mixing, near_duplicates, quality, sharding, token_store
 from rewardledger.llm.common import n_words, stored, table
 from rewardledger.sources.store import new_work_folder
 
+#: A benchmark item's last sentence is its answer, and what comes before is the question.
+LAST_SENTENCE = r"(?<=[.?!\n])[^.?!\n]+[.?!]?\s*$"
+
 #: The id that ends each document in the token store.
 END_OF_DOCUMENT = 2
 
@@ -46,3 +49,15 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = stored(docs, "document-sizes")
     return mixing.mix_sources(docs, F.col("size"), ["doc_id", "size"]).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group near copies of documents: at least 85 per cent of their three-word shingles in common."""
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), words=3, similarity=85)
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """List all documents that contain benchmark items, with the items."""
+    return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"),
+                                      question=F.regexp_replace("text", LAST_SENTENCE, ""),
+                                      answer=F.regexp_extract("text", LAST_SENTENCE, 0))

@@ -60,5 +60,5 @@ def open_file(uri: str, mode: str):
         fs, path = pafs.FileSystem.from_uri(uri)
     if mode == "wb":
         fs.create_dir(path.rpartition("/")[0], recursive=True)
-        return fs.open_output_stream(path)
+        return fs.open_output_stream(path, compression=None)
     return fs.open_input_file(path)

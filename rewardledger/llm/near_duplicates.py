@@ -21,7 +21,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.llm.common import free_name, stored
@@ -108,8 +108,25 @@ def linked_groups(sets: list[np.ndarray], sketches: np.ndarray, similarity: int)
     return group
 
 
+def deduplicate(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` that stay, unchanged: the one with the smallest id of each group of near duplicates.
+
+    Rows that repeat an id with the same text count as one, and null ids do too. ``options`` are those of ``near_duplicates``.
+    """
+    mark = free_name(docs.columns, "text_hash")
+    losers = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("NOT kept").select(
+        F.col("doc_id").alias("lost_id"), F.col("text_hash").alias("lost_hash")).distinct()
+    docs = docs.withColumn(mark, text_hash(text_col))
+    lost = F.col(id_col).eqNullSafe(F.col("lost_id")) & (F.col(mark) == F.col("lost_hash"))
+    return docs.join(losers, lost, "left_anti").dropDuplicates([id_col, mark]).drop(mark)
+
+
+def text_hash(text: str) -> Column:
+    return F.xxhash64(F.coalesce(text, F.lit("")))
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 5, similarity: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row for each row of ``docs``: doc_id, n_shingles, component_id and kept.
+    """One row for each row of ``docs``: doc_id, text_hash, n_shingles, component_id and kept.
 
     Two documents are linked if their sets of ``words``-word shingles have a Jaccard similarity of at least
     ``similarity`` per cent. ``component_id`` is the smallest id that links lead to, and ``kept`` is true where that is the
@@ -117,7 +134,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, similarity: int = 80, id
     linked with nothing and kept. A null id is never the smallest if there is another; rows that have only null ids
     among them are kept. Other columns are ignored, and an empty table gives an empty result.
     """
-    docs = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
+    docs = docs.select(F.col(id_col).alias("doc_id"), text_hash(text_col).alias("text_hash"), F.coalesce(text_col, F.lit("")).alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,13 +144,12 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, similarity: int = 80, id
                 sets = list(shingle_sets((x.as_buffer().to_pybytes() for x in part["text"].cast(pa.binary())), words))
                 signs = [min_hashes(s) for s in sets]
                 yield pa.RecordBatch.from_arrays([
-                    part["doc_id"], pa.array([len(s) for s in sets], pa.int64()),
+                    part["doc_id"], part["text_hash"], pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([digest(s) if len(s) else None for s in sets], pa.binary()),
-                    pa.array([odd_sketch(m) for m in signs], pa.binary()),
                     pa.array([band_hashes(m).view(np.int64) for m in signs], pa.list_(pa.int64())),
-                ], ["doc_id", "n_shingles", "node", "sketch", "bands"])
+                ], ["doc_id", "text_hash", "n_shingles", "node", "bands"])
 
-    signed = stored(docs.mapInArrow(sign, f"doc_id {id_type}, n_shingles long, node binary, sketch binary, bands array<long>"), "signatures")
+    signed = stored(docs.mapInArrow(sign, f"doc_id {id_type}, text_hash long, n_shingles long, node binary, bands array<long>"), "signatures")
     classes = signed.where("node IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     in_bands = classes.select("node", F.explode("bands").alias("band"))
     hubs = in_bands.groupBy("band").agg(F.min("node").alias("hub"), F.count("*").alias("n")).where("n > 1")
@@ -180,4 +196,4 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, similarity: int = 80, id
         classes.join(linked, "node", "left_anti").where("node IS NOT NULL").select("node", "doc_id"))
     found = signed.join(labels, F.col("node") == F.col(node), "left")
     component = F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+    return found.select("doc_id", "text_hash", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))

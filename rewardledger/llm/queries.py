@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.llm import decontamination, mixing, near_duplicates, quality, sharding, token_store
+from rewardledger.llm import decontamination, html_text, mixing, near_duplicates, quality, sharding, token_store, url_filters, warc
 from rewardledger.llm.common import n_words, stored, table
 from rewardledger.sources.store import new_work_folder
 
@@ -53,7 +53,7 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group near copies of documents: at least 85 per cent of their three-word shingles in common."""
-    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), words=3, similarity=85)
+    return near_duplicates.near_duplicates(table(spark, tables_dir, "documents"), words=3, similarity=85).drop("text_hash")
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,3 +61,31 @@ def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decontamination.find_leaks(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"),
                                       question=F.regexp_replace("text", LAST_SENTENCE, ""),
                                       answer=F.regexp_extract("text", LAST_SENTENCE, 0))
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to WARC archives without repeating payloads, and list the records as read back."""
+    warc.register(spark)
+    out = new_work_folder(spark, "archives")
+    warc.archive_records(table(spark, tables_dir, "pages")).write.format("warc").mode("append").save(out)
+    number = lambda c: F.regexp_extract(c, r"(-?\d+)>", 1).try_cast("long")
+    response = F.col("record_type") == "response"
+    return spark.read.format("warc").load(out).select(
+        number("record_id").alias("page_id"), F.when(response, F.length("payload")).otherwise(F.col("payload_bytes")).cast("long").alias("payload_bytes"),
+        F.when(response, F.sha2("payload", 256)).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
+        "record_type", number("refers_to").alias("refers_to"), F.col("target_uri").alias("url"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    pages = table(spark, tables_dir, "pages")
+    found = html_text.extract_text(pages.select("page_id", "url", "html"), html_text.train(pages))
+    return found.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judge the urls of all pages by rules, and by templates of paths whose pages have repetitive or hardly any text."""
+    pages = table(spark, tables_dir, "pages").select("page_id", "url", F.regexp_replace("html", r"<[^>]*>", " ").alias("text"))
+    pages = stored(quality.judge(pages, []).select("page_id", "url", "kept"), "page-labels")
+    return url_filters.judge_urls(pages, good=F.col("kept"), blocked=["net/", "example.com/de/"], allowed=["example.net/en/", "org/fr/"]).select(
+        "page_id", "host", "path", "rule", "verdict", "template")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.llm import decontamination, html_text, mixing, near_duplicates, quality, sharding, token_store, url_filters, warc
+from rewardledger.llm import decontamination, html_text, mixing, near_duplicates, quality, repeated_passages, sharding, token_store, url_filters, warc
 from rewardledger.llm.common import n_words, stored, table
 from rewardledger.sources.store import new_work_folder
 
@@ -89,3 +89,8 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     pages = stored(quality.judge(pages, []).select("page_id", "url", "kept"), "page-labels")
     return url_filters.judge_urls(pages, good=F.col("kept"), blocked=["net/", "example.com/de/"], allowed=["example.net/en/", "org/fr/"]).select(
         "page_id", "host", "path", "rule", "verdict", "template")
+
+
+def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Remove from all documents what an earlier one has: strings of 50 bytes and more."""
+    return repeated_passages.remove_repeats(table(spark, tables_dir, "documents"))

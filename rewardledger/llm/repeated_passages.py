@@ -62,33 +62,42 @@ def sampled(hashes: np.ndarray, window: int) -> np.ndarray:
     return np.flatnonzero(hashes <= most)
 
 
-def dealt(found: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBatch | None:
-    """One row for each bucket: hashes, and which text (by id and hash) each belongs to."""
-    if not found:
-        return None
-    hashes = np.concatenate([h for *_, h in found])
-    owner = np.repeat(np.arange(len(found), dtype=np.uint32), [len(h) for *_, h in found])
-    order = np.argsort(bucket := (hashes >> np.uint64(40)) % np.uint64(buckets), kind="stable")
-    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1, dtype=np.uint64))
-    ids, texts, rows = np.array([i for i, *_ in found]), np.array([t for _, t, _ in found]), []
-    for b in np.flatnonzero(np.diff(cuts)):
-        at = order[cuts[b] : cuts[b + 1]]
-        own, which = np.unique(owner[at], return_inverse=True)
-        rows.append((int(b), hashes[at].tobytes(), which.astype(np.uint32).tobytes(), ids[own].tobytes(), texts[own].tobytes()))
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["bucket", "hashes", "owners", "ids", "texts"])
+PACKED = "bucket long, hashes binary, owners binary, ids binary, texts binary"
+FOUND = "doc_id long, text_hash long, hashes binary"
 
 
-DEALT = "bucket long, hashes binary, owners binary, ids binary, texts binary"
-FOUND = "doc_id long, text_hash long, hashes binary"
+def pack(bucket: np.ndarray, hashes: np.ndarray, owners: np.ndarray, ids: np.ndarray, texts: np.ndarray) -> pa.Table:
+    """One row for each bucket, with its hashes and the texts (id and hash) that they belong to."""
+    order, rows = np.argsort(bucket, kind="stable"), []
+    numbers, cuts = np.unique(bucket[order], return_index=True)
+    for b, at in zip(numbers, np.split(order, cuts[1:]), strict=True) if len(numbers) else ():
+        own, which = np.unique(owners[at], return_inverse=True)
+        rows.append((int(b), hashes[at].tobytes(), which.astype(np.uint32).tobytes(), ids[own].tobytes(), texts[own].tobytes()))
+    columns = list(zip(*rows, strict=True)) or [()] * 5
+    kinds = [pa.int64(), *[pa.binary()] * 4]
+    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["bucket", "hashes", "owners", "ids", "texts"])
 
 
-def matched(table: pa.Table, earlier: bool) -> pa.Table:
-    """For each text of a bucket, the hashes that it shares: with any other text, or with a text of a smaller id."""
+def unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
+    """Hashes, owners, ids and texts of all rows; owners count through."""
     read = lambda c, kind: [np.frombuffer(x, kind) for x in table[c].to_pylist()]
     ids, texts = read("ids", np.int64), read("texts", np.int64)
     shift = np.cumsum([0, *map(len, ids)])[:-1]
-    owners = np.concatenate([o.astype(np.int64) + s for o, s in zip(read("owners", np.uint32), shift, strict=True)])
-    ids, texts, hashes = np.concatenate(ids), np.concatenate(texts), np.concatenate(read("hashes", np.uint64))
+    owners = [o.astype(np.int64) + s for o, s in zip(read("owners", np.uint32), shift, strict=True)]
+    return np.concatenate(read("hashes", np.uint64)), np.concatenate(owners), np.concatenate(ids), np.concatenate(texts)
+
+
+def by_hash(found: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBatch:
+    """Deal the hashes of texts (id, text's hash, hashes) out by their value."""
+    hashes = np.concatenate([h for *_, h in found])
+    owners = np.repeat(np.arange(len(found)), [len(h) for *_, h in found])
+    bucket = (hashes >> np.uint64(40)) % np.uint64(buckets)
+    return pack(bucket, hashes, owners, np.array([i for i, *_ in found]), np.array([t for _, t, _ in found])).combine_chunks().to_batches()[0]
+
+
+def matched(table: pa.Table, earlier: bool, buckets: int) -> pa.Table:
+    """The hashes that texts share with any other text, or with a text of a smaller id, dealt out by text."""
+    hashes, owners, ids, texts = unpack(table)
     order = np.argsort(hashes, kind="stable")
     hashes, owners = hashes[order], owners[order]
     starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
@@ -96,11 +105,19 @@ def matched(table: pa.Table, earlier: bool) -> pa.Table:
     marks = (ids if earlier else texts)[owners]
     low = np.minimum.reduceat(marks, starts)[group]
     hit = marks > low if earlier else low < np.maximum.reduceat(marks, starts)[group]
-    hashes, owners = hashes[hit], owners[hit]
-    order = np.argsort(owners, kind="stable")
-    own, cuts = np.unique(owners[order], return_index=True)
-    parts = np.split(hashes[order], cuts[1:]) if len(own) else []
-    return pa.table({"doc_id": pa.array(ids[own]), "text_hash": pa.array(texts[own]), "hashes": pa.array([p.tobytes() for p in parts], pa.binary())})
+    return pack(texts[owners[hit]] % buckets, hashes[hit], owners[hit], ids, texts)
+
+
+def gathered(table: pa.Table) -> pa.Table:
+    """One row for each text, with all its hashes."""
+    hashes, owners, ids, texts = unpack(table)
+    key = np.stack([ids, texts], 1)[owners]
+    order = np.lexsort(key.T)
+    key = key[order]
+    cuts = np.flatnonzero(np.any(key[1:] != key[:-1], axis=1)) + 1
+    first = key[np.append(0, cuts)]
+    parts = [p.tobytes() for p in np.split(hashes[order], cuts)]
+    return pa.table({"doc_id": first[:, 0], "text_hash": first[:, 1], "hashes": pa.array(parts, pa.binary())})
 
 
 def runs(starts: np.ndarray, length: int) -> np.ndarray:
@@ -137,10 +154,10 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
                             found.append((row["doc_id"], row["text_hash"], hashes))
                             size += len(hashes)
                         if size > 1 << 20:
-                            yield dealt(found, buckets)
+                            yield by_hash(found, buckets)
                             found, size = [], 0
             if found:
-                yield dealt(found, buckets)
+                yield by_hash(found, buckets)
         return run
 
     strings, samples = StringHasher(length), StringHasher(short)
@@ -151,7 +168,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
 
     def near_samples(row: dict) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the strings that hold a sample which another text has, and their hashes."""
-        hashes, known = samples(row["text"]), np.frombuffer(b"".join(row["common"]), np.uint64)
+        hashes, known = samples(row["text"]), np.frombuffer(row["common"], np.uint64)
         places = sampled(hashes, length - short + 1)
         places = places[np.isin(hashes[places], known)]
         whole = strings(row["text"])
@@ -161,12 +178,14 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
         starts = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
         return starts, whole[starts]
 
-    common = docs.select("doc_id", "text_hash", "text").mapInArrow(deal(sample), DEALT).groupBy("bucket").applyInArrow(lambda t: matched(t, False), FOUND)
-    common = common.groupBy("doc_id", "text_hash").agg(F.collect_list("hashes").alias("common"))
+    def shared(packed: DataFrame, earlier: bool) -> DataFrame:
+        packed = packed.groupBy("bucket").applyInArrow(lambda t: matched(t, earlier, buckets), PACKED)
+        return packed.groupBy("bucket").applyInArrow(gathered, FOUND)
+
+    common = shared(docs.mapInArrow(deal(sample), PACKED), False).withColumnRenamed("hashes", "common")
     common = common.join(every.where("NOT copy").select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"])
     suspects = stored(docs.join(common, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]), "suspects")
-    repeats = suspects.mapInArrow(deal(lambda row: np.unique(near_samples(row)[1])), DEALT).groupBy("bucket").applyInArrow(lambda t: matched(t, True), FOUND)
-    repeats = repeats.groupBy("doc_id", "text_hash").agg(F.collect_list("hashes").alias("repeats"))
+    repeats = shared(suspects.mapInArrow(deal(lambda row: np.unique(near_samples(row)[1])), PACKED), True).withColumnRenamed("hashes", "repeats")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +193,7 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
             for at in range(0, len(batch), 64):
                 for row in batch.slice(at, 64).to_pylist():
                     starts, hashes = near_samples(row)
-                    spans = runs(starts[np.isin(hashes, np.frombuffer(b"".join(row["repeats"]), np.uint64))], length)
+                    spans = runs(starts[np.isin(hashes, np.frombuffer(row["repeats"], np.uint64))], length)
                     kept, last = hashlib.sha256(), 0
                     for a, b in spans.tolist():
                         kept.update(row["text"][last:a])

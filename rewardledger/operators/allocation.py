@@ -82,10 +82,12 @@ def _capped_track(track: str, policy: Policy):
     pay = F.col(f"{track}_payout")
     total, top = F.sum(pay).over(day), F.max(pay).over(day)
     thr, ceiling = policy.share_threshold, policy.share_ceiling
+    # The others are summed on their own: beside a dominant app their total would vanish in the difference.
+    others = F.sum(F.when(pay < top, pay).otherwise(0.0)).over(day) + (F.sum((pay == top).cast("int")).over(day) - 1) * top
     share = F.try_divide(top, total)
     adjust = (total != 0) & (share > thr)
     new_top = total * (F.lit(thr) + (share - F.lit(thr)) / F.lit(1.0 - thr) * F.lit(ceiling - thr))
-    rest = F.when(total == top, F.lit(0.0)).otherwise((total - new_top) * F.try_divide(pay, total - top))
+    rest = F.when(others == 0, F.lit(0.0)).otherwise((total - new_top) * F.try_divide(pay, others))
     return (F.when(adjust & (pay == top), new_top).when(adjust, rest).otherwise(pay)).alias(f"{track}_payout")
 
 

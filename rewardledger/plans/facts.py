@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from rewardledger.functions.columns import APP_ID, APP_NAME, is_kept_app, lit_date
 from rewardledger.operators import buy, eligibility, hold, spend
 from rewardledger.policy import Policy
+from rewardledger.sources.store import stored
 from rewardledger.sources.tables import Tables
 
 
@@ -184,15 +185,15 @@ class LedgerFacts:
     def net_outflow(self) -> DataFrame:
         return buy.lifetime_net_outflow(self.daily_net_flows, self.ledger_days, self.start, self.end)
 
-    def persist_app_facts(self) -> "LedgerFacts":
-        """Keep the app- and wallet-level facts of the span in memory.
+    def store_app_facts(self) -> "LedgerFacts":
+        """Write the app- and wallet-level facts of the span to this run's own folder.
 
         They are one row per app (or tracked wallet) and day, so they stay small
         however large the ledger is; a job that reads them several times then
         reduces the ledger once.
         """
         for name in ("app_days", "spender_buckets", "holding", "app_holdings", "net_outflow", "payout_names"):
-            self.__dict__[name] = getattr(self, name).cache()
+            self.__dict__[name] = stored(getattr(self, name), name)
         return self
 
     # Labels --------------------------------------------------------------------

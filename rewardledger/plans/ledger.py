@@ -8,6 +8,8 @@ checkpoint folder) and return what was stored.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,7 +37,7 @@ def load_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) ->
     """
     target = f"{out or new_work_folder(spark, 'ledger')}/transfers"
     raw = read_table(spark, table_path(tables_dir, "transfers"), schemas.TRANSFERS, "transfers")
-    (raw.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (raw.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("date").parquet(target))
     stored = spark.read.schema(schemas.TRANSFERS).option("basePath", target).parquet(target)
     return stored.groupBy("date").agg(
@@ -110,19 +112,24 @@ def closing_change(spark: SparkSession, tables_dir: str, policy: Policy = DEFAUL
     return _facts(spark, tables_dir, policy).wallet_changes.select("wallet", "date", "net")
 
 
-def wallet_day_facts(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Low and net change per tracked wallet and day (both of the above at once)."""
-    return _facts(spark, tables_dir, policy).wallet_changes
-
-
 def roll_holdings(spark: SparkSession, tables_dir: str, start=defaults.LEDGER_FIRST_DAY,
                   end=defaults.LEDGER_LAST_DAY, out: str | None = None,
                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """The daily holding table rolled forward from the opening balances, stored by day."""
+    """The daily holding table rolled forward, stored by day.
+
+    The ledger's first day starts from the opening balances. A later ``start`` continues from the holding that
+    ``out`` has for the day before, and fails if there is none.
+    """
     start, end = as_date(start), as_date(end)
     facts = _facts(spark, tables_dir, policy.replace(program_start=start), start, end)
     store = Store(spark, out or new_work_folder(spark, "holding"), schemas.DAILY_TABLES)
-    store.replace_days("holding", facts.holding, start, end)
+    holding = facts.holding
+    if start != defaults.LEDGER_FIRST_DAY:
+        before = store.read_day("holding", start - dt.timedelta(days=1))
+        if before.isEmpty():
+            raise ValueError(f"no holding is stored for the day before {start}")
+        holding = hold.roll_holdings(before, facts.wallet_changes, start, end)
+    store.replace_days("holding", holding, start, end)
     return store.read("holding")
 
 

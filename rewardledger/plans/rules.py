@@ -30,13 +30,13 @@ def evaluate(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST,
     """All intermediate results of the payout rules for days [start, end].
 
     With ``all_tracks`` (results built from all three tracks) the app-level facts
-    are kept in memory, since the plan reads each of them several times.
+    are written out first, since the plan reads each of them several times.
     """
     start, end = as_date(start), as_date(end)
     tables = Tables(spark, tables_dir)
     facts = LedgerFacts(tables, policy, start, end)
     if all_tracks:
-        facts.persist_app_facts()
+        facts.store_app_facts()
     return rules_from_history(facts, tables.payout_history, start, end)
 
 
@@ -158,7 +158,7 @@ def payout_breakdown(spark: SparkSession, tables_dir: str, start=FIRST, end=LAST
                     "final_total_payout"))
 
 
-def payout_drift(spark: SparkSession, tables_dir: str, start=FIRST, end=defaults.SETTLED_THROUGH,
+def payout_drift(spark: SparkSession, tables_dir: str, start=FIRST, end=None,
                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Stored final payouts against the payouts the rules give for the same days.
 
@@ -166,8 +166,10 @@ def payout_drift(spark: SparkSession, tables_dir: str, start=FIRST, end=defaults
     the stored and recomputed totals and the difference per track (recomputed
     minus stored, a missing side counting as 0). The recomputation sees the same
     stored history before each day, so a nonzero difference means the stored day
-    does not follow from the ledger and the rules.
+    does not follow from the ledger and the rules. ``end`` defaults to the last stored day.
     """
+    if end is None:
+        end = Tables(spark, tables_dir).payout_history.agg(F.max("date")).first()[0] or start
     start, end = as_date(start), as_date(end)
     keys = ["date", "digital_service_id"]
     tracks = ("spend", "hold", "buy", "total")

@@ -29,7 +29,7 @@ from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
 from rewardledger.plans.payouts import check_run_day, payout_rules, rules_from_history
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date, day_range
-from rewardledger.sources.store import Store, new_work_folder, shared_root
+from rewardledger.sources.store import Store, new_work_folder, shared_root, stored
 from rewardledger.sources.tables import Tables
 
 _S, _D, _F, _L = T.StringType(), T.DateType(), T.DoubleType(), T.LongType()
@@ -214,7 +214,7 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
         while first <= end and first in done:
             first += dt.timedelta(days=1)
     if first <= end:
-        facts = LedgerFacts(tables, policy, first, end).persist_app_facts()
+        facts = LedgerFacts(tables, policy, first, end).store_app_facts()
         store.replace_days("spender_buckets", facts.spender_buckets, first, end)
         store.replace_days("holding", facts.holding, first, end)
         stored = RangeFacts(facts)
@@ -237,13 +237,14 @@ def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.dat
     """
     check_run_day(ds, policy)
     history = tables.payout_history if history is None else history
-    facts = LedgerFacts(tables, policy, ds, ds).persist_app_facts()
+    facts = LedgerFacts(tables, policy, ds, ds)
     prev = store.read_day("holding", ds - dt.timedelta(days=1))
     if ds > policy.program_start and prev.limit(1).count() > 0:
         holding_day = hold.roll_holdings_step(prev, facts.wallet_changes, ds)
     else:
         holding_day = facts.holding.where(F.col("date") == lit_date(ds))
-    facts.use_holding(holding_day.cache())
+    holding_day = stored(holding_day, "holding-day")
+    facts.use_holding(holding_day).store_app_facts()
     r = rules_from_history(facts, history.where(F.col("date") < lit_date(ds)), ds, ds)
     store.replace_day("spender_buckets", facts.spender_buckets.where(F.col("date") == lit_date(ds)), ds)
     store.replace_day("holding", holding_day, ds)
@@ -259,9 +260,15 @@ def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.dat
 
 def settle_day(spark: SparkSession, tables_dir: str, ds=defaults.FIRST_UNSETTLED_DAY,
                out: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Daily payout job for day ``ds``: one row per app paid that day."""
-    store = payout_store(spark, out or new_work_folder(spark, "settle-day"))
-    return settle_day_job(spark, Tables(spark, tables_dir), store, as_date(ds), policy)
+    """Daily payout job for day ``ds``: one row per app paid that day.
+
+    Days that ``out`` already holds count as paid, in place of the payout history's, so settling day
+    after day into one folder equals settling the range.
+    """
+    store, tables, ds = payout_store(spark, out or new_work_folder(spark, "settle-day")), Tables(spark, tables_dir), as_date(ds)
+    own = store.read("payouts").where(F.col("date") < lit_date(ds))
+    history = tables.payout_history.join(own.select("date").distinct(), "date", "left_anti").unionByName(own)
+    return settle_day_job(spark, tables, store, ds, policy, history)
 
 
 def settle_range(spark: SparkSession, tables_dir: str, start=defaults.FIRST_UNSETTLED_DAY,

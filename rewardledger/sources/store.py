@@ -47,6 +47,17 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` to a fresh folder under the shared root, and read it back.
+
+    The result doesn't change when the inputs do later on, and it survives a lost executor. Unlike a
+    cached plan, a later job over the same paths can't pick it up by accident.
+    """
+    path = new_work_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def _with_date(schema: T.StructType) -> T.StructType:
     if "date" in schema.fieldNames():
         return schema

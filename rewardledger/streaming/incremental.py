@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,7 +116,21 @@ class IncrementalView:
     def run(self, level1: DataFrame) -> DataFrame:
         """Process everything available, then return the view."""
         self.start(level1, available_now=True).awaitTermination()
-        return self.read()
+        if self.exists():
+            return self.read()
+        values = [f for f in level1.schema.fields if f.name not in self.keys]
+        schema = T.StructType([level1.schema[k] for k in self.keys] + values)
+        return self.refresh(self.spark.createDataFrame([], schema), [])
+
+    def exists(self) -> bool:
+        """Whether a batch with rows has written the view."""
+        try:
+            self.spark.read.parquet(self.output_path)
+        except AnalysisException as err:
+            if err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+                return False
+            raise
+        return True
 
     def read(self) -> DataFrame:
         if self.output_schema is not None:

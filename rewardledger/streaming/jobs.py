@@ -127,9 +127,10 @@ def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None =
         changes = hold.wallet_day_changes(latest, policy)
         (changes.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(wallet_days))
-        every_day = spark.read.parquet(wallet_days)
+        every_day = spark.read.schema(changes.schema).parquet(wallet_days)
         rolled = hold.roll_holdings(tables.opening_balances, every_day, start, end)
-        first = min(touched) if touched else start
+        # The first write has every day, also those before the first row of the ledger.
+        first = min(touched) if touched and view.exists() else start
         return rolled.where(F.col("date") >= F.lit(max(first, start)))
 
     view = IncrementalView(spark, folder, ["wallet", "date", "time", "tx_hash"], "date", refresh)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import HealthCheck, example, given, settings
 from hypothesis import strategies as st
 
 from rewardledger import schemas
@@ -25,7 +25,7 @@ def test_pro_rata_never_exceeds_cap_nor_claim(spark, claims, cap):
     budgets = spark.createDataFrame([(DAY, cap, cap, cap)], "date date, spend_max_payout double, "
                                                             "hold_max_payout double, buy_max_payout double")
     pays = [r["spend_payout"] for r in allocation.allocate(df, budgets, "spend").collect()]
-    assert sum(pays) <= max(cap, sum(claims)) * (1 + 1e-9) + 1e-6
+    assert sum(pays) <= min(cap, sum(claims)) * (1 + 1e-9) + 1e-6
     assert sum(pays) <= sum(claims) * (1 + 1e-9) + 1e-6
     if sum(claims) <= cap:
         assert sorted(pays) == sorted(claims)
@@ -33,6 +33,8 @@ def test_pro_rata_never_exceeds_cap_nor_claim(spark, claims, cap):
 
 @SETTINGS
 @given(pays=st.lists(money, min_size=1, max_size=8))
+@example(pays=[67108863.0, 1.1])
+@example(pays=[1e9, 1e-6])
 def test_share_cap_keeps_total_and_ceiling(spark, pays):
     rows = [(f"a{i}", f"a{i}", p, 0.0, 0.0, p, DAY) for i, p in enumerate(pays)]
     out = [r["spend_payout"] for r in
@@ -40,5 +42,5 @@ def test_share_cap_keeps_total_and_ceiling(spark, pays):
     total, top = sum(pays), max(pays)
     if total > 0 and top < total:
         assert sum(out) == pytest.approx(total, rel=1e-9, abs=1e-6)
-    assert max(out) <= max(top, 2 / 3 * total) * (1 + 1e-9) + 1e-6
+    assert max(out) <= 2 / 3 * total * (1 + 1e-9) + 1e-6
     assert all(o >= -1e-6 for o in out)

@@ -9,8 +9,6 @@ import pyarrow.fs as pafs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.sources.store import new_work_folder
-
 #: Words are maximal runs of characters other than space and U+0009 to U+000D.
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -19,16 +17,6 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a fresh folder that all executors share, and read it back.
-
-    This cuts the lineage with files that survive a lost executor.
-    """
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def free_name(columns: list[str], wanted: str) -> str:
     """``wanted``, or a variation of it that no column has (names compare without case)."""
     taken = {c.lower() for c in columns}

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from rewardledger.llm.common import free_name, stored, uniform
+from rewardledger.llm.common import free_name, uniform
+from rewardledger.sources.store import stored
 
 SLICES = 4096
 

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardledger.llm import decontamination, html_text, mixing, near_duplicates, quality, repeated_passages, sharding, token_store, url_filters, warc
-from rewardledger.llm.common import n_words, stored, table
-from rewardledger.sources.store import new_work_folder
+from rewardledger.llm.common import n_words, table
+from rewardledger.sources.store import new_work_folder, stored
 
 #: A benchmark item's last sentence is its answer, and what comes before is the question.
 LAST_SENTENCE = r"(?<=[.?!\n])[^.?!\n]+[.?!]?\s*$"

@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardledger.llm import decontamination, mixing, near_duplicates, quality, token_store
-from rewardledger.llm.common import free_name, n_words, stored, table
+from rewardledger.llm.common import free_name, n_words, table
 from rewardledger.llm.queries import END_OF_DOCUMENT, LAST_SENTENCE
-from rewardledger.sources.store import new_work_folder
+from rewardledger.sources.store import new_work_folder, stored
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.functions.columns import APP_ID
+from rewardledger.operators.eligibility import exclude_apps
+from rewardledger.operators.spend import SPEND_TYPES
+from rewardledger.policy import Policy
 
 # log2 of the sketch size; 2^12 buckets give about 1.6% relative standard error.
 SKETCH_LG_K = 12
@@ -21,15 +24,14 @@ SKETCH_LG_K = 12
 QUANTILE_ACCURACY = 10_000
 
 
-def daily_spender_sketches(totals: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Per (date, app): a distinct-count sketch of the spenders."""
-    return totals.groupBy("date", APP_ID).agg(F.hll_sketch_agg("source", lg_k).alias("sketch"))
+def approx_active_spenders(ledger: DataFrame, policy: Policy, lg_k: int = SKETCH_LG_K) -> DataFrame:
+    """Estimated daily active spenders per app, sketched straight from the ledger rows.
 
-
-def approx_active_spenders(totals: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:
-    """Estimated daily active spenders per app."""
-    return daily_spender_sketches(totals, lg_k).select(
-        "date", APP_ID, F.round(F.hll_sketch_estimate("sketch")).cast("double").alias("das_estimate"))
+    Sending wallets are neither grouped nor shuffled. A missing wallet counts as one spender.
+    """
+    spent = exclude_apps(ledger, policy).where(F.col("tx_type").isin(*SPEND_TYPES))
+    sketch = F.hll_sketch_agg(F.coalesce("source", F.lit("\0")), lg_k)
+    return spent.groupBy("date", APP_ID).agg(F.round(F.hll_sketch_estimate(sketch)).cast("double").alias("das_estimate"))
 
 
 def approx_app_users(ledger: DataFrame, lg_k: int = SKETCH_LG_K) -> DataFrame:

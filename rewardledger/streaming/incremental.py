@@ -1,22 +1,14 @@
 """Incrementally maintained views over a streamed ledger.
 
-A view is built in two levels:
-
-1. A Structured Streaming aggregation keyed finely enough to be additive
-   (e.g. per day, app and sender). Spark keeps its state in the checkpoint and
-   emits, per micro-batch, the keys whose values changed, with their new
-   absolute values (update mode). No watermark is set, so no late row is ever
-   dropped.
-2. ``foreachBatch`` appends those rows to a change log partitioned by the view's
-   partition column and the batch id. Each log partition is written with an
-   overwrite, so replaying a batch after a failure rewrites the same files. The
-   view is then recomputed only for the partitions (days) the batch touched,
-   from the latest logged value of every key of those days, and those output
-   partitions are overwritten.
-
-A restart resumes from the checkpoint: finished batches are not replayed, an
-interrupted one is replayed with the same input and state, and the log and
-output overwrites make it count once.
+Each micro-batch is reduced to partial results by key (e.g. one row per day, app and
+sender), and these are merged into a stored state: sums add up, greatest names stay the
+greatest. Only the days that the batch touched are read, merged and written, and the view is
+refreshed for those days alone. Spark's own streaming state stays empty, so a late row of any
+age counts, and nothing grows but the state tables themselves.
+
+A day's state has two slots. A batch writes the slot that doesn't hold the newest earlier
+state, so a batch that was interrupted and runs again finds its starting point untouched and
+counts once, and there are never more than two copies of a day.
 """
 
 from __future__ import annotations
@@ -24,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -45,28 +37,30 @@ def ledger_glob(tables_dir: str) -> str:
     return f"{tables_dir.rstrip('/')}/transfers.parque[t]"
 
 
+def any_of(column: str, values: list) -> Column:
+    """Whether ``column`` is one of ``values``; null is a value like others."""
+    found = F.col(column).isin([v for v in values if v is not None])
+    return found | F.col(column).isNull() if None in values else found
+
+
 class IncrementalView:
-    """Two-level view maintenance over a streaming DataFrame.
+    """A view kept current from a streaming DataFrame.
 
-    ``keys`` are the level-1 key columns and ``partition`` (one of them, or None)
-    the column the log and the output are partitioned by. ``refresh`` receives the
-    current level-1 rows of the touched partitions (every key of those
-    partitions, not only the changed ones) and the touched partition values, and
-    returns the view rows of those partitions.
+    ``reduce`` turns ledger rows into one row per key: ``date``, other keys, and values.
+    ``merge`` names, for each value, the aggregate that joins two partial values (``F.sum`` or
+    ``F.max``). ``refresh`` gets the merged rows of the touched days and those days, and returns the
+    view's rows for them. With ``whole`` it gets the rows of all days, and the view is replaced.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, keys: list[str], partition: str | None,
-                 refresh: Callable[[DataFrame, list], DataFrame], output_schema: T.StructType | None = None):
-        self.spark = spark
-        self.folder = folder.rstrip("/")
-        self.keys = keys
-        self.partition = partition
-        self.refresh = refresh
-        self.output_schema = output_schema
+    def __init__(self, spark: SparkSession, folder: str, reduce: Callable[[DataFrame], DataFrame],
+                 merge: dict[str, Callable[[str], Column]], refresh: Callable[[DataFrame, list], DataFrame],
+                 whole: bool = False):
+        self.spark, self.folder = spark, folder.rstrip("/")
+        self.reduce, self.merge, self.refresh, self.whole = reduce, merge, refresh, whole
 
     @property
-    def log_path(self) -> str:
-        return f"{self.folder}/changes"
+    def state_path(self) -> str:
+        return f"{self.folder}/state"
 
     @property
     def output_path(self) -> str:
@@ -76,51 +70,64 @@ class IncrementalView:
     def checkpoint_path(self) -> str:
         return f"{self.folder}/checkpoint"
 
-    def _latest(self, log_schema: T.StructType, touched: list) -> DataFrame:
-        log = self.spark.read.schema(log_schema).option("basePath", self.log_path).parquet(self.log_path)
-        if self.partition is not None:
-            log = log.where(F.col(self.partition).isin(touched))
-        values = [c for c in log_schema.fieldNames() if c not in self.keys and c != "_batch"]
-        latest = log.groupBy(*self.keys).agg(F.max_by(F.struct(*values), "_batch").alias("_v"))
-        return latest.select(*self.keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    def _state(self, schema: T.StructType, before: int) -> DataFrame:
+        """Each day's newest state among those of batches before ``before``, with its ``_slot``."""
+        fields = [*schema.fields, T.StructField("_batch", T.LongType()), T.StructField("_slot", T.IntegerType())]
+        try:
+            state = self.spark.read.schema(T.StructType(fields)).parquet(self.state_path)
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], T.StructType(fields))
+        state = state.where(F.col("_batch") < before)
+        # At most two rows a day.
+        newest = state.groupBy("date").agg(F.max("_batch").alias("_newest")).withColumnRenamed("date", "_day")
+        same = F.col("date").eqNullSafe(F.col("_day")) & (F.col("_batch") == F.col("_newest"))
+        return state.join(newest, same, "left_semi")
 
     def _handle(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("_batch", F.lit(batch_id).cast("bigint")).persist()
+        partial = self.reduce(batch).persist()
         try:
-            parts = [self.partition, "_batch"] if self.partition else ["_batch"]
-            (rows.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(*parts).parquet(self.log_path))
-            touched = ([r[0] for r in rows.select(self.partition).distinct().collect()]
-                       if self.partition else [])
-            has_rows = bool(touched) or rows.limit(1).count() > 0
-            log_schema = T.StructType([f for f in rows.schema.fields])
+            touched = [r[0] for r in partial.select("date").distinct().collect()]
+            if not touched:
+                return
+            schema = partial.schema
+            keys = [c for c in schema.fieldNames() if c not in self.merge]
+            old = self._state(schema, batch_id).where(any_of("date", touched))
+            taken = old.groupBy("date").agg(F.max("_slot").alias("_taken")).withColumnRenamed("date", "_day")
+            merged = (old.select(*schema.fieldNames()).unionByName(partial)
+                      .groupBy(*keys).agg(*[how(c).alias(c) for c, how in self.merge.items()]))
+            merged = (merged.join(taken, F.col("date").eqNullSafe(F.col("_day")), "left")
+                      .withColumn("_slot", F.lit(1) - F.coalesce("_taken", F.lit(1))).drop("_day", "_taken")
+                      .withColumn("_batch", F.lit(batch_id).cast("long")))
+            self._write_days(merged, ["date", "_slot"], self.state_path)
         finally:
-            rows.unpersist()
-        if not has_rows:
-            return
-        view = self.refresh(self._latest(log_schema, touched), touched)
-        writer = view.write.mode("overwrite")
-        if self.partition:
-            (view.repartition(self.partition).write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic").partitionBy(self.partition).parquet(self.output_path))
+            partial.unpersist()
+        state = self._state(schema, batch_id + 1).select(*schema.fieldNames())
+        if self.whole:
+            self.refresh(state, touched).write.mode("overwrite").parquet(self.output_path)
         else:
-            writer.parquet(self.output_path)
+            self._write_days(self.refresh(state.where(any_of("date", touched)), touched), ["date"], self.output_path)
 
-    def start(self, level1: DataFrame, available_now: bool = True) -> StreamingQuery:
-        """Start maintaining the view from the streaming aggregation ``level1``."""
-        writer = (level1.writeStream.outputMode("update").foreachBatch(self._handle)
-                  .option("checkpointLocation", self.checkpoint_path))
+    @staticmethod
+    def _write_days(rows: DataFrame, parts: list[str], path: str) -> None:
+        """Replace the partitions that ``rows`` has; a large day is written by several tasks."""
+        (rows.hint("rebalance", *parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*parts).parquet(path))
+
+    def start(self, rows: DataFrame, available_now: bool = True) -> StreamingQuery:
+        """Start maintaining the view from the streamed ledger ``rows``."""
+        writer = rows.writeStream.foreachBatch(self._handle).option("checkpointLocation", self.checkpoint_path)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
-    def run(self, level1: DataFrame) -> DataFrame:
+    def run(self, rows: DataFrame) -> DataFrame:
         """Process everything available, then return the view."""
-        self.start(level1, available_now=True).awaitTermination()
+        self.start(rows, available_now=True).awaitTermination()
         if self.exists():
-            return self.read()
-        values = [f for f in level1.schema.fields if f.name not in self.keys]
-        schema = T.StructType([level1.schema[k] for k in self.keys] + values)
-        return self.refresh(self.spark.createDataFrame([], schema), [])
+            return self.spark.read.parquet(self.output_path)
+        nothing = self.reduce(self.spark.createDataFrame([], rows.schema))
+        return self.refresh(nothing, [])
 
     def exists(self) -> bool:
         """Whether a batch with rows has written the view."""
@@ -131,10 +138,3 @@ class IncrementalView:
                 return False
             raise
         return True
-
-    def read(self) -> DataFrame:
-        if self.output_schema is not None:
-            reader = self.spark.read.schema(self.output_schema)
-        else:
-            reader = self.spark.read
-        return reader.parquet(self.output_path)

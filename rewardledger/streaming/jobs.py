@@ -1,8 +1,8 @@
 """Streaming versions of the ledger facts, kept current as ledger rows arrive.
 
 Each job streams the ledger files in arrival order (any batch size), keeps its
-progress and aggregation state in a checkpoint folder, and maintains an output
-table that, once all input is processed, equals the batch query of the same
+progress in a checkpoint folder and merged partial results in a state table, and maintains an
+output table that, once all input is processed, equals the batch query of the same
 name. Rows may arrive late or repeated; none is dropped.
 """
 
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.functions.columns import APP_ID, APP_NAME, is_kept_app
+from rewardledger.functions.columns import APP_ID, APP_NAME
 from rewardledger.operators import buy, eligibility, hold, monitoring, spend
 from rewardledger.plans import defaults
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date
@@ -32,34 +32,38 @@ def stream_spender_tiers(spark: SparkSession, tables_dir: str, out: str | None =
                          source_path: str | None = None, max_files_per_trigger: int | None = None,
                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Daily active spenders and tiers per app over the streamed ledger."""
+    view = IncrementalView(spark, _folder(spark, out, "spender-tiers"), lambda rows: spend.spender_totals(rows, policy),
+                           {"amount": F.sum, APP_NAME: F.max}, lambda totals, _: spend.spender_tiers(totals, policy))
     rows = _source(spark, tables_dir, source_path, max_files_per_trigger)
-    level1 = (rows.where(is_kept_app(policy) & F.col("tx_type").isin(*spend.SPEND_TYPES))
-              .groupBy("date", APP_ID, "source")
-              .agg(F.sum("amount").alias("amount"), F.max(APP_NAME).alias(APP_NAME)))
-    view = IncrementalView(spark, _folder(spark, out, "spender-tiers"), ["date", APP_ID, "source"], "date",
-                           lambda latest, _: spend.spender_tiers(latest, policy))
-    return view.run(level1).select("date", APP_ID, APP_NAME, "das", *spend.TIER_COLUMNS)
+    return view.run(rows).select("date", APP_ID, APP_NAME, "das", *spend.TIER_COLUMNS)
 
 
 def stream_active_apps(spark: SparkSession, tables_dir: str, out: str | None = None,
                        source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Active apps per day over the streamed ledger."""
-    rows = _source(spark, tables_dir, source_path, max_files_per_trigger)
-    level1 = rows.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID).agg(F.count(F.lit(1)).alias("rows"))
-    view = IncrementalView(spark, _folder(spark, out, "active-apps"), ["date", APP_ID], "date",
-                           lambda latest, _: latest.select("date", APP_ID))
-    return view.run(level1).select("date", APP_ID)
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID).agg(F.count(F.lit(1)).alias("rows"))
+
+    view = IncrementalView(spark, _folder(spark, out, "active-apps"), reduce, {"rows": F.sum},
+                           lambda apps, _: apps.select("date", APP_ID))
+    return view.run(_source(spark, tables_dir, source_path, max_files_per_trigger)).select("date", APP_ID)
 
 
 def stream_app_net_flow(spark: SparkSession, tables_dir: str, out: str | None = None,
                         source_path: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Running lifetime net outflow per app over the streamed ledger."""
-    rows = _source(spark, tables_dir, source_path, max_files_per_trigger)
-    level1 = (buy.signed_app_flows(rows).where(F.col(APP_ID).isNotNull()).groupBy(APP_ID)
-              .agg(F.sum("amount").alias("earn_minus_spends"), F.max(APP_NAME).alias(APP_NAME)))
-    view = IncrementalView(spark, _folder(spark, out, "net-flow"), [APP_ID], None,
-                           lambda latest, _: latest.select(APP_ID, APP_NAME, "earn_minus_spends"))
-    return view.run(level1).select(APP_ID, APP_NAME, "earn_minus_spends")
+    """Running lifetime net outflow per app over the streamed ledger.
+
+    The state has one row per app and day, which a batch sums up anew.
+    """
+    merge = {"earn_minus_spends": F.sum, APP_NAME: F.max}
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        flows = buy.signed_app_flows(rows).where(F.col(APP_ID).isNotNull())
+        return flows.groupBy("date", APP_ID).agg(F.sum("amount").alias("earn_minus_spends"), F.max(APP_NAME).alias(APP_NAME))
+
+    view = IncrementalView(spark, _folder(spark, out, "net-flow"), reduce, merge,
+                           lambda days, _: days.groupBy(APP_ID).agg(*[how(c).alias(c) for c, how in merge.items()]), whole=True)
+    return view.run(_source(spark, tables_dir, source_path, max_files_per_trigger)).select(APP_ID, APP_NAME, "earn_minus_spends")
 
 
 def stream_ledger_quality(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -67,14 +71,18 @@ def stream_ledger_quality(spark: SparkSession, tables_dir: str, out: str | None
                           policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Per-day ledger quality counts over the streamed ledger.
 
-    The state counts copies of each distinct row, so a row repeated across
-    batches is still counted as repeated.
+    The state has a 128-bit digest of each distinct row instead of the row, so a row repeated
+    across batches is still counted as repeated.
     """
-    rows = _source(spark, tables_dir, source_path, max_files_per_trigger)
-    level1 = monitoring.row_copies(rows)
-    view = IncrementalView(spark, _folder(spark, out, "quality"), list(monitoring.LEDGER_COLUMNS), "date",
-                           lambda latest, _: monitoring.quality_from_copies(latest, policy))
-    return view.run(level1).select("date", *monitoring.QUALITY_COUNTS)
+    def reduce(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("date", *monitoring.row_digest()).agg(*monitoring.quality_counts(policy))
+
+    def refresh(digests: DataFrame, _) -> DataFrame:
+        return digests.groupBy("date").agg(*[F.sum(c).alias(c) for c in monitoring.ROW_COUNTS],
+                                           (F.sum("rows") - F.count(F.lit(1))).alias("repeated_rows"))
+
+    view = IncrementalView(spark, _folder(spark, out, "quality"), reduce, dict.fromkeys(monitoring.ROW_COUNTS, F.sum), refresh)
+    return view.run(_source(spark, tables_dir, source_path, max_files_per_trigger)).select("date", *monitoring.QUALITY_COUNTS)
 
 
 ACTIVITY_AMOUNTS = ("spend", "earn", "p2p", "other")
@@ -84,23 +92,24 @@ def stream_daily_app_activity(spark: SparkSession, tables_dir: str, out: str | N
                               source_path: str | None = None,
                               max_files_per_trigger: int | None = None) -> DataFrame:
     """Dashboard facts per app and day over the streamed ledger; exact distinct users."""
-    rows = _source(spark, tables_dir, source_path, max_files_per_trigger)
-    t = F.col("tx_type")
-    level1 = rows.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID, "user_wallet_id").agg(
-        F.count(F.lit(1)).alias("transfers"),
-        *[F.sum(F.when(t == k, F.col("amount"))).alias(f"{k}_amount") for k in ACTIVITY_AMOUNTS],
-        F.count_if(t == "create").alias("creates"))
-
-    def refresh(latest: DataFrame, _) -> DataFrame:
-        return latest.groupBy("date", APP_ID).agg(
+    sums = ["transfers", *(f"{k}_amount" for k in ACTIVITY_AMOUNTS), "creates"]
+
+    def reduce(rows: DataFrame) -> DataFrame:
+        t = F.col("tx_type")
+        return rows.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID, "user_wallet_id").agg(
+            F.count(F.lit(1)).alias("transfers"),
+            *[F.sum(F.when(t == k, F.col("amount"))).alias(f"{k}_amount") for k in ACTIVITY_AMOUNTS],
+            F.count_if(t == "create").alias("creates"))
+
+    def refresh(users: DataFrame, _) -> DataFrame:
+        return users.groupBy("date", APP_ID).agg(
             F.sum("transfers").alias("transfers"), F.count("user_wallet_id").alias("users"),
             *[F.coalesce(F.sum(f"{k}_amount"), F.lit(0.0)).alias(f"{k}_amount") for k in ACTIVITY_AMOUNTS],
             F.sum("creates").alias("creates"))
 
-    view = IncrementalView(spark, _folder(spark, out, "activity"), ["date", APP_ID, "user_wallet_id"], "date",
-                           refresh)
-    return view.run(level1).select("date", APP_ID, "transfers", "users",
-                                   *[f"{k}_amount" for k in ACTIVITY_AMOUNTS], "creates")
+    view = IncrementalView(spark, _folder(spark, out, "activity"), reduce, dict.fromkeys(sums, F.sum), refresh)
+    return view.run(_source(spark, tables_dir, source_path, max_files_per_trigger)).select(
+        "date", APP_ID, "transfers", "users", *[f"{k}_amount" for k in ACTIVITY_AMOUNTS], "creates")
 
 
 def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None = None,
@@ -109,7 +118,7 @@ def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None =
                          policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Tracked wallets' daily holding rows over the streamed ledger.
 
-    Level 1 keeps each wallet's netted transaction steps. A batch recomputes the
+    The state keeps each tracked wallet's netted transaction steps. A batch recomputes the
     low and net of the days it touched into a wallet-day table, then re-rolls
     the holdings from the earliest touched day on: a late leg changes its own
     day and every later day of that wallet. Wallet-day rows are app-scale
@@ -118,13 +127,11 @@ def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None =
     start, end = as_date(start), as_date(end)
     tables = Tables(spark, tables_dir)
     tracked = eligibility.tracked_wallets(tables.developer_wallets, policy)
-    rows = _source(spark, tables_dir, source_path, max_files_per_trigger)
-    level1 = hold.balance_steps(hold.wallet_legs(rows, tracked))
     folder = _folder(spark, out, "holding")
     wallet_days = f"{folder}/wallet_days"
 
-    def refresh(latest: DataFrame, touched: list) -> DataFrame:
-        changes = hold.wallet_day_changes(latest, policy)
+    def refresh(steps: DataFrame, touched: list) -> DataFrame:
+        changes = hold.wallet_day_changes(steps, policy)
         (changes.repartition("date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("date").parquet(wallet_days))
         every_day = spark.read.schema(changes.schema).parquet(wallet_days)
@@ -133,8 +140,8 @@ def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None =
         first = min(touched) if touched and view.exists() else start
         return rolled.where(F.col("date") >= F.lit(max(first, start)))
 
-    view = IncrementalView(spark, folder, ["wallet", "date", "time", "tx_hash"], "date", refresh)
-    out_df = view.run(level1)
+    view = IncrementalView(spark, folder, lambda rows: hold.balance_steps(hold.wallet_legs(rows, tracked)), {"amount": F.sum}, refresh)
+    out_df = view.run(_source(spark, tables_dir, source_path, max_files_per_trigger))
     return out_df.where(F.col("date").between(F.lit(start), F.lit(end))).select(
         "wallet", "date", "min_balance", "end_of_day_balance", APP_NAME, APP_ID)
 

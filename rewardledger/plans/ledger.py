@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardledger import schemas
-from rewardledger.functions.columns import APP_ID
-from rewardledger.operators import buy, eligibility, hold
+from rewardledger.functions.columns import APP_ID, APP_NAME, utc_date
+from rewardledger.operators import buy, eligibility, hold, linked, monitoring, repair
 from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date
@@ -45,6 +45,26 @@ def load_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) ->
         F.sum("amount").alias("amount"))
 
 
+def repair_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Write a clean ledger: each transfer once, on its own UTC day, with missing app labels restored.
+
+    The clean ledger is partitioned by date. Rows that still lack an id or a name are also listed in a table
+    of their own, ``unlabelled``. Returns the clean ledger.
+    """
+    tables, out = Tables(spark, tables_dir), out or new_work_folder(spark, "clean-ledger")
+    clean = monitoring.distinct_rows(tables.transfers).withColumn("date", utc_date(F.col("time")))
+    (repair.restore_labels(clean, tables.developer_wallets).hint("rebalance", "date").write.mode("overwrite")
+     .partitionBy("date").parquet(f"{out}/transfers"))
+    stored = spark.read.schema(schemas.TRANSFERS).parquet(f"{out}/transfers").select(*schemas.TRANSFERS.fieldNames())
+    stored.where(F.col(APP_ID).isNull() | F.col(APP_NAME).isNull()).write.mode("overwrite").parquet(f"{out}/unlabelled")
+    return stored
+
+
+def linked_spenders(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Groups of wallets that pass tokens among themselves, and the spend claim they raise, per app and week."""
+    return linked.linked_spenders(Tables(spark, tables_dir).transfers, policy)
+
+
 def exclude_apps(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Ledger rows of labelled, non-blocklisted apps (the spend and buy filter)."""
     return eligibility.exclude_apps(Tables(spark, tables_dir).transfers, policy)

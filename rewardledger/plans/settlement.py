@@ -119,8 +119,8 @@ class Calendar:
 
     def __init__(self, tables: Tables, policy: Policy, end: dt.date):
         self.policy = policy
-        self.topups = [(r["date"], r["amount"]) for r in tables.carryover_additions
-                       .where(F.col("date") <= lit_date(end)).select("date", "amount").collect()]
+        topups = tables.carryover_additions.where((F.col("date") <= lit_date(end)) & F.col("amount").isNotNull())
+        self.topups = [(r["date"], r["amount"]) for r in topups.groupBy("date").agg(F.sum("amount").alias("amount")).collect()]
         self.split = {r["date"]: r for r in budget.proportions(tables.track_proportions, policy)
                       .where(F.col("date") <= lit_date(end)).collect()}
 
@@ -157,13 +157,16 @@ def _day_budget(paid: PaidSoFar, calendar: Calendar, ds: dt.date, policy: Policy
 
 
 def _settle_one(store: Store, facts: RangeFacts, paid: PaidSoFar, calendar: Calendar, ds: dt.date,
-                policy: Policy) -> None:
+                policy: Policy, pays: bool = True) -> None:
     """Settle day ``ds`` of a range: reads the state the day before wrote, writes the
     day's buy demand, pre-cap and final payouts, the next day's state and, last,
-    the day's completion record. Each intermediate is computed once (cached)."""
+    the day's completion record. Each intermediate is computed once (cached). Unless it
+    ``pays``, the day stays without payouts."""
     state = store.read_day("_state", ds).cache()
     d = lit_date(ds)
     day_budget = _day_budget(paid, calendar, ds, policy)
+    if not pays:
+        day_budget["caps"] = None
     prior = (state.where(F.col("last_paid").isNotNull() | F.col("legacy").isNotNull())
              .select(d.alias("date"), APP_ID, (F.coalesce("paid_total", F.lit(0.0))
                                               + F.coalesce("legacy", F.lit(0.0))).alias("prior_payout")))
@@ -198,9 +201,11 @@ def settled_days(store: Store, start: dt.date, end: dt.date) -> set[dt.date]:
 
 def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date, end: dt.date,
               policy: Policy = DEFAULT_POLICY, history: DataFrame | None = None,
-              resume: bool = False) -> DataFrame:
+              resume: bool = False, days: set[dt.date] | None = None) -> DataFrame:
     """Settle days ``start`` to ``end`` in order; returns the stored final payouts of the range.
 
+    With ``days``, only those pay, and the others stay without payouts.
+
     ``history`` is the stored final payouts before ``start`` (default: the payout
     history table). With ``resume``, days already completed (an unbroken run of
     completion records from ``start``) are skipped and the run continues from the
@@ -222,7 +227,7 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
             store.replace_day("_state", _initial_state(history, tables.legacy_payouts, start), start)
         paid, calendar = PaidSoFar(store.read_day("_state", first)), Calendar(tables, policy, end)
         for ds in day_range(first, end):
-            _settle_one(store, stored, paid, calendar, ds, policy)
+            _settle_one(store, stored, paid, calendar, ds, policy, days is None or ds in days)
         stored.release()
     return store.read("payouts").where(F.col("date").between(lit_date(start), lit_date(end)))
 
@@ -288,6 +293,14 @@ def resume_settlement(spark: SparkSession, tables_dir: str, start=defaults.FIRST
                      resume=True)
 
 
+def _settled_store(spark: SparkSession, tables: Tables, out: str | None, purpose: str) -> Store:
+    """The payout store in ``out``. One without payouts starts as the payout history."""
+    store = payout_store(spark, out or new_work_folder(spark, purpose))
+    if store.read("payouts").limit(1).count() == 0:
+        store.write_table("payouts", tables.payout_history)
+    return store
+
+
 def rerun_settled_day(spark: SparkSession, tables_dir: str, ds=defaults.RERUN_DAY,
                       out: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Recompute one settled day in a store that starts as the payout history.
@@ -296,14 +309,30 @@ def rerun_settled_day(spark: SparkSession, tables_dir: str, ds=defaults.RERUN_DA
     Returns the stored final payouts after the rerun.
     """
     tables = Tables(spark, tables_dir)
-    store = payout_store(spark, out or new_work_folder(spark, "rerun"))
-    if out is None:
-        store.write_table("payouts", tables.payout_history)
+    store = _settled_store(spark, tables, out, "rerun")
     settle_day_job(spark, tables, store, as_date(ds), policy, history=store.read("payouts").where(
         F.col("date") < lit_date(as_date(ds))))
     return store.read("payouts")
 
 
+def restate_payouts(spark: SparkSession, tables_dir: str, start=defaults.RERUN_DAY, out: str | None = None,
+                    policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Settle a corrected day and all later settled days again; per app, what it was paid and what it is owed.
+
+    The restated days are replaced in the daily tables, and days before ``start`` aren't touched. A day without
+    stored payouts stays without. ``adjustment`` is positive where the app is owed money.
+    """
+    tables, start = Tables(spark, tables_dir), as_date(start)
+    store = _settled_store(spark, tables, out, "restate")
+    before, later = stored(store.read("payouts"), "stored-payouts"), F.col("date") >= lit_date(start)
+    days = {r["date"] for r in before.where(later).select("date").distinct().collect()}
+    if days:
+        run_range(spark, tables, store, start, max(days), policy, history=before.where(~later), days=days)
+    total = lambda payouts, name: payouts.where(later).groupBy(APP_ID).agg(F.sum("total_payout").alias(name))
+    both = total(before, "paid").join(total(store.read("payouts"), "restated"), APP_ID, "full").fillna(0.0, ["paid", "restated"])
+    return both.select(APP_ID, "paid", "restated", (F.col("restated") - F.col("paid")).alias("adjustment"))
+
+
 def replay_with_policy(spark: SparkSession, tables_dir: str, start=defaults.FIRST_UNSETTLED_DAY,
                        end=defaults.LEDGER_LAST_DAY, daily_budget: float = 400_000_000.0,
                        share_threshold: float = 0.4, share_ceiling: float = 0.6,

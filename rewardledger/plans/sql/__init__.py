@@ -2,7 +2,7 @@
 
 Each ``<name>.sql`` file is a complete query over the input tables registered
 as views under their own names. Files starting with ``_`` are shared common
-table expressions that other files include with ``-- include: <file>``.
+table expressions. A file includes another one with ``-- include: <file>``.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ def reference_sql(name: str) -> str:
     lines = []
     for line in text.splitlines():
         if line.startswith("-- include: "):
-            lines.append((_HERE / line.removeprefix("-- include: ").strip()).read_text().rstrip())
+            lines.append(reference_sql(line.removeprefix("-- include: ").strip().removesuffix(".sql")))
         else:
             lines.append(line)
     return "\n".join(lines)

@@ -4,21 +4,25 @@ For run date ``ds`` the report covers ``ds - 21`` to ``ds - 15``. Stored final
 payouts (by default the payout history table) feed the totals; the ledger
 feeds the spender, holding and buy-demand snapshots of the same seven days.
 ``weekly_report`` writes every output under ``<out>/<ds>/``; rerunning it
-replaces the same files.
+replaces the same files. A job for one output writes that output there alone.
 """
 
 from __future__ import annotations
 
+import functools
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rewardledger.functions.columns import APP_ID, APP_NAME, lit_date, money_text
 from rewardledger.operators import payments, report
 from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
 from rewardledger.plans.payouts import rules_from_history
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date
-from rewardledger.sources.store import new_work_folder
+from rewardledger.sources.store import new_work_folder, stored
 from rewardledger.sources.tables import Tables
 
 DS = defaults.WEEKLY_REPORT_DAY
@@ -35,7 +39,7 @@ class Week:
         self.tables = Tables(spark, tables_dir)
         self.stored = self.tables.payout_history if payouts is None else payouts
 
-    @property
+    @functools.cached_property
     def facts(self) -> LedgerFacts:
         return LedgerFacts(self.tables, self.policy, self.first, self.last)
 
@@ -47,7 +51,7 @@ class Week:
         return report.weekly_payouts_by_date(report.report_window(self.stored, self.first, self.last))
 
     def spenders(self) -> DataFrame:
-        return report.weekly_spenders(self.facts.spender_tiers)
+        return report.weekly_spenders(self.facts.spender_buckets)
 
     def holdings(self) -> DataFrame:
         return report.weekly_holdings(self.facts.holding)
@@ -86,38 +90,137 @@ class Week:
                                  self.policy.report_days)
 
 
+#: Snapshot tables and what fills them.
+SNAPSHOTS = {
+    "total_payouts": Week.totals, "payouts_by_date": Week.payouts_by_date, "spenders": Week.spenders,
+    "holdings": Week.holdings, "buying": Week.buying, "prior_payouts": Week.prior_payouts,
+}
+#: Sheets of the workbook: their snapshot, labels and measures.
+SHEETS = {
+    "Summary": ("total_payouts", (APP_NAME, "wallet"), report.PAYOUT_MEASURES),
+    "Prior": ("prior_payouts", (), ("prior_payout",)),
+    "Payouts": ("payouts_by_date", ("date",), report.PAYOUT_MEASURES),
+    "Spend": ("spenders", ("date",), report.SPENDER_MEASURES),
+    "Hold": ("holdings", ("date",), report.HOLDING_MEASURES),
+    "Buy": ("buying", ("date",), ("lifetime_earns_minus_spends", "prior_buy_demand_payouts", "min_balance", "buy_demand")),
+}
+
+
+class WeekFiles:
+    """Writes the week's tables and files under ``root``, each replaced as a whole.
+
+    ``paths`` names what was written. Files are made from the snapshot tables where this run writes
+    them, so they agree.
+    """
+
+    def __init__(self, week: Week, root: str):
+        self.week, self.root, self.paths, self.frames = week, root, {}, {}
+
+    def snapshot(self, name: str) -> DataFrame:
+        """Write the snapshot table ``name``, and read it back."""
+        self.paths[name] = f"{self.root}/snapshots/{name}"
+        SNAPSHOTS[name](self.week).write.mode("overwrite").parquet(self.paths[name])
+        self.frames[name] = self.week.spark.read.parquet(self.paths[name])
+        return self.frames[name]
+
+    def rows(self, name: str) -> DataFrame:
+        """The rows of the snapshot ``name``, computed once; a table of an earlier run isn't touched."""
+        if name not in self.frames:
+            self.frames[name] = stored(SNAPSHOTS[name](self.week), name)
+        return self.frames[name]
+
+    def csv(self, name: str, rows: DataFrame) -> DataFrame:
+        """One CSV file with a header that keeps values' spaces as they are. Returns ``rows``."""
+        self.paths[name] = f"{self.root}/{name}"
+        (rows.coalesce(1).write.mode("overwrite").option("header", True).option("ignoreLeadingWhiteSpace", False)
+         .option("ignoreTrailingWhiteSpace", False).csv(self.paths[name]))
+        return rows
+
+    def payout_csv(self) -> DataFrame:
+        return self.csv("payout_csv", report.payout_csv(self.rows("total_payouts")))
+
+    def leaderboard_json(self) -> DataFrame:
+        """The leaderboard as one JSON file."""
+        doc = report.leaderboard_json(self.week.leaderboard_document(self.rows("total_payouts")))
+        self.paths["leaderboard_json"] = f"{self.root}/leaderboard_json"
+        doc.coalesce(1).write.mode("overwrite").text(self.paths["leaderboard_json"])
+        return doc
+
+    def batch_manifest(self, source: str, account_sequence: int) -> DataFrame:
+        """A JSON file for each payment batch."""
+        batches = self.week.manifest(source, account_sequence, self.rows("total_payouts"))
+        self.paths["batch_manifests"] = f"{self.root}/batch_manifests"
+        batches.repartition("batch").write.mode("overwrite").partitionBy("batch").json(self.paths["batch_manifests"])
+        return batches
+
+    def workbook(self) -> DataFrame:
+        """A CSV file for each sheet, with two decimals and no contact details. Returns every number, unrounded."""
+        numbers = None
+        for sheet, (snapshot, labels, measures) in SHEETS.items():
+            rows = self.rows(snapshot)
+            self.csv(f"workbook/{sheet}", rows.select(APP_ID, *labels, *[money_text(F.col(m)).alias(m) for m in measures]).orderBy(APP_ID, *labels))
+            day = F.col("date") if "date" in labels else lit_date(self.week.first)
+            cells = F.inline(F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in measures]))
+            part = rows.select(F.lit(sheet).alias("sheet"), APP_ID, day.alias("day"), cells)
+            numbers = part if numbers is None else numbers.unionByName(part)
+        return numbers.where("value IS NOT NULL")
+
+    def everything(self, source: str, account_sequence: int) -> dict[str, str]:
+        """Write all outputs of the week, and return name -> path."""
+        self.week.facts.store_app_facts()
+        for name in SNAPSHOTS:
+            self.snapshot(name)
+        self.payout_csv()
+        self.csv("summary_csv", report.redacted_summary(self.rows("total_payouts")))
+        for kind, name in (("payout", "payouts_by_date"), ("spender", "spenders"), ("holding", "holdings"), ("buying", "buying")):
+            self.csv(f"{kind}_grid", self.week.grid(kind, self.rows(name)).orderBy(APP_ID))
+        self.csv("prior_payouts_csv", self.rows("prior_payouts").orderBy(APP_ID))
+        self.leaderboard_json()
+        self.batch_manifest(source, account_sequence)
+        return self.paths
+
+
 def _week(spark, tables_dir, ds=DS) -> Week:
     return Week(spark, tables_dir, ds)
 
 
-def weekly_totals(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
-    """Per app, the week's summed payouts per track with payee details."""
-    return _week(spark, tables_dir, ds).totals()
+def _files(spark, tables_dir, ds=DS, out=None) -> WeekFiles:
+    week = Week(spark, tables_dir, ds)
+    return WeekFiles(week, _dated(out or new_work_folder(spark, "weekly"), ds))
+
+
+def _dated(out: str, ds) -> str:
+    return f"{out.rstrip('/')}/{as_date(ds).isoformat()}"
+
+
+def weekly_totals(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
+    """Per app, the week's summed payouts per track with payee details; replaces the snapshot table."""
+    return _files(spark, tables_dir, ds, out).snapshot("total_payouts")
 
 
-def weekly_payouts_by_date(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
-    """The week's daily final payouts per app."""
-    return _week(spark, tables_dir, ds).payouts_by_date()
+def weekly_payouts_by_date(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
+    """The week's daily final payouts per app; replaces the snapshot table."""
+    return _files(spark, tables_dir, ds, out).snapshot("payouts_by_date")
 
 
-def weekly_spenders(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
-    """The week's daily active-spender counts and tiers per app."""
-    return _week(spark, tables_dir, ds).spenders()
+def weekly_spenders(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
+    """The week's daily active-spender counts and tiers per app; replaces the snapshot table."""
+    return _files(spark, tables_dir, ds, out).snapshot("spenders")
 
 
-def weekly_holdings(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
-    """The week's daily holdings per app (uncapped)."""
-    return _week(spark, tables_dir, ds).holdings()
+def weekly_holdings(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
+    """The week's daily holdings per app (uncapped); replaces the snapshot table."""
+    return _files(spark, tables_dir, ds, out).snapshot("holdings")
 
 
-def weekly_buying(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
-    """The week's daily buy-demand figures per app, with report column names."""
-    return _week(spark, tables_dir, ds).buying()
+def weekly_buying(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
+    """The week's daily buy-demand figures per app, with report column names; replaces the snapshot table."""
+    return _files(spark, tables_dir, ds, out).snapshot("buying")
 
 
-def weekly_prior_payouts(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
-    """Each app's lifetime payouts as of the week's first day."""
-    return _week(spark, tables_dir, ds).prior_payouts()
+def weekly_prior_payouts(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
+    """Each app's lifetime payouts as of the week's first day; replaces the snapshot table."""
+    return _files(spark, tables_dir, ds, out).snapshot("prior_payouts")
 
 
 def redacted_summary(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
@@ -135,9 +238,9 @@ def leaderboard_document(spark: SparkSession, tables_dir: str, ds=DS) -> DataFra
     return _week(spark, tables_dir, ds).leaderboard_document()
 
 
-def leaderboard_json(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
+def leaderboard_json(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
     """The leaderboard document as JSON text."""
-    return report.leaderboard_json(_week(spark, tables_dir, ds).leaderboard_document())
+    return _files(spark, tables_dir, ds, out).leaderboard_json()
 
 
 def payment_instructions(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
@@ -151,14 +254,14 @@ def payment_batches(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
 
 
 def batch_manifest(spark: SparkSession, tables_dir: str, ds=DS, source: str = defaults.PAYOUT_SOURCE_WALLET,
-                   account_sequence: int = defaults.ACCOUNT_SEQUENCE) -> DataFrame:
+                   account_sequence: int = defaults.ACCOUNT_SEQUENCE, out: str | None = None) -> DataFrame:
     """Each payment batch as an unsigned transaction description."""
-    return _week(spark, tables_dir, ds).manifest(source, account_sequence)
+    return _files(spark, tables_dir, ds, out).batch_manifest(source, account_sequence)
 
 
-def payout_csv(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
+def payout_csv(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
     """Rows of the weekly payout sheet (money as two-decimal text, contacts included)."""
-    return report.payout_csv(_week(spark, tables_dir, ds).totals())
+    return _files(spark, tables_dir, ds, out).payout_csv()
 
 
 def payout_grid(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
@@ -181,87 +284,55 @@ def buying_grid(spark: SparkSession, tables_dir: str, ds=DS) -> DataFrame:
     return _week(spark, tables_dir, ds).grid("buying")
 
 
-SNAPSHOTS = ("total_payouts", "payouts_by_date", "spenders", "holdings", "buying", "prior_payouts")
-
-
-def _csv(df):
-    """Single-file CSV writer with a header that keeps values' spaces as they are."""
-    return (df.coalesce(1).write.mode("overwrite").option("header", True)
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+def payout_workbook(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None) -> DataFrame:
+    """Publish the payments team's sheets: the summary, lifetime prior payouts, and each track's daily inputs.
 
-
-def write_week(week: Week, out: str, source: str, account_sequence: int) -> dict[str, str]:
-    """Write every output of the week under ``<out>/<ds>/`` and return name -> path.
-
-    Snapshot tables are Parquet, overwritten as a whole. The payout sheet and the
-    grids are single CSV files with a header; the leaderboard is one JSON
-    document; each payment batch gets its own manifest file. The totals are
-    written first and every dependent output reads them back, so the week's
-    files all agree.
+    Returns one row for each number: sheet, app, day, measure and unrounded value.
     """
-    root = f"{out.rstrip('/')}/{week.ds.isoformat()}"
-    paths = {name: f"{root}/snapshots/{name}" for name in SNAPSHOTS}
-    spark = week.spark
-    week.totals().write.mode("overwrite").parquet(paths["total_payouts"])
-    totals = spark.read.parquet(paths["total_payouts"])
-    week.payouts_by_date().write.mode("overwrite").parquet(paths["payouts_by_date"])
-    week.spenders().write.mode("overwrite").parquet(paths["spenders"])
-    week.holdings().write.mode("overwrite").parquet(paths["holdings"])
-    week.buying().write.mode("overwrite").parquet(paths["buying"])
-    week.prior_payouts().write.mode("overwrite").parquet(paths["prior_payouts"])
-
-    paths["payout_csv"] = f"{root}/payout_csv"
-    _csv(report.payout_csv(totals)).csv(paths["payout_csv"])
-    paths["summary_csv"] = f"{root}/summary_csv"
-    _csv(report.redacted_summary(totals)).csv(paths["summary_csv"])
-    sources = {"payout": "payouts_by_date", "spender": "spenders", "holding": "holdings", "buying": "buying"}
-    for kind, snap in sources.items():
-        paths[f"{kind}_grid"] = f"{root}/{kind}_grid"
-        _csv(week.grid(kind, spark.read.parquet(paths[snap])).orderBy("digital_service_id")).csv(
-            paths[f"{kind}_grid"])
-    paths["leaderboard_json"] = f"{root}/leaderboard_json"
-    (report.leaderboard_json(week.leaderboard_document(totals)).coalesce(1).write.mode("overwrite")
-     .text(paths["leaderboard_json"]))
-    paths["batch_manifests"] = f"{root}/batch_manifests"
-    (week.manifest(source, account_sequence, totals).repartition("batch").write.mode("overwrite")
-     .partitionBy("batch").json(paths["batch_manifests"]))
-    return paths
+    return _files(spark, tables_dir, ds, out).workbook()
 
 
 def weekly_report(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None,
                   source: str = defaults.PAYOUT_SOURCE_WALLET,
                   account_sequence: int = defaults.ACCOUNT_SEQUENCE) -> DataFrame:
     """Weekly reporting job: writes the week's outputs, returns the stored totals."""
-    week = Week(spark, tables_dir, ds)
-    paths = write_week(week, out or new_work_folder(spark, "weekly"), source, account_sequence)
-    return spark.read.parquet(paths["total_payouts"])
+    files = _files(spark, tables_dir, ds, out)
+    files.everything(source, account_sequence)
+    return files.rows("total_payouts")
 
 
 BUNDLE = T.StructType([
     T.StructField("artifact", T.StringType()), T.StructField("path", T.StringType()),
     T.StructField("rows", T.LongType()), T.StructField("week_start", T.DateType()),
-    T.StructField("week_end", T.DateType()),
+    T.StructField("week_end", T.DateType()), T.StructField("published_at", T.TimestampType()),
 ])
 
 
 def publish_report_bundle(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None,
                           source: str = defaults.PAYOUT_SOURCE_WALLET,
                           account_sequence: int = defaults.ACCOUNT_SEQUENCE) -> DataFrame:
-    """Publish the week's files under one dated folder and list what was published.
+    """Publish the week's files as a new edition under one dated folder, and list them.
 
-    Each artifact is read back after writing and its rows counted, so the list is
-    a check that the published set is complete and readable.
+    An edition has a folder of its own. Each artifact is read back and its rows are counted, and the list is written
+    last, so ``latest_bundle`` only ever names complete editions, whatever run fails.
     """
-    week = Week(spark, tables_dir, ds)
-    paths = write_week(week, out or new_work_folder(spark, "weekly"), source, account_sequence)
-    readers = {"payout_csv": lambda p: spark.read.option("header", True).csv(p),
-               "summary_csv": lambda p: spark.read.option("header", True).csv(p),
-               "leaderboard_json": lambda p: spark.read.text(p),
-               "batch_manifests": lambda p: spark.read.json(p)}
+    week, out = Week(spark, tables_dir, ds), out or new_work_folder(spark, "weekly")
+    paths = WeekFiles(week, f"{_dated(out, ds)}/edition-{uuid.uuid4().hex[:12]}").everything(source, account_sequence)
     rows = []
     for name, path in sorted(paths.items()):
-        reader = readers.get(name, lambda p: spark.read.option("header", True).csv(p) if p.endswith("_grid")
-                             else spark.read.parquet(p))
-        rows.append((name, path, reader(path).count(), week.first, week.last))
-    return spark.createDataFrame(rows, BUNDLE).withColumn("published_at", F.current_timestamp())
-
+        if name in SNAPSHOTS:
+            found = spark.read.parquet(path)
+        elif name == "leaderboard_json":
+            found = spark.read.text(path)
+        else:
+            found = spark.read.json(path) if name == "batch_manifests" else spark.read.option("header", True).csv(path)
+        rows.append((name, path, found.count(), week.first, week.last, None))
+    listed = spark.createDataFrame(rows, BUNDLE).withColumn("published_at", F.current_timestamp())
+    listed.coalesce(1).write.mode("append").parquet(f"{_dated(out, ds)}/editions")
+    return latest_bundle(spark, out, ds)
+
+
+def latest_bundle(spark: SparkSession, out: str, ds=DS) -> DataFrame:
+    """The artifacts of the newest complete edition of the report of ``ds``."""
+    editions = spark.read.schema(BUNDLE).parquet(f"{_dated(out, ds)}/editions")
+    return editions.join(editions.agg(F.max("published_at").alias("published_at")), "published_at", "left_semi").select(*BUNDLE.fieldNames())

@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from builders import d, transfer, ts, write_tables
 from oracle import compare_frames
 from rewardledger.plans import settlement
 from rewardledger.policy import DEFAULT_POLICY as P
@@ -90,10 +91,33 @@ def test_trajectory_matches_pool_definition(spark, sf0001, full_range):
     assert compare_frames(trajectory, want, rel=1e-9) == []
 
 
-def test_default_policy_replay_equals_range(spark, sf0001, full_range):
-    _, ranged = full_range
-    replay = settlement.settle_range(spark, sf0001, START, END, policy=P.replace(fixed_proportions=None))
-    assert compare_frames(replay, ranged) == []
+def test_replay_under_another_policy(spark):
+    """Two apps on one day, worked out by hand for a budget of 400 million and a share cap from 0.4 to 0.6."""
+    day = d("2020-02-01")
+    rows = [transfer(date=day, time=ts("2020-02-01T10:00:00"), tx_hash=f"t{k}", source=source, destination=to, amount=amount,
+                     tx_type=kind, digital_service_id=app, digital_service_name=app.upper())
+            for k, (app, kind, source, to, amount) in enumerate([
+                ("a", "spend", "u1", "wa", 2e3), ("a", "spend", "u2", "wa", 2e3), ("a", "spend", "u3", "wa", 2e3), ("b", "spend", "u1", "wb", 2e3),
+                ("a", "earn", "wa", "u9", 5e8 + 6e3), ("b", "earn", "wb", "u9", 3e8 + 2e3)])]
+    folder = write_tables(spark, transfers=rows, track_proportions=[(day, 0.9, 0.1, 0.0)])
+    paid = {r["digital_service_id"]: r for r in settlement.replay_with_policy(spark, folder, day, day).collect()}
+    # Spend: 90,000 and 30,000; a share of 0.75 is cut to 0.4 + 0.35 / 0.6 * 0.2 of the 120,000.
+    assert [paid[a]["spend_payout"] for a in "ab"] == pytest.approx([62_000, 58_000])
+    # Buy: 500 and 300 million share 0.3 of the budget; 0.625 is cut to 0.475 of the 120 million.
+    assert [paid[a]["buy_payout"] for a in "ab"] == pytest.approx([57e6, 63e6])
+
+
+def test_restating_twice_changes_nothing(spark, sf0001):
+    root, start = new_work_folder(spark, "restate-test"), dt.date(2020, 1, 30)
+    first = {r["digital_service_id"]: r for r in settlement.restate_payouts(spark, sf0001, start, out=root).collect()}
+    history = Tables(spark, sf0001).payout_history
+    paid = history.where(F.col("date") >= F.lit(start)).groupBy("digital_service_id").agg(F.sum("total_payout").alias("paid")).collect()
+    assert {r["digital_service_id"]: r["paid"] for r in paid} == pytest.approx({k: r["paid"] for k, r in first.items() if r["paid"]})
+    kept = settlement.payout_store(spark, root).read("payouts").where(F.col("date") < F.lit(start))
+    assert compare_frames(kept, history.where(F.col("date") < F.lit(start))) == []
+    again = settlement.restate_payouts(spark, sf0001, start, out=root).collect()
+    assert {r["digital_service_id"]: r["restated"] for r in again} == pytest.approx({k: r["restated"] for k, r in first.items() if r["restated"]})
+    assert all(abs(r["adjustment"]) < 1e-6 for r in again)
 
 
 def test_day_without_split_pays_nothing(spark, sf0001):

@@ -64,3 +64,39 @@ def test_weekly_files_round_trip(spark, sf0001):
     again = weekly.weekly_report(spark, sf0001, ds, out=out)
     assert compare_frames(again, totals) == []
     assert len(sorted(glob.glob(f"{root}/**/*", recursive=True))) == len(before)
+
+
+def test_single_outputs_are_written_and_replaced(spark, sf0001):
+    out, ds = new_work_folder(spark, "single-outputs"), dt.date(2020, 2, 9)
+    root = f"{out}/{ds.isoformat()}".removeprefix("file:")
+    for _ in range(2):
+        totals = weekly.weekly_totals(spark, sf0001, ds, out=out)
+        assert compare_frames(spark.read.parquet(f"{root}/snapshots/total_payouts"), totals) == []
+        sheet = weekly.payout_csv(spark, sf0001, ds, out=out)
+        (written,) = glob.glob(f"{root}/payout_csv/*.csv")
+        assert spark.read.option("header", True).csv(written).count() == sheet.count() == totals.count()
+        (doc,) = weekly.leaderboard_json(spark, sf0001, ds, out=out).collect()
+        assert "".join(open(f).read() for f in glob.glob(f"{root}/leaderboard_json/part-*")).strip() == doc["doc"]
+        batches = weekly.batch_manifest(spark, sf0001, ds, out=out).count()
+        assert len(glob.glob(f"{root}/batch_manifests/batch=*/*.json")) == batches
+    weekly.payout_workbook(spark, sf0001, ds, out=out)
+    sheets = [open(f).readline().strip() for f in glob.glob(f"{root}/workbook/*/*.csv")]
+    assert len(sheets) == len(weekly.SHEETS) and not any("email" in s or "contact" in s for s in sheets)
+
+
+def test_bundle_lists_only_complete_editions(spark, sf0001, monkeypatch):
+    out, ds = new_work_folder(spark, "bundle-test"), dt.date(2020, 2, 9)
+    first = weekly.publish_report_bundle(spark, sf0001, ds, out=out).collect()
+    (edition,) = {r["path"].partition("/edition-")[2].partition("/")[0] for r in first}
+    folder = f"{out}/{ds.isoformat()}/edition-{edition}".removeprefix("file:")
+    there = {p for p in glob.glob(f"{folder}/*") + glob.glob(f"{folder}/snapshots/*") if not p.endswith("/snapshots")}
+    assert {r["path"].removeprefix("file:") for r in first} == there
+    assert all(r["rows"] > 0 for r in first)
+
+    def fail(*_):
+        raise OSError("no space left")
+
+    monkeypatch.setattr(weekly.WeekFiles, "batch_manifest", fail)
+    with pytest.raises(OSError):
+        weekly.publish_report_bundle(spark, sf0001, ds, out=out)
+    assert sorted(weekly.latest_bundle(spark, out, ds).collect()) == sorted(first)

@@ -13,6 +13,7 @@ from rewardledger.plans import ledger, monitoring
 from rewardledger.sources.store import new_work_folder
 from rewardledger.sources.tables import Tables
 from rewardledger.streaming import jobs
+from rewardledger.streaming.incremental import IncrementalView
 
 
 @pytest.fixture(scope="module")
@@ -74,3 +75,15 @@ def test_stream_with_restart_equals_batch(spark, sf0001, arrival_files, name):
     else:
         want = CASES[name](spark, tables)
     assert compare_frames(streamed, want) == []
+
+
+def test_interrupted_batch_counts_once(spark):
+    """A batch that runs again after a stop starts from the state before it, also if it had written its own."""
+    view = IncrementalView(spark, new_work_folder(spark, "replayed"), lambda rows: rows.groupBy("date", "app").agg(F.count("*").alias("rows")),
+                           {"rows": F.sum}, lambda rows, _: rows)
+    batches = [[("2020-01-01", "a"), ("2020-01-02", "a"), (None, "a")], [("2020-01-01", "a"), ("2020-01-01", "b"), (None, "a")], [("2020-01-01", "a")]]
+    for number in (0, 0, 1, 1, 1, 2, 2):
+        rows = spark.createDataFrame(batches[number], "date string, app string").withColumn("date", F.col("date").cast("date"))
+        view._handle(rows, number)
+    found = spark.read.parquet(view.output_path).select(F.col("date").cast("string"), "app", "rows").collect()
+    assert {(r[0], r[1]): r[2] for r in found} == {("2020-01-01", "a"): 3, ("2020-01-01", "b"): 1, ("2020-01-02", "a"): 1, (None, "a"): 2}

@@ -1,7 +1,7 @@
 """URL filters: fixed rules for hosts and paths, and path templates judged by labelled pages.
 
 For pages that no rule fits, each host's paths form a tree. Level by level, segments that vary
-(numbers, and values too rare to mean something) become wildcards, and branches whose labels
+(numbers, and values with too few labels to mean something) become wildcards, and branches whose labels
 don't differ from their siblings' are merged with them. What is left are a few templates
 a host, such as ``/news/*/*``. A template is rejected if too few of its labelled pages are good. Small counts lean
 on the host, and small hosts on all pages.
@@ -41,33 +41,42 @@ def fitting_rule(host: Column, path: Column, rules: list[str]) -> Column:
     return found
 
 
-def path_templates(pages: DataFrame, *, least_share: float = 0.05, alike: float = 2.6, deepest: int = 8) -> DataFrame:
+def deviance(good: Column, bad: Column, all_good: Column, all_bad: Column) -> Column:
+    """How far a branch's share of good pages is from its siblings', as a likelihood ratio: about the square of the standard errors.
+
+    Unlike standard errors, it isn't misled by branches with few pages. It is 0 where the branch or its siblings have no labels.
+    """
+    part = lambda n: F.when(n > 0, n * F.log(n.cast("double"))).otherwise(0.0)
+    split = lambda g, b: part(g) + part(b) - part(g + b)
+    return 2 * (split(good, bad) + split(all_good - good, all_bad - bad) - split(all_good, all_bad))
+
+
+def path_templates(pages: DataFrame, *, alike: float = 2.6, deepest: int = 8) -> DataFrame:
     """``host``, ``path``, ``template``, and the template's ``n_good`` and ``n_bad``, one row for each address.
 
     ``pages`` has ``host``, ``path`` and ``good`` (null where a page has no label). A segment stays if it isn't a number
-    and holds ``least_share`` of its parent's pages, and if its share of good pages is ``alike`` standard errors from its siblings'.
+    and its share of good pages is ``alike`` standard errors from its siblings'. Among many siblings some differ by chance, so there
+    the difference must be larger; how many of its parent's pages a segment holds doesn't matter.
     What lies below ``deepest`` segments counts as one wildcard.
     """
     paths = pages.groupBy("host", "path").agg(
-        F.count("*").alias("n"), F.count_if(F.col("good")).alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
+        F.count_if(F.col("good")).alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
     paths = stored(paths.withColumns({"parts": F.array_remove(F.split("path", "/"), ""), "template": F.lit("")}), "paths")
-    sums = [F.sum(c).alias(c) for c in ("n", "n_good", "n_bad")]
+    sums = [F.sum(c).alias(c) for c in ("n_good", "n_bad")]
     depth = min(deepest, paths.agg(F.max(F.size("parts"))).first()[0] or 0)
     for level in range(depth):
         paths = paths.withColumn("part", F.get("parts", F.lit(level)))
         branches = paths.where("part IS NOT NULL").groupBy("host", "template", "part").agg(*sums)
-        parents = branches.groupBy("host", "template").agg(*(F.sum(c).alias(f"all_{c}") for c in ("n", "n_good", "n_bad")))
-        mine, rest = F.col("n_good") + F.col("n_bad"), F.col("all_n_good") + F.col("all_n_bad") - F.col("n_good") - F.col("n_bad")
-        pooled = (F.col("all_n_good") + 1) / (F.col("all_n_good") + F.col("all_n_bad") + 2)
-        gap = F.abs(F.try_divide("n_good", mine) - F.try_divide(F.col("all_n_good") - F.col("n_good"), rest))
-        apart = gap > alike * F.sqrt(pooled * (1 - pooled) * (F.try_divide(F.lit(1), mine) + F.try_divide(F.lit(1), rest)))
-        stays = ~F.col("part").rlike(r"^\d+(\.\w+)?$") & (F.col("n") >= least_share * F.col("all_n")) & apart
-        kept = branches.join(parents, ["host", "template"]).where(stays).select("host", "template", "part", F.lit(True).alias("stays"))
+        named = ~F.col("part").rlike(r"^\d+(\.\w+)?$") & (F.col("n_good") + F.col("n_bad") > 0)
+        parents = branches.groupBy("host", "template").agg(
+            *(F.sum(c).alias(f"all_{c}") for c in ("n_good", "n_bad")), F.count_if(named).alias("n_named"))
+        apart = deviance(*map(F.col, ("n_good", "n_bad", "all_n_good", "all_n_bad"))) > alike**2 + 2 * F.log("n_named")
+        kept = branches.join(parents, ["host", "template"]).where(named & apart).select("host", "template", "part", F.lit(True).alias("stays"))
         step = F.when(F.col("part").isNull(), "").when(F.col("stays"), F.concat(F.lit("/"), "part")).otherwise("/*")
         paths = stored(paths.join(kept, ["host", "template", "part"], "left")
                        .withColumn("template", F.concat("template", step)).drop("part", "stays"), "templates")
     paths = paths.withColumn("template", F.when(F.size("parts") > deepest, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
-    templates = paths.groupBy("host", "template").agg(*sums).drop("n")
+    templates = paths.groupBy("host", "template").agg(*sums)
     return paths.select("host", "path", "template").join(templates, ["host", "template"])
 
 

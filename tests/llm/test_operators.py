@@ -230,6 +230,15 @@ def test_urls_by_rule_and_by_template(spark):
     assert url_filters.judge_urls(pages.limit(0), **how).count() == 0
 
 
+def test_small_section_of_bad_pages_has_its_own_template(spark):
+    """Among 40 sections of equal size and 300 pages directly below the host, only one section is bad."""
+    rows = [(f"http://a.org/s{k % 40}/p{k}", k % 40 != 7) for k in range(2000)] + [(f"http://a.org/page{k}", k % 50 > 0) for k in range(300)]
+    pages = spark.createDataFrame(rows, "url string, good boolean")
+    got = url_filters.judge_urls(pages, good=F.col("good"), blocked=[], allowed=[]).collect()
+    assert {(r.template, r.verdict) for r in got} == {("/s7/*", "block"), ("/*/*", "allow"), ("/*", "allow")}
+    assert all((r.verdict == "block") == r.path.startswith("/s7/") for r in got)
+
+
 def test_word_encoder_matches_the_tokenizer():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     encoder, draw = token_store.WordEncoder(path), random.Random(2)

@@ -144,6 +144,14 @@ def test_mix_reaches_its_targets(spark, docs, none):
     assert mixing.mix_sources(none, F.lit(1), ["doc_id"]).count() == 0
 
 
+def test_mix_passes_over_documents_that_are_too_long(spark):
+    """Each of 24 sources has one document as long as 250 others, and the short ones alone are enough for its target."""
+    docs = spark.range(24 * 1001).select("id", (F.col("id") % 24).cast("string").alias("source"), F.when(F.col("id") < 24, 2500).otherwise(10).alias("size"))
+    got = mixing.mix_sources(docs, F.col("size"), ["id"], weights=(1,), total=0.5).groupBy("source").agg(
+        F.sum(F.col("copies") * F.col("size")).alias("taken"), F.first("target").alias("target"))
+    assert [r for r in got.collect() if abs(r.taken - r.target) > 5] == []
+
+
 def test_text_statistics_match_plain_counts(docs, none, rows):
     def plain(text: str | None) -> tuple:
         text = text or ""

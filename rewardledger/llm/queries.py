@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rewardledger.llm import decontamination, html_text, mixing, near_duplicates, quality, repeated_passages, sharding, token_store, url_filters, warc
+from rewardledger.llm import (
+    decontamination, filter_audit, html_text, mixing, near_duplicates, packing, quality, repeated_passages, sharding, token_store, url_filters, warc,
+)
 from rewardledger.llm.common import n_words, table
 from rewardledger.sources.store import new_work_folder, stored
 
@@ -94,3 +96,22 @@ def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def repeated_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Remove from all documents what an earlier one has: strings of 50 bytes and more."""
     return repeated_passages.remove_repeats(table(spark, tables_dir, "documents"))
+
+
+def filter_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Audit five filters in every order, per language: short, repetitive, shouting and marked-up texts, and copies."""
+    signals = filter_audit.text_signals(table(spark, tables_dir, "documents"), "#$%&*|", ["lang"])
+    labels = table(spark, tables_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = filter_audit.mark_copies(stored(signals, "text-signals")).join(labels, "doc_id", "left")
+    filters = {"A": F.col("n_words") < 100, "B": 100 * F.col("n_distinct") < 80 * F.col("n_words"),
+               "C": 100 * F.col("n_capitals") > 10 * F.col("n_chars"), "D": F.col("has_symbol"), "E": F.col("copy")}
+    found = filter_audit.audit_filters(docs, filters, {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}, F.coalesce("lang", F.lit("")))
+    return found.select("part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost", "toxic_lost", "shapley")
+
+
+def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2,048 tokens, similar ones together."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(table(spark, tables_dir, "documents"), tokenizer, end_id=1).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

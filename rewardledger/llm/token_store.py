@@ -22,8 +22,6 @@ store, so a lost executor or a failed attempt can't damage it.
 from __future__ import annotations
 
 import hashlib
-import os
-import re
 import struct
 import uuid
 from collections.abc import Iterator
@@ -37,55 +35,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from rewardledger.llm.common import open_file
+from rewardledger.llm.token_ids import encoder
 
 MAGIC = b"TOK1"
 INDEX = np.dtype([("doc_id", "<i8"), ("null", "u1"), ("offset", "<u8"), ("n_tokens", "<u4")])
-#: The last word may be joined to what follows unless a single space and a visible character come next.
-CUT = re.compile(r"(?= \S)")
-GLUED = re.compile(r" (?:\s|\Z)")
 #: Ids of a document are handed on in batches of about this many bytes.
 BATCH_BYTES = 8 << 20
 
 
-class WordEncoder:
-    """Encodes texts with a byte-level BPE tokenizer, each different word only once.
-
-    Such a tokenizer never merges across a space that a visible character follows, so
-    a text's ids are those of its space-led words in a row. ``limit`` bounds the
-    number of words remembered.
-    """
-
-    def __init__(self, path: str, limit: int = 1_000_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.limit = limit
-        self.known: dict[str, bytes] = {}
-
-    @property
-    def vocabulary(self) -> int:
-        return self.tokenizer.get_vocab_size()
-
-    def encode(self, text: str) -> bytes:
-        """The ids of the whole text as little-endian unsigned 32-bit integers."""
-        if not text:
-            return b""
-        if GLUED.search(text):
-            words = CUT.split(text)
-        else:
-            first, *rest = text.split(" ")
-            words = [first, *map(" ".__add__, rest)]
-        if len(self.known) > self.limit:
-            self.known.clear()
-        known = self.known
-        if new := [w for w in set(words) if w not in known]:
-            for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-                known[w] = np.array(e.ids, "<u4").tobytes()
-        return b"".join(map(known.__getitem__, words))
-
-
 def train_dictionary(samples: list[bytes], size: int) -> bytes:
     """A zstandard dictionary; the samples themselves where they are too few to train on."""
     try:
@@ -107,28 +64,26 @@ def write_token_store(docs: DataFrame, out: str, tokenizer: str, end_id: int, *,
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    picked = docs.orderBy(F.xxhash64("doc_id"), F.xxhash64("text")).limit(dictionary_docs).collect()
-    encoder = WordEncoder(tokenizer)
-    width = "<u2" if max(encoder.vocabulary, end_id + 1) <= 1 << 16 else "<u4"
-    pack = lambda ids: np.frombuffer(ids, "<u4").astype(width).tobytes()
-    shared = train_dictionary([pack(encoder.encode(r.text)) for r in picked], dictionary_bytes)
+    width = "<u2" if max(encoder(tokenizer).size, end_id + 1) <= 1 << 16 else "<u4"
+    # Only ids are ranked, and then the texts of the first ones are fetched.
+    rank = F.xxhash64("doc_id")
+    last = docs.select(rank.alias("rank")).orderBy("rank").limit(dictionary_docs).agg(F.max("rank")).first()[0]
+    picked = docs.where(rank <= last).select("text").limit(dictionary_docs).toArrow()["text"].combine_chunks()
+    shared = train_dictionary([np.append(ids, end_id).astype(width).tobytes() for ids in encoder(tokenizer)(picked)], dictionary_bytes)
     with open_file(f"{out}/dictionary.zdict", "wb") as f:
         f.write(shared)
-    end = np.array([end_id], "<u4").tobytes()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
         compress = zstandard.ZstdCompressor(level, dict_data=zstandard.ZstdCompressionDict(shared)).compress
         part = TaskContext.get().partitionId()
         name, f, at, index = f"data/part-{part:06d}-{uuid.uuid4().hex[:8]}.tok", None, 0, []
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer)(batch["text"]), strict=True):
                 if f is None:
                     f = open_file(f"{out}/{name}", "wb")
                     at = f.write(MAGIC + dictionary_hash(shared))
-                ids = encoder.encode(text.as_py()) + end
-                frame = compress(pack(ids))
-                index.append((doc_id or 0, doc_id is None, at, len(ids) // 4))
+                frame = compress(np.append(ids, end_id).astype(width).tobytes())
+                index.append((doc_id or 0, doc_id is None, at, len(ids) + 1))
                 at += f.write(frame)
         if f is not None:
             rows = np.array(index, INDEX)

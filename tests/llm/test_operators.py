@@ -11,11 +11,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from rewardledger.llm import (
-    decontamination, html_text, mixing, near_duplicates, quality, repeated_passages, sharding, token_store, url_filters, warc,
+    decontamination, html_text, mixing, near_duplicates, quality, repeated_passages, sharding, token_ids, token_store, url_filters, warc,
 )
 from rewardledger.sources.store import new_work_folder
 
@@ -248,9 +249,8 @@ def test_small_section_of_bad_pages_has_its_own_template(spark):
 
 
 def test_word_encoder_matches_the_tokenizer():
-    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    encoder, draw = token_store.WordEncoder(path), random.Random(2)
-    for _ in range(300):
-        text = "".join(draw.choices([" ", "  ", "\n", "\t", "\xa0", "\x85", "a", "it's", "B2", "!?", "é", "漢", " ", "\x1c"], k=draw.randint(0, 30)))
-        assert list(np.frombuffer(encoder.encode(text), "<u4")) == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
-    assert zlib.crc32(encoder.encode("")) == 0
+    encoder, draw = token_ids.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(2)
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\x85", "a", "it's", "B2", "!?", "é", "漢", " ", "\x1c"]
+    texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(2000)]
+    for text, ids in zip(texts, encoder(pa.array(texts)), strict=True):
+        assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

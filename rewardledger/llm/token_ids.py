@@ -24,15 +24,19 @@ LINE = 200
 
 
 class TextEncoder:
-    """Encodes texts with a tokenizer file of the tokenizers library; ``limit`` bounds the number of words remembered."""
+    """Encodes texts with a tokenizer file of the tokenizers library.
 
-    def __init__(self, path: str, limit: int = 1_000_000):
+    It remembers ``limit`` new words, and as many older ones. Those that occur again move on, so frequent words are never lost.
+    """
+
+    def __init__(self, path: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.limit = limit
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values(), default=-1) + 1
         self.starts_word = np.zeros(self.size, bool)
@@ -43,7 +47,7 @@ class TextEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def learn(self, words: list[str]) -> list[bytes]:
-        """The ids of words that a space leads, which are remembered."""
+        """The ids of words that a space leads."""
         lines = [words[k : k + LINE] for k in range(0, len(words), LINE)]
         found = []
         for encoding in self.tokenizer.encode_batch_fast([" " + " ".join(line) for line in lines], add_special_tokens=False):
@@ -51,9 +55,6 @@ class TextEncoder:
             at = [*(4 * np.flatnonzero(self.starts_word[ids])).tolist(), 4 * len(ids)]
             raw = ids.tobytes()
             found += [raw[a:b] for a, b in zip(at, at[1:])]
-        if len(self.known) + len(words) > self.limit:
-            self.known.clear()
-        self.known.update(zip(words, found, strict=True))
         return found
 
     def group(self, texts: pa.Array) -> Iterator[np.ndarray]:
@@ -68,8 +69,14 @@ class TextEncoder:
         # An empty word stands only before a text's first space, or is a whole empty text.
         ids = [self.known.get(w) if w else b"" for w in different]
         if missing := [k for k, found in enumerate(ids) if found is None]:
-            for k, found in zip(missing, self.learn([different[k] for k in missing]), strict=True):
+            for k in missing:
+                ids[k] = self.older.get(different[k])
+            new = [k for k in missing if ids[k] is None]
+            for k, found in zip(new, self.learn([different[k] for k in new]), strict=True):
                 ids[k] = found
+            if len(self.known) + len(missing) > self.limit:
+                self.known, self.older = {}, self.known
+            self.known.update((different[k], ids[k]) for k in missing)
         firsts = coded.indices.to_numpy()[bounds[:-1]].tolist()
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         ends = np.cumsum(sizes)

@@ -7,7 +7,6 @@ import itertools
 import os
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -250,7 +249,7 @@ def test_small_section_of_bad_pages_has_its_own_template(spark):
 
 def test_word_encoder_matches_the_tokenizer():
     encoder, draw = token_ids.TextEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")), random.Random(2)
-    parts = [" ", "  ", "\n", "\t", "\xa0", "\x85", "a", "it's", "B2", "!?", "é", "漢", " ", "\x1c"]
+    parts = [" ", "  ", "\n", "\t", "\xa0", "\x85", "a", "it's", "B2", "!?", ",", ". ", "é", "漢", "½", " ", "\x1c"]
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 30))) for _ in range(2000)]
     for text, ids in zip(texts, encoder(pa.array(texts)), strict=True):
         assert ids.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)

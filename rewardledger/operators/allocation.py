@@ -6,7 +6,7 @@ per app and day), so no total is joined back and many days run at once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardledger.functions.columns import APP_ID, APP_NAME
@@ -15,6 +15,12 @@ from rewardledger.policy import Policy
 TRACKS = ("spend", "hold", "buy")
 
 
+def pro_rata(claim: Column, cap: Column) -> Column:
+    """A day's claim, scaled down if the claims of all rows of the day exceed the cap."""
+    total = F.sum(claim).over(Window.partitionBy("date"))
+    return F.when(total > cap, claim * cap / total).otherwise(claim)
+
+
 def allocate(claims: DataFrame, budgets, track: str, active: DataFrame | None = None) -> DataFrame:
     """Scale a track's claims down pro rata when the day's total exceeds the cap.
 
@@ -24,9 +30,7 @@ def allocate(claims: DataFrame, budgets, track: str, active: DataFrame | None =
     day are dropped afterwards (their share goes unpaid). Claims are never scaled
     up; a NULL claim gives a NULL payout.
     """
-    day = Window.partitionBy("date")
     claim = F.col("claim").cast("double")
-    total = F.sum(claim).over(day)
     if isinstance(budgets, DataFrame):
         cap = F.col(f"{track}_max_payout")
         capped = claims.join(budgets.select("date", f"{track}_max_payout"), ["date"], "inner")
@@ -35,7 +39,7 @@ def allocate(claims: DataFrame, budgets, track: str, active: DataFrame | None =
         capped = claims
     scaled = capped.select(
         "date", APP_ID, claim.alias(f"prior_{track}_payout"),
-        F.when(total > cap, claim * cap / total).otherwise(claim).alias(f"{track}_payout"),
+        pro_rata(claim, cap).alias(f"{track}_payout"),
     )
     if active is not None:
         scaled = scaled.join(active.select("date", APP_ID), ["date", APP_ID], "left_semi")

@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rewardledger.functions.columns import APP_ID, APP_NAME, lit_date
@@ -137,14 +137,18 @@ def app_holdings(holding: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
+def capped_balance(balance: Column, prior: Column) -> Column:
+    """A balance, or what the app has been paid before if that is less; null without a balance."""
+    cap = F.coalesce(prior, F.lit(0.0))
+    return F.when(balance <= cap, balance).when(balance > cap, prior)
+
+
 def capped_holdings(holdings: DataFrame, prior: DataFrame) -> DataFrame:
     """Cap holdings at prior lifetime payouts. With no payout history the cap tests
     against 0 but yields NULL; negative holdings stay negative."""
-    p = F.col("prior_payout")
     return holdings.join(prior.select("date", APP_ID, "prior_payout"), ["date", APP_ID], "left").select(
         "date", APP_ID,
-        F.when(F.col("min_balance") <= F.coalesce(p, F.lit(0.0)), F.col("min_balance"))
-        .otherwise(p).alias("min_balance"),
+        capped_balance(F.col("min_balance"), F.col("prior_payout")).alias("min_balance"),
     )
 
 

@@ -16,7 +16,7 @@ from rewardledger.functions.columns import APP_ID, APP_NAME, cents, lit_date, mo
 PAYOUT_MEASURES = ("spend_payout", "hold_payout", "buy_payout", "total_payout")
 SPENDER_MEASURES = ("das", "s1_9", "s10_99", "s100_999", "s1000")
 HOLDING_MEASURES = ("holdings",)
-BUYING_MEASURES = ("lifetime_earns_minus_spends", "prior_buy_demand_payouts", "buy_demand")
+BUYING_MEASURES = ("lifetime_earns_minus_spends", "prior_buy_demand_payouts", "min_balance", "buy_demand")
 
 
 def report_window(df: DataFrame, first: dt.date, last: dt.date) -> DataFrame:

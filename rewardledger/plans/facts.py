@@ -17,10 +17,20 @@ from pyspark.sql import functions as F
 from rewardledger.functions.columns import APP_ID, APP_NAME, is_kept_app, lit_date
 from rewardledger.operators import buy, eligibility, hold, spend
 from rewardledger.policy import Policy
-from rewardledger.sources.store import stored
+from rewardledger.sources.store import at_once, stored
 from rewardledger.sources.tables import Tables
 
 
+def app_name_days(ledger: DataFrame) -> DataFrame:
+    """Per day, app and name: the signed net flow, and whether any row is a flow. It depends on no programme parameter."""
+    t = F.col("tx_type")
+    signed = (F.when(t.isin(*buy.INFLOW_TYPES), -F.col("amount"))
+              .when(t.isin(*buy.OUTFLOW_TYPES), F.col("amount")))
+    flows = F.coalesce(t.isin(*buy.OUTFLOW_TYPES, *buy.INFLOW_TYPES), F.lit(False))
+    return ledger.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID, APP_NAME).agg(
+        F.sum(signed).alias("net"), F.max(flows).alias("flows"))
+
+
 class LedgerFacts:
     """Lazy ledger reductions over the days ``start`` to ``end`` (inclusive).
 
@@ -66,26 +76,26 @@ class LedgerFacts:
     # Per app and day, one scan -------------------------------------------------
     @functools.cached_property
     def app_days(self) -> DataFrame:
-        """Per (date, app) with a non-null id, from one scan and one shuffle: whether it
-        has kept rows and their greatest name, and the day's signed net flow.
+        """Per (date, app) with a non-null id: whether it has kept rows and their greatest
+        name, and the day's signed net flow.
 
         Active apps, eligible apps with their labels and the buy track's daily net
-        flows all group by (date, app), so they share this aggregate instead of
-        each rescanning the ledger. The scan covers history up to ``end`` (the net
-        outflow needs it); the span filters apply afterwards.
+        flows all group by (date, app), so they share this aggregate. It covers history
+        up to ``end`` (the net outflow needs it); the span filters apply afterwards. A loaded
+        ledger has it stored, else the history is reduced here.
         """
-        upto = self.ledger if self.whole else self.ledger.where(F.col("date") <= lit_date(self.end))
+        named = self.tables.app_days
+        if named is None:
+            named = app_name_days(self.ledger if self.whole else self.ledger.where(F.col("date") <= lit_date(self.end)))
+        elif not self.whole:
+            named = named.where(F.col("date") <= lit_date(self.end))
         kept = is_kept_app(self.policy)
-        t = F.col("tx_type")
-        signed = (F.when(t.isin(*buy.INFLOW_TYPES), -F.col("amount"))
-                  .when(t.isin(*buy.OUTFLOW_TYPES), F.col("amount")))
-        flows = t.isin(*buy.OUTFLOW_TYPES, *buy.INFLOW_TYPES)
-        return upto.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID).agg(
+        return named.groupBy("date", APP_ID).agg(
             F.max(F.when(kept, F.col(APP_NAME))).alias("_kept_name"),
             F.max(kept).alias("_kept"),
-            F.sum(signed).alias("_net"),
-            F.max(F.when(flows, F.col(APP_NAME))).alias("_flow_name"),
-            F.max(flows).alias("_flows"),
+            F.sum("net").alias("_net"),
+            F.max(F.when(F.col("flows"), F.col(APP_NAME))).alias("_flow_name"),
+            F.max("flows").alias("_flows"),
         )
 
     def _in_span(self, df: DataFrame) -> DataFrame:
@@ -185,6 +195,9 @@ class LedgerFacts:
     def net_outflow(self) -> DataFrame:
         return buy.lifetime_net_outflow(self.daily_net_flows, self.ledger_days, self.start, self.end)
 
+    def _keep(self, name: str) -> None:
+        self.__dict__[name] = stored(getattr(self, name), name)
+
     def store_app_facts(self) -> "LedgerFacts":
         """Write the app- and wallet-level facts of the span to this run's own folder.
 
@@ -192,8 +205,14 @@ class LedgerFacts:
         however large the ledger is; a job that reads them several times then
         reduces the ledger once.
         """
-        for name in ("app_days", "spender_buckets", "holding", "app_holdings", "net_outflow", "payout_names"):
-            self.__dict__[name] = stored(getattr(self, name), name)
+        for names in (("app_days", "spender_buckets", "holding"), ("app_holdings", "net_outflow", "payout_names")):
+            at_once([functools.partial(self._keep, name) for name in names])
+        return self
+
+    def store_inputs(self) -> "LedgerFacts":
+        """Write what a day reads the ledger for, and then the settlement inputs that follow from it."""
+        at_once([functools.partial(self._keep, name) for name in ("app_days", "spender_buckets", "holding")])
+        self._keep("settlement_inputs")
         return self
 
     # Labels --------------------------------------------------------------------
@@ -204,3 +223,19 @@ class LedgerFacts:
                 .groupBy("date", APP_ID).agg(F.max(APP_NAME).alias("_held")))
         return (self.kept_names.join(held, ["date", APP_ID], "full")
                 .select("date", APP_ID, F.coalesce(APP_NAME, "_held").alias(APP_NAME)))
+
+    # All of them together --------------------------------------------------------
+    @functools.cached_property
+    def settlement_inputs(self) -> DataFrame:
+        """What the payout rules need to know of each active app and day, in one row.
+
+        The spend claim (0 without one), its wallets' holdings (null without any), and the lifetime net outflow of eligible apps.
+        """
+        key = ["date", APP_ID]
+        claims = self.spend_claims.select(*key, F.col("claim").alias("spend_claim"))
+        holdings = self.app_holdings.select(*key, F.col("min_balance").alias("holdings"))
+        outflow = self.net_outflow.select(*key, "earn_minus_spends").join(self.kept_names.select(*key), key, "left_semi")
+        rows = self.active
+        for part in (self.payout_names, claims, holdings, outflow):
+            rows = rows.join(part, key, "left")
+        return rows.select(*key, APP_NAME, F.coalesce("spend_claim", F.lit(0)).cast("long").alias("spend_claim"), "holdings", "earn_minus_spends")

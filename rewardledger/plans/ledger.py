@@ -17,7 +17,7 @@ from rewardledger import schemas
 from rewardledger.functions.columns import APP_ID, APP_NAME, utc_date
 from rewardledger.operators import buy, eligibility, hold, linked, monitoring, repair
 from rewardledger.plans import defaults
-from rewardledger.plans.facts import LedgerFacts
+from rewardledger.plans.facts import LedgerFacts, app_name_days
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date
 from rewardledger.sources.store import Store, new_work_folder
 from rewardledger.sources.tables import Tables, read_table, table_path
@@ -27,20 +27,31 @@ def _facts(spark, tables_dir, policy, start=None, end=None) -> LedgerFacts:
     return LedgerFacts(Tables(spark, tables_dir), policy, start, end)
 
 
+def store_ledger(rows: DataFrame, out: str) -> set[dt.date]:
+    """Replace the days that ``rows`` has in the loaded ledger in ``out``, with the totals that follow. Returns those days.
+
+    Rows and totals change together, so a late row counts once the day it belongs to has been loaded again.
+    """
+    ledger = Store(rows.sparkSession, out, schemas.LEDGER_TABLES)
+    with ledger.together():
+        written, days = ledger.replace_covered("transfers", rows)
+        # A day may have rows, but none of an app.
+        ledger.replace_covered("app_days", app_name_days(written), days)
+    return days
+
+
 def load_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
-    """Ingest the raw transfer files into a date-partitioned ledger table.
+    """Ingest the raw transfer files into a ledger table by date, which the daily jobs read.
 
     The files are read with the declared 18-column schema (a missing or mistyped
     column fails the load) and every row is written unchanged, repeats included.
-    Dynamic partition overwrite replaces exactly the dates the input covers, so a
-    reload never duplicates. Returns per stored date: rows, distinct hashes, amount.
+    Exactly the dates that the input covers are replaced, so a reload never duplicates.
+    Returns per stored date: rows, distinct hashes, amount. Pass ``out`` to the daily
+    jobs as ``ledger``.
     """
-    target = f"{out or new_work_folder(spark, 'ledger')}/transfers"
-    raw = read_table(spark, table_path(tables_dir, "transfers"), schemas.TRANSFERS, "transfers")
-    (raw.hint("rebalance", "date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("date").parquet(target))
-    stored = spark.read.schema(schemas.TRANSFERS).option("basePath", target).parquet(target)
-    return stored.groupBy("date").agg(
+    out = out or new_work_folder(spark, "ledger")
+    store_ledger(read_table(spark, table_path(tables_dir, "transfers"), schemas.TRANSFERS, "transfers"), out)
+    return Store(spark, out, schemas.LEDGER_TABLES).read("transfers").groupBy("date").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("tx_hash").alias("hashes"),
         F.sum("amount").alias("amount"))
 

@@ -9,8 +9,8 @@ however long the range is, and every day's lineage starts from written tables.
 
 The store holds the five daily tables (``spender_buckets``, ``holding``,
 ``buy_demand``, ``payouts_pre_cap``, ``payouts``), plus ``_state`` (per-app
-payout totals before each day) and ``_days`` (one record per settled day,
-written last: the day's completion mark and its carryover and totals).
+payout totals before each day) and ``_days`` (one record per settled day:
+its completion mark, carryover and totals). A day's tables change together.
 """
 
 from __future__ import annotations
@@ -23,13 +23,12 @@ from pyspark.sql import types as T
 
 from rewardledger import schemas
 from rewardledger.functions.columns import APP_ID, lit_date
-from rewardledger.operators import budget, hold
-from rewardledger.operators import allocation
+from rewardledger.operators import allocation, budget, daily, hold
 from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
-from rewardledger.plans.payouts import check_run_day, payout_rules, rules_from_history
+from rewardledger.plans.payouts import check_run_day
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date, day_range
-from rewardledger.sources.store import Store, new_work_folder, shared_root, stored
+from rewardledger.sources.store import Store, new_work_folder, shared_root, small_frame, stored
 from rewardledger.sources.tables import Tables
 
 _S, _D, _F, _L = T.StringType(), T.DateType(), T.DoubleType(), T.LongType()
@@ -44,46 +43,12 @@ STATE = _struct((APP_ID, _S), ("paid_total", _F), ("paid_buy", _F), ("last_paid"
 DAY_RECORD = _struct(("carryover_total", _F), ("paid", _F), ("apps_paid", _L),
                      ("settled_at", T.TimestampType()), ("date", _D))
 
-FACT_TABLES = {
-    "active": _struct(("date", _D), (APP_ID, _S)),
-    "kept_names": _struct(("date", _D), (APP_ID, _S), ("digital_service_name", _S)),
-    "payout_names": _struct(("date", _D), (APP_ID, _S), ("digital_service_name", _S)),
-    "spend_claims": _struct(("date", _D), (APP_ID, _S), ("claim", _L)),
-    "app_holdings": _struct(("date", _D), (APP_ID, _S), ("digital_service_name", _S), ("min_balance", _F)),
-    "net_outflow": _struct(("date", _D), (APP_ID, _S), ("digital_service_name", _S),
-                           ("earn_minus_spends", _F)),
-}
-
-
 def payout_store(spark: SparkSession, root: str) -> Store:
     tables = dict(schemas.DAILY_TABLES)
     tables.update({"_state": STATE, "_days": DAY_RECORD})
     return Store(spark, root, tables)
 
 
-class RangeFacts:
-    """Per-day facts of a replayed range, checkpointed once and kept in memory.
-
-    They are app-level rows (apps x days of the range). The checkpoint (in the
-    shared checkpoint folder) cuts their lineage to the ledger, so the day loop
-    never rescans the ledger, and a lost executor recomputes them from the
-    checkpoint files rather than from the ledger.
-    """
-
-    def __init__(self, facts: LedgerFacts):
-        self.tables, self.policy = facts.tables, facts.policy
-        shared_root(facts.tables.spark)
-        self._kept = []
-        for name in FACT_TABLES:
-            df = getattr(facts, name).select(*FACT_TABLES[name].fieldNames()).checkpoint(eager=True).cache()
-            self._kept.append(df)
-            setattr(self, name, df)
-
-    def release(self) -> None:
-        for df in self._kept:
-            df.unpersist()
-
-
 def _initial_state(history: DataFrame, legacy: DataFrame, start: dt.date) -> DataFrame:
     """Per-app state before ``start``: payout totals from stored payouts, the last
     paid day (NULL without payouts) and the legacy amount (NULL without one)."""
@@ -156,47 +121,41 @@ def _day_budget(paid: PaidSoFar, calendar: Calendar, ds: dt.date, policy: Policy
     return {"carryover_total": carry, "caps": caps}
 
 
-def _settle_one(store: Store, facts: RangeFacts, paid: PaidSoFar, calendar: Calendar, ds: dt.date,
-                policy: Policy, pays: bool = True) -> None:
-    """Settle day ``ds`` of a range: reads the state the day before wrote, writes the
-    day's buy demand, pre-cap and final payouts, the next day's state and, last,
-    the day's completion record. Each intermediate is computed once (cached). Unless it
-    ``pays``, the day stays without payouts."""
-    state = store.read_day("_state", ds).cache()
-    d = lit_date(ds)
+def _settle_one(store: Store, inputs: DataFrame, state: DataFrame, paid: PaidSoFar, calendar: Calendar, ds: dt.date,
+                policy: Policy, pays: bool = True, also: dict[str, DataFrame] | None = None) -> None:
+    """Settle day ``ds`` from its settlement ``inputs`` and the apps' ``state`` before it, and replace the day in the store: buy demand, pre-cap and final
+    payouts, the next day's state, the day's record, and the tables in ``also``. They are computed first and
+    change together. Unless it ``pays``, the day stays without payouts."""
+    state = state.cache()
     day_budget = _day_budget(paid, calendar, ds, policy)
     if not pays:
         day_budget["caps"] = None
-    prior = (state.where(F.col("last_paid").isNotNull() | F.col("legacy").isNotNull())
-             .select(d.alias("date"), APP_ID, (F.coalesce("paid_total", F.lit(0.0))
-                                              + F.coalesce("legacy", F.lit(0.0))).alias("prior_payout")))
-    prior_buy = state.where(F.col("last_paid").isNotNull()).select(d.alias("date"), APP_ID,
-                                                                  F.col("paid_buy").alias("buy_payout"))
-    caps = day_budget["caps"] or {f"{t}_max_payout": 0.0 for t in ("spend", "hold", "buy")}
-    r = payout_rules(facts, prior, prior_buy, None, ds, ds, caps=caps)
-    demand = r.buy_demand.cache()
-    store.replace_day("buy_demand", demand, ds)
+    rows = daily.with_prior(inputs.where(F.col("date") == lit_date(ds)), state).cache()
     # A day without a track split pays nothing: no pre-cap and no final rows.
-    pre = (r.pre_cap if day_budget["caps"] is not None else r.pre_cap.limit(0)).cache()
-    store.replace_day("payouts_pre_cap", pre, ds)
+    caps = day_budget["caps"]
+    pre = daily.pre_cap_payouts(rows if caps else rows.limit(0), caps or dict.fromkeys(("spend_max_payout", "hold_max_payout", "buy_max_payout"), 0.0), policy).cache()
     final = allocation.cap_dominant_share(pre, policy).cache()
-    store.replace_day("payouts", final, ds)
-    store.replace_day("_state", _next_state(state, final, ds), ds + dt.timedelta(days=1))
     totals = final.agg(F.coalesce(F.sum("total_payout"), F.lit(0.0)).alias("paid"),
                        F.count(F.lit(1)).alias("apps_paid")).first()
-    record = store.spark.createDataFrame(
-        [(day_budget["carryover_total"], totals["paid"], totals["apps_paid"], dt.datetime.now(dt.timezone.utc), ds)],
-        DAY_RECORD)
-    store.replace_day("_days", record, ds)
+    next_day = ds + dt.timedelta(days=1)
+    store.replace_tables({
+        ("buy_demand", ds): daily.buy_demand(rows), ("payouts_pre_cap", ds): pre, ("payouts", ds): final,
+        ("_state", next_day): _next_state(state, final, ds),
+        ("_days", ds): _day_record(store, ds, day_budget["carryover_total"], totals["paid"], totals["apps_paid"]),
+        **{(table, ds): rows for table, rows in (also or {}).items()}})
     paid.add(ds, totals["paid"], totals["apps_paid"])
-    for df in (state, demand, pre, final):
+    for df in (state, rows, pre, final):
         df.unpersist()
 
 
+def _day_record(store: Store, ds: dt.date, carryover: float, paid: float, apps_paid: int) -> DataFrame:
+    """The record of a settled day: what it had to spread, and what it paid."""
+    return small_frame(store.spark, [(carryover, paid, apps_paid, dt.datetime.now(dt.timezone.utc), ds)], DAY_RECORD)
+
+
 def settled_days(store: Store, start: dt.date, end: dt.date) -> set[dt.date]:
     """Days in [start, end] whose completion record is stored."""
-    recs = store.read("_days").where(F.col("date").between(lit_date(start), lit_date(end)))
-    return {r["date"] for r in recs.select("date").collect()}
+    return {day for day in store.days("_days") if start <= day <= end}
 
 
 def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date, end: dt.date,
@@ -213,7 +172,7 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
     """
     check_run_day(end, policy)
     history = tables.payout_history if history is None else history
-    first = start
+    store, first = store.alone(), start
     if resume:
         done = settled_days(store, start, end)
         while first <= end and first in done:
@@ -222,58 +181,59 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
         facts = LedgerFacts(tables, policy, first, end).store_app_facts()
         store.replace_days("spender_buckets", facts.spender_buckets, first, end)
         store.replace_days("holding", facts.holding, first, end)
-        stored = RangeFacts(facts)
+        # One row per app and day. The checkpoint cuts the lineage to the ledger, also for a lost executor.
+        shared_root(spark)
+        inputs = facts.settlement_inputs.checkpoint().cache()
         if first == start:
             store.replace_day("_state", _initial_state(history, tables.legacy_payouts, start), start)
         paid, calendar = PaidSoFar(store.read_day("_state", first)), Calendar(tables, policy, end)
         for ds in day_range(first, end):
-            _settle_one(store, stored, paid, calendar, ds, policy, days is None or ds in days)
-        stored.release()
+            _settle_one(store, inputs, store.read_day("_state", ds), paid, calendar, ds, policy, days is None or ds in days)
+        inputs.unpersist()
     return store.read("payouts").where(F.col("date").between(lit_date(start), lit_date(end)))
 
 
 def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.date,
                    policy: Policy = DEFAULT_POLICY, history: DataFrame | None = None) -> DataFrame:
-    """Settle one day from stored payouts before it; replaces day ``ds`` in the five
-    daily tables and leaves other days untouched. Returns the day's final payouts.
+    """Settle one day from stored payouts before it. Returns the day's final payouts.
 
-    The holding row of ``ds`` is rolled from the stored holding of ``ds - 1`` when
-    the store has it, else from the opening balances.
+    Day ``ds`` is replaced in the five daily tables, together with its record; other days stay as they are. The holding rows
+    are rolled from the stored ones of ``ds - 1`` if the store has them, else from the opening balances.
+    With a loaded ledger, the job reads one day of it and the stored totals per app and day.
     """
     check_run_day(ds, policy)
-    history = tables.payout_history if history is None else history
-    facts = LedgerFacts(tables, policy, ds, ds)
-    prev = store.read_day("holding", ds - dt.timedelta(days=1))
-    if ds > policy.program_start and prev.limit(1).count() > 0:
-        holding_day = hold.roll_holdings_step(prev, facts.wallet_changes, ds)
-    else:
-        holding_day = facts.holding.where(F.col("date") == lit_date(ds))
-    holding_day = stored(holding_day, "holding-day")
-    facts.use_holding(holding_day).store_app_facts()
-    r = rules_from_history(facts, history.where(F.col("date") < lit_date(ds)), ds, ds)
-    store.replace_day("spender_buckets", facts.spender_buckets.where(F.col("date") == lit_date(ds)), ds)
-    store.replace_day("holding", holding_day, ds)
-    store.replace_day("buy_demand", r.buy_demand, ds)
-    pre = r.pre_cap.cache()
-    store.replace_day("payouts_pre_cap", pre, ds)
-    store.replace_day("payouts", allocation.cap_dominant_share(pre, policy), ds)
-    pre.unpersist()
+    history, store = tables.payout_history if history is None else history, store.alone()
+    facts, yesterday = LedgerFacts(tables, policy, ds, ds), ds - dt.timedelta(days=1)
+    if ds > policy.program_start and yesterday in store.days("holding"):
+        facts.use_holding(hold.roll_holdings_step(store.read_day("holding", yesterday), facts.wallet_changes, ds))
+    facts.store_inputs()
+    state = stored(_initial_state(history, tables.legacy_payouts, ds), "state")
+    _settle_one(store, facts.settlement_inputs, state, PaidSoFar(state), Calendar(tables, policy, ds), ds, policy,
+                also={"spender_buckets": facts.spender_buckets, "holding": facts.holding})
     return store.read_day("payouts", ds)
 
 
 # Entry points taking (spark, tables folder) -----------------------------------------
 
+def payouts_before(tables: Tables, store: Store, ds: dt.date) -> DataFrame:
+    """Final payouts before ``ds``: those of the store for the days it has settled, else the payout history's."""
+    settled = sorted(day for day in store.days("_days") if day < ds)
+    history = tables.payout_history.where(F.col("date") < lit_date(ds))
+    if not settled:
+        return history
+    return history.where(~F.col("date").isin(settled)).unionByName(store.read("payouts", settled[0], settled[-1]).where(F.col("date").isin(settled)))
+
+
 def settle_day(spark: SparkSession, tables_dir: str, ds=defaults.FIRST_UNSETTLED_DAY,
-               out: str | None = None, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+               out: str | None = None, policy: Policy = DEFAULT_POLICY, ledger: str | None = None) -> DataFrame:
     """Daily payout job for day ``ds``: one row per app paid that day.
 
-    Days that ``out`` already holds count as paid, in place of the payout history's, so settling day
-    after day into one folder equals settling the range.
+    Days that ``out`` has settled count as paid, in place of the payout history's, so settling day
+    after day into one folder equals settling the range. Pass the folder of a loaded ledger as ``ledger`` to read
+    a single day of transfers instead of the raw file.
     """
-    store, tables, ds = payout_store(spark, out or new_work_folder(spark, "settle-day")), Tables(spark, tables_dir), as_date(ds)
-    own = store.read("payouts").where(F.col("date") < lit_date(ds))
-    history = tables.payout_history.join(own.select("date").distinct(), "date", "left_anti").unionByName(own)
-    return settle_day_job(spark, tables, store, ds, policy, history)
+    store, tables, ds = payout_store(spark, out or new_work_folder(spark, "settle-day")), Tables(spark, tables_dir, ledger=ledger), as_date(ds)
+    return settle_day_job(spark, tables, store, ds, policy, payouts_before(tables, store, ds))
 
 
 def settle_range(spark: SparkSession, tables_dir: str, start=defaults.FIRST_UNSETTLED_DAY,

@@ -102,7 +102,7 @@ SHEETS = {
     "Payouts": ("payouts_by_date", ("date",), report.PAYOUT_MEASURES),
     "Spend": ("spenders", ("date",), report.SPENDER_MEASURES),
     "Hold": ("holdings", ("date",), report.HOLDING_MEASURES),
-    "Buy": ("buying", ("date",), ("lifetime_earns_minus_spends", "prior_buy_demand_payouts", "min_balance", "buy_demand")),
+    "Buy": ("buying", ("date",), report.BUYING_MEASURES),
 }
 
 

@@ -71,6 +71,12 @@ INPUT_TABLES = {
     "payout_deductions": PAYOUT_DEDUCTIONS,
 }
 
+# A loaded ledger: its rows, and the totals of each day by app and name.
+LEDGER_TABLES = {
+    "transfers": TRANSFERS,
+    "app_days": _struct(("date", _D), ("digital_service_id", _S), ("digital_service_name", _S), ("net", _F), ("flows", T.BooleanType())),
+}
+
 # The five tables a settled day writes, with their schemas.
 DAILY_TABLES = {
     "spender_buckets": SPENDER_BUCKETS,

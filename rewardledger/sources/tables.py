@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from rewardledger import schemas
+from rewardledger.sources.store import Store
 
 
 class SchemaMismatch(ValueError):
@@ -52,13 +53,16 @@ class Tables:
     """Lazy accessor for the input tables stored under one folder.
 
     ``Tables(spark, root).transfers`` reads ``<root>/transfers.parquet`` with the
-    declared ledger schema. Each table is read once per accessor.
+    declared ledger schema. Each table is read once per accessor. With ``ledger``, the
+    folder of a loaded ledger, transfers are read from there by date, and ``app_days``
+    has the stored totals that follow from them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, strict: bool = True):
+    def __init__(self, spark: SparkSession, root: str, strict: bool = True, ledger: str | None = None):
         self.spark = spark
         self.root = root
         self.strict = strict
+        self.ledger = None if ledger is None else Store(spark, ledger, schemas.LEDGER_TABLES)
 
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, table_path(self.root, name), schemas.INPUT_TABLES[name],
@@ -66,7 +70,16 @@ class Tables:
 
     @functools.cached_property
     def transfers(self) -> DataFrame:
-        return self.read("transfers")
+        if self.ledger is None:
+            return self.read("transfers")
+        if self.strict:
+            check_schema(self.ledger.file_schema("transfers"), schemas.TRANSFERS, "transfers")
+        return self.ledger.read("transfers")
+
+    @functools.cached_property
+    def app_days(self) -> DataFrame | None:
+        """Stored totals by day, app and name of a loaded ledger; None without one."""
+        return None if self.ledger is None else self.ledger.read("app_days")
 
     @functools.cached_property
     def developer_wallets(self) -> DataFrame:

@@ -209,12 +209,6 @@ class LedgerFacts:
             at_once([functools.partial(self._keep, name) for name in names])
         return self
 
-    def store_inputs(self) -> "LedgerFacts":
-        """Write what a day reads the ledger for, and then the settlement inputs that follow from it."""
-        at_once([functools.partial(self._keep, name) for name in ("app_days", "spender_buckets", "holding")])
-        self._keep("settlement_inputs")
-        return self
-
     # Labels --------------------------------------------------------------------
     @functools.cached_property
     def payout_names(self) -> DataFrame:

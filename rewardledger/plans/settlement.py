@@ -25,7 +25,7 @@ from rewardledger import schemas
 from rewardledger.functions.columns import APP_ID, lit_date
 from rewardledger.operators import allocation, budget, daily, hold
 from rewardledger.plans import defaults
-from rewardledger.plans.facts import LedgerFacts
+from rewardledger.plans.facts import LedgerFacts, app_name_days
 from rewardledger.plans.payouts import check_run_day
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date, day_range
 from rewardledger.sources.store import Store, new_work_folder, shared_root, small_frame, stored
@@ -194,9 +194,11 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
 
 
 def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.date,
-                   policy: Policy = DEFAULT_POLICY, history: DataFrame | None = None) -> DataFrame:
+                   policy: Policy = DEFAULT_POLICY, history: DataFrame | None = None, state: DataFrame | None = None) -> DataFrame:
     """Settle one day from stored payouts before it. Returns the day's final payouts.
 
+    They are given as ``history`` (the payout history by default), or summed up in the ``state`` that the day before stored.
+
     Day ``ds`` is replaced in the five daily tables, together with its record; other days stay as they are. The holding rows
     are rolled from the stored ones of ``ds - 1`` if the store has them, else from the opening balances.
     With a loaded ledger, the job reads one day of it and the stored totals per app and day.
@@ -206,10 +208,17 @@ def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.dat
     facts, yesterday = LedgerFacts(tables, policy, ds, ds), ds - dt.timedelta(days=1)
     if ds > policy.program_start and yesterday in store.days("holding"):
         facts.use_holding(hold.roll_holdings_step(store.read_day("holding", yesterday), facts.wallet_changes, ds))
-    facts.store_inputs()
-    state = stored(_initial_state(history, tables.legacy_payouts, ds), "state")
-    _settle_one(store, facts.settlement_inputs, state, PaidSoFar(state), Calendar(tables, policy, ds), ds, policy,
-                also={"spender_buckets": facts.spender_buckets, "holding": facts.holding})
+    buckets, holding = facts.spender_buckets.cache(), facts.holding.cache()
+    named = app_name_days(tables.transfers.where(F.col("date") <= lit_date(ds))) if tables.app_days is None else tables.app_days
+    if state is None:
+        state = _initial_state(history, tables.legacy_payouts, ds)
+    state = state.cache()
+    try:
+        _settle_one(store, daily.settlement_inputs(named, buckets, holding, ds, policy), state, PaidSoFar(state), Calendar(tables, policy, ds), ds, policy,
+                    also={"spender_buckets": buckets, "holding": holding})
+    finally:
+        for df in (buckets, holding, state):
+            df.unpersist()
     return store.read_day("payouts", ds)
 
 
@@ -253,7 +262,7 @@ def resume_settlement(spark: SparkSession, tables_dir: str, start=defaults.FIRST
                      resume=True)
 
 
-def _settled_store(spark: SparkSession, tables: Tables, out: str | None, purpose: str) -> Store:
+def settled_store(spark: SparkSession, tables: Tables, out: str | None, purpose: str) -> Store:
     """The payout store in ``out``. One without payouts starts as the payout history."""
     store = payout_store(spark, out or new_work_folder(spark, purpose))
     if store.read("payouts").limit(1).count() == 0:
@@ -269,7 +278,7 @@ def rerun_settled_day(spark: SparkSession, tables_dir: str, ds=defaults.RERUN_DA
     Returns the stored final payouts after the rerun.
     """
     tables = Tables(spark, tables_dir)
-    store = _settled_store(spark, tables, out, "rerun")
+    store = settled_store(spark, tables, out, "rerun")
     settle_day_job(spark, tables, store, as_date(ds), policy, history=store.read("payouts").where(
         F.col("date") < lit_date(as_date(ds))))
     return store.read("payouts")
@@ -283,7 +292,7 @@ def restate_payouts(spark: SparkSession, tables_dir: str, start=defaults.RERUN_D
     stored payouts stays without. ``adjustment`` is positive where the app is owed money.
     """
     tables, start = Tables(spark, tables_dir), as_date(start)
-    store = _settled_store(spark, tables, out, "restate")
+    store = settled_store(spark, tables, out, "restate")
     before, later = stored(store.read("payouts"), "stored-payouts"), F.col("date") >= lit_date(start)
     days = {r["date"] for r in before.where(later).select("date").distinct().collect()}
     if days:

@@ -73,13 +73,17 @@ class Tables:
         if self.ledger is None:
             return self.read("transfers")
         if self.strict:
-            check_schema(self.ledger.file_schema("transfers"), schemas.TRANSFERS, "transfers")
-        return self.ledger.read("transfers")
+            check_schema(self._loaded.file_schema("transfers"), schemas.TRANSFERS, "transfers")
+        return self._loaded.read("transfers")
+
+    @functools.cached_property
+    def _loaded(self) -> Store:
+        return self.ledger.alone()
 
     @functools.cached_property
     def app_days(self) -> DataFrame | None:
         """Stored totals by day, app and name of a loaded ledger; None without one."""
-        return None if self.ledger is None else self.ledger.read("app_days")
+        return None if self.ledger is None else self._loaded.read("app_days")
 
     @functools.cached_property
     def developer_wallets(self) -> DataFrame:

@@ -6,32 +6,31 @@ in a row, so a day takes a single short plan.
 
 from __future__ import annotations
 
-import datetime as dt
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rewardledger.functions.columns import APP_ID, APP_NAME, is_kept_app, lit_date
+from rewardledger.functions.columns import APP_ID, APP_NAME, is_kept_app
 from rewardledger.operators.allocation import TRACKS, pro_rata
 from rewardledger.operators.hold import capped_balance
 from rewardledger.operators.spend import spend_claims
 from rewardledger.policy import Policy
 
 
-def settlement_inputs(named_days: DataFrame, buckets: DataFrame, holding: DataFrame, ds: dt.date, policy: Policy) -> DataFrame:
-    """What the payout rules need to know of each app that is active on day ``ds``.
+def settlement_inputs(named_days: DataFrame, buckets: DataFrame, holding: DataFrame, policy: Policy) -> DataFrame:
+    """What the payout rules need to know of each active app and day, in one row.
 
-    ``named_days`` has the ledger's totals by day, app and name up to ``ds``; one aggregate of it tells which apps are active and
-    eligible, their names, and their lifetime net outflow. ``buckets`` and ``holding`` are the day's tables.
+    That is the app's name, its spend claim (0 without one), the holdings of its wallets (null without any) and, if it is
+    eligible, its lifetime net outflow. ``named_days`` has the ledger's totals by day, app and name from the first day on. An app is
+    active on the days it has there, so its running total needs no calendar.
     """
-    today = F.col("date") == lit_date(ds)
-    kept = today & is_kept_app(policy)
-    apps = named_days.where(F.col("date") <= lit_date(ds)).groupBy(APP_ID).agg(
-        F.max(today).alias("active"), F.max(F.when(kept, F.col(APP_NAME))).alias("kept_name"), F.sum("net").alias("net")).where("active")
-    held = holding.where(F.col(APP_ID).isNotNull()).groupBy(APP_ID).agg(F.max(APP_NAME).alias("held_name"), F.sum("min_balance").alias("holdings"))
-    claims = spend_claims(buckets, policy).select(APP_ID, F.col("claim").alias("spend_claim"))
-    return apps.join(held, APP_ID, "left").join(claims, APP_ID, "left").select(
-        lit_date(ds).alias("date"), APP_ID, F.coalesce("kept_name", "held_name").alias(APP_NAME), F.coalesce("spend_claim", F.lit(0)).alias("spend_claim"),
+    kept = is_kept_app(policy)
+    days = named_days.groupBy("date", APP_ID).agg(F.max(F.when(kept, F.col(APP_NAME))).alias("kept_name"), F.sum("net").alias("net"))
+    so_far = Window.partitionBy(APP_ID).orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    days = days.withColumn("net", F.sum("net").over(so_far))
+    held = holding.where(F.col(APP_ID).isNotNull()).groupBy("date", APP_ID).agg(F.max(APP_NAME).alias("held_name"), F.sum("min_balance").alias("holdings"))
+    claims = spend_claims(buckets, policy).withColumnRenamed("claim", "spend_claim")
+    return days.join(held, ["date", APP_ID], "left").join(claims, ["date", APP_ID], "left").select(
+        "date", APP_ID, F.coalesce("kept_name", "held_name").alias(APP_NAME), F.coalesce("spend_claim", F.lit(0)).cast("long").alias("spend_claim"),
         "holdings", F.when(F.col("kept_name").isNotNull(), F.col("net")).alias("earn_minus_spends"))
 
 

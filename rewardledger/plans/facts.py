@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rewardledger.functions.columns import APP_ID, APP_NAME, is_kept_app, lit_date
-from rewardledger.operators import buy, eligibility, hold, spend
+from rewardledger.operators import buy, daily, eligibility, hold, spend
 from rewardledger.policy import Policy
 from rewardledger.sources.store import at_once, stored
 from rewardledger.sources.tables import Tables
@@ -84,13 +84,8 @@ class LedgerFacts:
         up to ``end`` (the net outflow needs it); the span filters apply afterwards. A loaded
         ledger has it stored, else the history is reduced here.
         """
-        named = self.tables.app_days
-        if named is None:
-            named = app_name_days(self.ledger if self.whole else self.ledger.where(F.col("date") <= lit_date(self.end)))
-        elif not self.whole:
-            named = named.where(F.col("date") <= lit_date(self.end))
         kept = is_kept_app(self.policy)
-        return named.groupBy("date", APP_ID).agg(
+        return self.named_days.groupBy("date", APP_ID).agg(
             F.max(F.when(kept, F.col(APP_NAME))).alias("_kept_name"),
             F.max(kept).alias("_kept"),
             F.sum("net").alias("_net"),
@@ -209,6 +204,11 @@ class LedgerFacts:
             at_once([functools.partial(self._keep, name) for name in names])
         return self
 
+    def store_day_tables(self) -> "LedgerFacts":
+        """Write what the payout rules read the ledger for to this run's own folder."""
+        at_once([functools.partial(self._keep, name) for name in ("named_days", "spender_buckets", "holding")])
+        return self
+
     # Labels --------------------------------------------------------------------
     @functools.cached_property
     def payout_names(self) -> DataFrame:
@@ -220,16 +220,15 @@ class LedgerFacts:
 
     # All of them together --------------------------------------------------------
     @functools.cached_property
-    def settlement_inputs(self) -> DataFrame:
-        """What the payout rules need to know of each active app and day, in one row.
+    def named_days(self) -> DataFrame:
+        """The ledger's totals by day, app and name up to ``end``: stored with a loaded ledger, else reduced here."""
+        stored_days = self.tables.app_days
+        if self.whole:
+            return app_name_days(self.ledger) if stored_days is None else stored_days
+        upto = F.col("date") <= lit_date(self.end)
+        return app_name_days(self.ledger.where(upto)) if stored_days is None else stored_days.where(upto)
 
-        The spend claim (0 without one), its wallets' holdings (null without any), and the lifetime net outflow of eligible apps.
-        """
-        key = ["date", APP_ID]
-        claims = self.spend_claims.select(*key, F.col("claim").alias("spend_claim"))
-        holdings = self.app_holdings.select(*key, F.col("min_balance").alias("holdings"))
-        outflow = self.net_outflow.select(*key, "earn_minus_spends").join(self.kept_names.select(*key), key, "left_semi")
-        rows = self.active
-        for part in (self.payout_names, claims, holdings, outflow):
-            rows = rows.join(part, key, "left")
-        return rows.select(*key, APP_NAME, F.coalesce("spend_claim", F.lit(0)).cast("long").alias("spend_claim"), "holdings", "earn_minus_spends")
+    @functools.cached_property
+    def settlement_inputs(self) -> DataFrame:
+        """What the payout rules need to know of each active app and day, in one row."""
+        return self._in_span(daily.settlement_inputs(self.named_days, self.spender_buckets, self.holding, self.policy))

@@ -25,7 +25,7 @@ from rewardledger import schemas
 from rewardledger.functions.columns import APP_ID, lit_date
 from rewardledger.operators import allocation, budget, daily, hold
 from rewardledger.plans import defaults
-from rewardledger.plans.facts import LedgerFacts, app_name_days
+from rewardledger.plans.facts import LedgerFacts
 from rewardledger.plans.payouts import check_run_day
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date, day_range
 from rewardledger.sources.store import Store, new_work_folder, shared_root, small_frame, stored
@@ -178,7 +178,7 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
         while first <= end and first in done:
             first += dt.timedelta(days=1)
     if first <= end:
-        facts = LedgerFacts(tables, policy, first, end).store_app_facts()
+        facts = LedgerFacts(tables, policy, first, end).store_day_tables()
         store.replace_days("spender_buckets", facts.spender_buckets, first, end)
         store.replace_days("holding", facts.holding, first, end)
         # One row per app and day. The checkpoint cuts the lineage to the ledger, also for a lost executor.
@@ -208,22 +208,37 @@ def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.dat
     facts, yesterday = LedgerFacts(tables, policy, ds, ds), ds - dt.timedelta(days=1)
     if ds > policy.program_start and yesterday in store.days("holding"):
         facts.use_holding(hold.roll_holdings_step(store.read_day("holding", yesterday), facts.wallet_changes, ds))
-    buckets, holding = facts.spender_buckets.cache(), facts.holding.cache()
-    named = app_name_days(tables.transfers.where(F.col("date") <= lit_date(ds))) if tables.app_days is None else tables.app_days
+    for name in ("spender_buckets", "holding"):
+        facts.__dict__[name] = getattr(facts, name).cache()
     if state is None:
         state = _initial_state(history, tables.legacy_payouts, ds)
     state = state.cache()
     try:
-        _settle_one(store, daily.settlement_inputs(named, buckets, holding, ds, policy), state, PaidSoFar(state), Calendar(tables, policy, ds), ds, policy,
-                    also={"spender_buckets": buckets, "holding": holding})
+        _settle_one(store, facts.settlement_inputs, state, PaidSoFar(state), Calendar(tables, policy, ds), ds, policy,
+                    also={"spender_buckets": facts.spender_buckets, "holding": facts.holding})
     finally:
-        for df in (buckets, holding, state):
+        for df in (facts.spender_buckets, facts.holding, state):
             df.unpersist()
     return store.read_day("payouts", ds)
 
 
 # Entry points taking (spark, tables folder) -----------------------------------------
 
+def settle_inputs(spark: SparkSession, tables_dir: str, inputs: DataFrame, ds, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Final payouts of day ``ds`` from settlement inputs, such as a stream keeps current, and the stored payouts before it.
+
+    Nothing is stored. Days without a track split pay nothing.
+    """
+    tables, ds = Tables(spark, tables_dir), as_date(ds)
+    check_run_day(ds, policy)
+    state = stored(_initial_state(tables.payout_history, tables.legacy_payouts, ds), "state")
+    caps = _day_budget(PaidSoFar(state), Calendar(tables, policy, ds), ds, policy)["caps"]
+    rows = daily.with_prior(inputs.where(F.col("date") == lit_date(ds)), state)
+    if caps is None:
+        rows, caps = rows.limit(0), dict.fromkeys(("spend_max_payout", "hold_max_payout", "buy_max_payout"), 0.0)
+    return allocation.cap_dominant_share(daily.pre_cap_payouts(rows, caps, policy), policy)
+
+
 def payouts_before(tables: Tables, store: Store, ds: dt.date) -> DataFrame:
     """Final payouts before ``ds``: those of the store for the days it has settled, else the payout history's."""
     settled = sorted(day for day in store.days("_days") if day < ds)

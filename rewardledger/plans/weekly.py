@@ -21,23 +21,36 @@ from rewardledger.operators import payments, report
 from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
 from rewardledger.plans.payouts import rules_from_history
-from rewardledger.policy import DEFAULT_POLICY, Policy, as_date
-from rewardledger.sources.store import new_work_folder, stored
+from rewardledger.plans.settlement import payout_store, payouts_before
+from rewardledger.policy import DEFAULT_POLICY, Policy, as_date, day_range
+from rewardledger.sources.store import at_once, new_work_folder, stored
 from rewardledger.sources.tables import Tables
 
 DS = defaults.WEEKLY_REPORT_DAY
 
 
 class Week:
-    """Lazy frames of one report week."""
+    """Lazy frames of one report week.
+
+    ``settled`` is the folder where the daily job stores its tables. If it has all days of the week, the report reads them there
+    and never touches the ledger. Otherwise spenders, holdings and buy demand are computed from the ledger.
+    """
 
     def __init__(self, spark: SparkSession, tables_dir: str, ds=DS, policy: Policy = DEFAULT_POLICY,
-                 payouts: DataFrame | None = None):
+                 payouts: DataFrame | None = None, settled: str | None = None):
         self.spark, self.policy = spark, policy
         self.ds = as_date(ds)
         self.first, self.last = policy.report_window(self.ds)
         self.tables = Tables(spark, tables_dir)
-        self.stored = self.tables.payout_history if payouts is None else payouts
+        self.stored, self.settled = self.tables.payout_history if payouts is None else payouts, None
+        if settled is not None:
+            store = payout_store(spark, settled).alone()
+            self.stored = payouts_before(self.tables, store, self.ds)
+            if store.days("_days").issuperset(day_range(self.first, self.last)):
+                self.settled = store
+
+    def _days(self, table: str) -> DataFrame:
+        return self.settled.read(table, self.first, self.last)
 
     @functools.cached_property
     def facts(self) -> LedgerFacts:
@@ -51,14 +64,15 @@ class Week:
         return report.weekly_payouts_by_date(report.report_window(self.stored, self.first, self.last))
 
     def spenders(self) -> DataFrame:
-        return report.weekly_spenders(self.facts.spender_buckets)
+        return report.weekly_spenders(self._days("spender_buckets") if self.settled else self.facts.spender_buckets)
 
     def holdings(self) -> DataFrame:
-        return report.weekly_holdings(self.facts.holding)
+        return report.weekly_holdings(self._days("holding") if self.settled else self.facts.holding)
 
     def buying(self) -> DataFrame:
-        demand = rules_from_history(self.facts, self.stored, self.first, self.last).buy_demand
-        return report.weekly_buying(demand)
+        if self.settled:
+            return report.weekly_buying(self._days("buy_demand"))
+        return report.weekly_buying(rules_from_history(self.facts, self.stored, self.first, self.last).buy_demand)
 
     def prior_payouts(self) -> DataFrame:
         return report.weekly_prior_payouts(self.stored, self.tables.legacy_payouts, self.first)
@@ -167,9 +181,9 @@ class WeekFiles:
 
     def everything(self, source: str, account_sequence: int) -> dict[str, str]:
         """Write all outputs of the week, and return name -> path."""
-        self.week.facts.store_app_facts()
-        for name in SNAPSHOTS:
-            self.snapshot(name)
+        if not self.week.settled:
+            self.week.facts.store_app_facts()
+        at_once([functools.partial(self.snapshot, name) for name in SNAPSHOTS])
         self.payout_csv()
         self.csv("summary_csv", report.redacted_summary(self.rows("total_payouts")))
         for kind, name in (("payout", "payouts_by_date"), ("spender", "spenders"), ("holding", "holdings"), ("buying", "buying")):
@@ -184,8 +198,8 @@ def _week(spark, tables_dir, ds=DS) -> Week:
     return Week(spark, tables_dir, ds)
 
 
-def _files(spark, tables_dir, ds=DS, out=None) -> WeekFiles:
-    week = Week(spark, tables_dir, ds)
+def _files(spark, tables_dir, ds=DS, out=None, settled=None) -> WeekFiles:
+    week = Week(spark, tables_dir, ds, settled=settled)
     return WeekFiles(week, _dated(out or new_work_folder(spark, "weekly"), ds))
 
 
@@ -294,9 +308,12 @@ def payout_workbook(spark: SparkSession, tables_dir: str, ds=DS, out: str | None
 
 def weekly_report(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None,
                   source: str = defaults.PAYOUT_SOURCE_WALLET,
-                  account_sequence: int = defaults.ACCOUNT_SEQUENCE) -> DataFrame:
-    """Weekly reporting job: writes the week's outputs, returns the stored totals."""
-    files = _files(spark, tables_dir, ds, out)
+                  account_sequence: int = defaults.ACCOUNT_SEQUENCE, settled: str | None = None) -> DataFrame:
+    """Weekly reporting job: writes the week's outputs, returns the stored totals.
+
+    Pass the daily job's folder as ``settled`` to report what it stored.
+    """
+    files = _files(spark, tables_dir, ds, out, settled)
     files.everything(source, account_sequence)
     return files.rows("total_payouts")
 
@@ -310,13 +327,13 @@ BUNDLE = T.StructType([
 
 def publish_report_bundle(spark: SparkSession, tables_dir: str, ds=DS, out: str | None = None,
                           source: str = defaults.PAYOUT_SOURCE_WALLET,
-                          account_sequence: int = defaults.ACCOUNT_SEQUENCE) -> DataFrame:
+                          account_sequence: int = defaults.ACCOUNT_SEQUENCE, settled: str | None = None) -> DataFrame:
     """Publish the week's files as a new edition under one dated folder, and list them.
 
     An edition has a folder of its own. Each artifact is read back and its rows are counted, and the list is written
     last, so ``latest_bundle`` only ever names complete editions, whatever run fails.
     """
-    week, out = Week(spark, tables_dir, ds), out or new_work_folder(spark, "weekly")
+    week, out = Week(spark, tables_dir, ds, settled=settled), out or new_work_folder(spark, "weekly")
     paths = WeekFiles(week, f"{_dated(out, ds)}/edition-{uuid.uuid4().hex[:12]}").everything(source, account_sequence)
     rows = []
     for name, path in sorted(paths.items()):

@@ -13,6 +13,7 @@ counts once, and there are never more than two copies of a day.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -129,6 +130,10 @@ class IncrementalView:
         nothing = self.reduce(self.spark.createDataFrame([], rows.schema))
         return self.refresh(nothing, [])
 
+    def read(self, schema: T.StructType) -> DataFrame:
+        """The view's rows so far; none before the first batch."""
+        return self.spark.read.schema(schema).parquet(self.output_path) if self.exists() else self.spark.createDataFrame([], schema)
+
     def exists(self) -> bool:
         """Whether a batch with rows has written the view."""
         try:
@@ -138,3 +143,37 @@ class IncrementalView:
                 return False
             raise
         return True
+
+
+class ViewGroup:
+    """Several views kept current by one stream, and an output that joins them.
+
+    ``combine`` gets the earliest day that a batch touched (None for all) and returns the output's rows from that day on. Views and
+    output can be written again by a batch that is repeated, and the stream moves on only when all of them are done.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, views: list[IncrementalView], combine: Callable[[dt.date | None], DataFrame]):
+        self.spark, self.folder, self.views, self.combine = spark, folder.rstrip("/"), views, combine
+
+    def _handle(self, batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            first = batch.agg(F.min("date")).first()[0]
+            if first is not None:
+                for view in self.views:
+                    view._handle(batch, batch_id)
+                IncrementalView._write_days(self.combine(first), ["date"], f"{self.folder}/output")
+        finally:
+            batch.unpersist()
+
+    def run(self, rows: DataFrame) -> DataFrame:
+        """Process everything available, then return the output."""
+        stream = rows.writeStream.foreachBatch(self._handle).option("checkpointLocation", f"{self.folder}/checkpoint")
+        stream.trigger(availableNow=True).start().awaitTermination()
+        schema = self.combine(None).schema
+        try:
+            return self.spark.read.schema(schema).parquet(f"{self.folder}/output").select(*schema.fieldNames())
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return self.spark.createDataFrame([], schema)

@@ -8,16 +8,20 @@ name. Rows may arrive late or repeated; none is dropped.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rewardledger.functions.columns import APP_ID, APP_NAME
-from rewardledger.operators import buy, eligibility, hold, monitoring, spend
+from rewardledger.operators import buy, daily, eligibility, hold, monitoring, spend
 from rewardledger.plans import defaults
+from rewardledger.plans.facts import app_name_days
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date
+from rewardledger.schemas import HOLDING, LEDGER_TABLES, SPENDER_BUCKETS
 from rewardledger.sources.store import new_work_folder
 from rewardledger.sources.tables import Tables
-from rewardledger.streaming.incremental import IncrementalView, ledger_glob, ledger_stream
+from rewardledger.streaming.incremental import IncrementalView, ViewGroup, ledger_glob, ledger_stream
 
 
 def _source(spark, tables_dir, source_path, max_files):
@@ -112,11 +116,8 @@ def stream_daily_app_activity(spark: SparkSession, tables_dir: str, out: str | N
         "date", APP_ID, "transfers", "users", *[f"{k}_amount" for k in ACTIVITY_AMOUNTS], "creates")
 
 
-def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None = None,
-                         source_path: str | None = None, max_files_per_trigger: int | None = None,
-                         start=defaults.LEDGER_FIRST_DAY, end=defaults.LEDGER_LAST_DAY,
-                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Tracked wallets' daily holding rows over the streamed ledger.
+def holding_view(spark: SparkSession, tables: Tables, folder: str, start: dt.date, end: dt.date, policy: Policy) -> IncrementalView:
+    """Tracked wallets' daily holding rows, kept current.
 
     The state keeps each tracked wallet's netted transaction steps. A batch recomputes the
     low and net of the days it touched into a wallet-day table, then re-rolls
@@ -124,10 +125,7 @@ def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None =
     day and every later day of that wallet. Wallet-day rows are app-scale
     (registry wallets x days), so the roll itself is small.
     """
-    start, end = as_date(start), as_date(end)
-    tables = Tables(spark, tables_dir)
     tracked = eligibility.tracked_wallets(tables.developer_wallets, policy)
-    folder = _folder(spark, out, "holding")
     wallet_days = f"{folder}/wallet_days"
 
     def refresh(steps: DataFrame, touched: list) -> DataFrame:
@@ -141,7 +139,39 @@ def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None =
         return rolled.where(F.col("date") >= F.lit(max(first, start)))
 
     view = IncrementalView(spark, folder, lambda rows: hold.balance_steps(hold.wallet_legs(rows, tracked)), {"amount": F.sum}, refresh)
+    return view
+
+
+def stream_roll_holdings(spark: SparkSession, tables_dir: str, out: str | None = None,
+                         source_path: str | None = None, max_files_per_trigger: int | None = None,
+                         start=defaults.LEDGER_FIRST_DAY, end=defaults.LEDGER_LAST_DAY,
+                         policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Tracked wallets' daily holding rows over the streamed ledger."""
+    start, end = as_date(start), as_date(end)
+    view = holding_view(spark, Tables(spark, tables_dir), _folder(spark, out, "holding"), start, end, policy)
     out_df = view.run(_source(spark, tables_dir, source_path, max_files_per_trigger))
-    return out_df.where(F.col("date").between(F.lit(start), F.lit(end))).select(
-        "wallet", "date", "min_balance", "end_of_day_balance", APP_NAME, APP_ID)
+    return out_df.where(F.col("date").between(F.lit(start), F.lit(end))).select(*hold.HOLDING_COLUMNS)
+
 
+def stream_settlement_inputs(spark: SparkSession, tables_dir: str, out: str | None = None,
+                             source_path: str | None = None, max_files_per_trigger: int | None = None,
+                             start=defaults.LEDGER_FIRST_DAY, end=defaults.LEDGER_LAST_DAY,
+                             policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """What the payout rules need to know of each active app and day, over the streamed ledger.
+
+    One stream keeps three tables current: spender tiers by day and app, ledger totals by day, app and name, and wallets' holdings.
+    Each batch then writes the inputs again from its earliest day on, because a late row changes the holdings and the net outflow of
+    all later days. A day can settle as soon as its last rows are in (``settlement.settle_inputs``).
+    """
+    tables, folder, start, end = Tables(spark, tables_dir), _folder(spark, out, "settlement-inputs"), as_date(start), as_date(end)
+    buckets = IncrementalView(spark, f"{folder}/spenders", lambda rows: spend.spender_totals(rows, policy), {"amount": F.sum, APP_NAME: F.max},
+                              lambda totals, _: spend.spender_buckets(spend.spender_tiers(totals, policy), policy))
+    days = IncrementalView(spark, f"{folder}/app_days", app_name_days, {"net": F.sum, "flows": F.max}, lambda merged, _: merged)
+    holding = holding_view(spark, tables, f"{folder}/holding", start, end, policy)
+
+    def combine(first: dt.date | None) -> DataFrame:
+        inputs = daily.settlement_inputs(days.read(LEDGER_TABLES["app_days"]), buckets.read(SPENDER_BUCKETS), holding.read(HOLDING), policy)
+        return inputs if first is None else inputs.where(F.col("date") >= F.lit(first))
+
+    views = ViewGroup(spark, folder, [buckets, days, holding], combine)
+    return views.run(_source(spark, tables_dir, source_path, max_files_per_trigger))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare_frames
-from rewardledger.plans import ledger, monitoring
+from rewardledger.plans import ledger, monitoring, settlement
 from rewardledger.sources.store import new_work_folder
 from rewardledger.sources.tables import Tables
 from rewardledger.streaming import jobs
@@ -44,7 +44,21 @@ def _publish(files, folder, upto):
 
 
 
+def inputs_from_jobs(spark, folder):
+    """Settlement inputs put together from the jobs for their single parts."""
+    key = ["date", "digital_service_id"]
+    names = ledger.exclude_apps(spark, folder).groupBy(*key).agg(F.max("digital_service_name").alias("kept"))
+    held = ledger.roll_holdings(spark, folder).groupBy(*key).agg(F.max("digital_service_name").alias("held"))
+    outflow = ledger.lifetime_net_outflow(spark, folder).join(ledger.eligible_apps(spark, folder), key, "left_semi").select(*key, "earn_minus_spends")
+    holdings = ledger.app_holdings(spark, folder).select(*key, F.col("min_balance").alias("holdings"))
+    rows = ledger.active_apps(spark, folder)
+    for part in (names, held, ledger.spend_claims(spark, folder), holdings, outflow):
+        rows = rows.join(part, key, "left")
+    return rows.select(*key, F.coalesce("kept", "held").alias("digital_service_name"), F.coalesce("claim", F.lit(0)).alias("spend_claim"), "holdings", "earn_minus_spends")
+
+
 CASES = {
+    "stream_settlement_inputs": inputs_from_jobs,
     "stream_spender_tiers": lambda spark, d: ledger.spender_tiers(spark, d),
     "stream_active_apps": lambda spark, d: ledger.active_apps(spark, d),
     "stream_ledger_quality": lambda spark, d: monitoring.ledger_quality_report(spark, d),
@@ -87,3 +101,9 @@ def test_interrupted_batch_counts_once(spark):
         view._handle(rows, number)
     found = spark.read.parquet(view.output_path).select(F.col("date").cast("string"), "app", "rows").collect()
     assert {(r[0], r[1]): r[2] for r in found} == {("2020-01-01", "a"): 3, ("2020-01-01", "b"): 1, ("2020-01-02", "a"): 1, (None, "a"): 2}
+
+
+def test_a_day_settles_from_streamed_inputs(spark, sf0001):
+    inputs = jobs.stream_settlement_inputs(spark, sf0001)
+    for ds in ("2020-02-01", "2020-02-15"):
+        assert compare_frames(settlement.settle_inputs(spark, sf0001, inputs, ds), settlement.settle_day(spark, sf0001, ds)) == []

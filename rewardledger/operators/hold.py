@@ -127,6 +127,25 @@ def roll_holdings_step(previous: DataFrame, changes: DataFrame, ds: dt.date) ->
     )
 
 
+def pass_on_changes(holding: DataFrame, changes: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Correct stored holding rows after the ledger rows of ``days`` changed.
+
+    ``holding`` has every day from the one before the first of ``days``, and ``changes`` the new low and net of each wallet on
+    ``days``. What a day did to a balance follows from the stored rows, so later days move by the difference, and no other day's
+    transfers are read. Returns the rows from the first of ``days`` on.
+    """
+    by_date = Window.partitionBy("wallet").orderBy("date")
+    rows = (holding.withColumn("_open", F.lag("end_of_day_balance").over(by_date)).where(F.col("date") >= lit_date(min(days)))
+            .join(changes.select("wallet", "date", "low", "net"), ["wallet", "date"], "left"))
+    again = F.col("date").isin(days)
+    dip = F.when(again, F.least(F.lit(0.0), F.coalesce("low", F.lit(0.0)))).otherwise(F.col("min_balance") - F.col("_open"))
+    net = F.when(again, F.coalesce("net", F.lit(0.0))).otherwise(F.col("end_of_day_balance") - F.col("_open"))
+    rows = rows.select("wallet", "date", "_open", dip.alias("_dip"), net.alias("_net"), (net - (F.col("end_of_day_balance") - F.col("_open"))).alias("_more"), APP_NAME, APP_ID)
+    earlier = F.coalesce(F.sum("_more").over(by_date.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+    opening = F.col("_open") + earlier
+    return rows.select("wallet", "date", (opening + F.col("_dip")).alias("min_balance"), (opening + F.col("_net")).alias("end_of_day_balance"), APP_NAME, APP_ID)
+
+
 def app_holdings(holding: DataFrame, active: DataFrame) -> DataFrame:
     """Per active app and day: the sum of its wallets' minimum balances (uncapped)."""
     return (

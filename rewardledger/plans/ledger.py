@@ -27,14 +27,15 @@ def _facts(spark, tables_dir, policy, start=None, end=None) -> LedgerFacts:
     return LedgerFacts(Tables(spark, tables_dir), policy, start, end)
 
 
-def store_ledger(rows: DataFrame, out: str) -> set[dt.date]:
-    """Replace the days that ``rows`` has in the loaded ledger in ``out``, with the totals that follow. Returns those days.
+def store_ledger(rows: DataFrame, out: str, days: set[dt.date] = frozenset()) -> set[dt.date]:
+    """Replace ``days`` and all others that ``rows`` has in the loaded ledger in ``out``, with the totals that follow. Returns those days.
 
     Rows and totals change together, so a late row counts once the day it belongs to has been loaded again.
     """
     ledger = Store(rows.sparkSession, out, schemas.LEDGER_TABLES)
     with ledger.together():
-        written, days = ledger.replace_covered("transfers", rows)
+        written, present = ledger.replace_covered("transfers", rows, days)
+        days = days | present
         # A day may have rows, but none of an app.
         ledger.replace_covered("app_days", app_name_days(written), days)
     return days

@@ -105,6 +105,8 @@ def learn_rules(rows: list[dict], *, steps: int = 32, precision: float = 0.97, l
     held-back rows that it covers are bad (with one good row added to be careful) and it covers ``least``
     bad rows. Without bad or good rows there are no rules.
     """
+    if not rows:
+        return []
     conditions = {}
     for name in FEATURES:
         values = sorted(r[name] for r in rows)

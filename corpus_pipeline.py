@@ -17,10 +17,17 @@ from rewardledger.llm.queries import END_OF_DOCUMENT, LAST_SENTENCE
 from rewardledger.sources.store import new_work_folder, stored
 
 
+def set_aside(docs: DataFrame, needed: list[str]) -> tuple[DataFrame, list[str]]:
+    """``docs`` with all other columns renamed, so that an operator can't replace them, and the names in the old order."""
+    names = {c: free_name(docs.columns, f"given_{k}") for k, c in enumerate(docs.columns) if c not in needed}
+    return docs.withColumnsRenamed(names), [names.get(c, c) for c in docs.columns]
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that fail the fixed limits or a rule learned from the labelled ones."""
     rules = quality.fit_rules(docs, table(spark, tables_dir, "labels"))
-    return quality.judge(docs, rules).where("kept").select(*docs.columns)
+    rest, names = set_aside(docs, ["doc_id", "text"])
+    return quality.judge(rest, rules).where("kept").select(*names).toDF(*docs.columns)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -36,9 +43,9 @@ def keep_untested(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Take each source's documents as often as its target share asks for; a document taken twice is two rows."""
-    copy = free_name(docs.columns, "copy")
-    mixed = mixing.mix_sources(docs, n_words(F.col("text")), ["doc_id"]).where("copies > 0")
-    return mixed.withColumn(copy, F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*docs.columns)
+    rest, names = set_aside(docs, ["doc_id", "text", "source"])
+    mixed = mixing.mix_sources(rest, n_words(F.col("text")), ["doc_id"]).where("copies > 0")
+    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select(*names).toDF(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

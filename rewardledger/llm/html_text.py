@@ -34,6 +34,8 @@ SIBLINGS = frozenset("p li dt dd tr td th option".split())
 ARTICLE = ("article", "main", "div.content", "div.article-body", "div.post", "section.entry-content", "div.story")
 OTHER = ("nav", "header", "footer", "aside", "form", "div.ad", "div.advert", "div.banner", "div.sidebar", "div.menu", "div.cookie-notice",
          "div.comments", "section.comments", "div.share", "div.related", "div.newsletter", "ul.breadcrumb", "div.promo", "div.popup")
+#: Elements that a page's head may hold.
+HEAD = {"base", "link", "meta", "noscript", "script", "style", "template", "title"}
 PATHS, WORDS, HIDDEN = 128, 32, 16
 INPUTS = PATHS + WORDS + 3
 
@@ -65,9 +67,13 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
             continue
         end()
         if token[2]:
-            if at := next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None):
+            at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
+            if at is not None:
                 del stack[at:]
             continue
+        if tag not in HEAD and (at := next((k for k, (t, _) in enumerate(stack) if t == "head"), None)) is not None:
+            # The end of the head may be left out.
+            del stack[at:]
         if tag in EMPTY:
             continue
         if tag in SIBLINGS and stack and stack[-1][0] == tag:
@@ -78,6 +84,13 @@ def blocks(page: str) -> list[tuple[str, tuple[str, ...]]]:
     return [(t, p) for t, p in found if "head" not in p and "title" not in p]
 
 
+def name_parts(name: str) -> set[str]:
+    """A name of a path, and for a class or id also its words without a plural: ``comment-list`` has one in common with ``comments``."""
+    if not name.startswith("."):
+        return {name}
+    return {name, *(f".{w.removesuffix('s')}" for w in re.split(r"[-_]+", name[1:]) if w)}
+
+
 class Features:
     """Turns blocks into vectors: hashed path, hashed words, length, and share of capitals."""
 
@@ -90,7 +103,7 @@ class Features:
             if path not in self.bins:
                 if len(self.bins) > 10_000:
                     self.bins.clear()
-                self.bins[path] = [zlib.crc32(x.encode()) % PATHS for x in path]
+                self.bins[path] = [zlib.crc32(part.encode()) % PATHS for x in path for part in name_parts(x)]
             out[k, self.bins[path]] = 1
         words = list(self.hasher(t.encode("utf-8", "replace") for t, _ in some))
         sizes = np.array([len(w) for w in words], np.int64)
@@ -216,11 +229,16 @@ def by_elements(path: tuple[str, ...]) -> bool:
     return False
 
 
-def lessons(pages: list[str], layouts: int = 2, longest: int = 60, seed: int = 9) -> list[tuple[np.ndarray, np.ndarray]]:
-    """Training pages: the sampled ones, and their blocks in other layouts."""
+def lessons(pages: list[str], layouts: int = 2, longest: int = 120, seed: int = 9) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Training pages: the sampled ones, and their blocks in other layouts.
+
+    Of a page with more than ``longest`` blocks, half as many from its start and from its end are learnt.
+    """
     draw, features, out = np.random.default_rng(seed), Features(), []
     for page in pages:
-        some = blocks(page)[:longest]
+        some = blocks(page)
+        if len(some) > longest:
+            some = some[: longest // 2] + some[-(longest // 2) :]
         if not some:
             continue
         wanted = np.array([by_elements(p) for _, p in some], np.float32)
@@ -242,8 +260,10 @@ def lessons(pages: list[str], layouts: int = 2, longest: int = 60, seed: int = 9
 
 
 def train(pages: DataFrame, column: str = "html", sample: int = 320) -> BlockLabeller:
-    """A labeller for ``pages``, from at most ``sample`` of them (chosen by a hash, so reruns agree)."""
-    picked = pages.select(column).where(F.col(column).isNotNull()).orderBy(F.xxhash64(column)).limit(sample).collect()
+    """A labeller for ``pages``, from at most ``sample`` different ones (chosen by a hash, so reruns agree)."""
+    hashed = pages.where(F.col(column).isNotNull()).select(F.xxhash64(column).alias("hash"), F.col(column).alias("page"))
+    last = hashed.select("hash").distinct().orderBy("hash").limit(sample).agg(F.max("hash")).first()[0]
+    picked = [(r["page"],) for r in hashed.where(F.col("hash") <= last).groupBy("hash").agg(F.first("page").alias("page")).orderBy("hash").collect()]
     labeller, known = BlockLabeller(), lessons([r[0] for r in picked])
     if known:
         labeller.fit(known)

@@ -51,20 +51,22 @@ def deviance(good: Column, bad: Column, all_good: Column, all_bad: Column) -> Co
     return 2 * (split(good, bad) + split(all_good - good, all_bad - bad) - split(all_good, all_bad))
 
 
-def path_templates(pages: DataFrame, *, alike: float = 2.6, deepest: int = 8) -> DataFrame:
+def path_templates(pages: DataFrame, *, alike: float = 2.6) -> DataFrame:
     """``host``, ``path``, ``template``, and the template's ``n_good`` and ``n_bad``, one row for each address.
 
     ``pages`` has ``host``, ``path`` and ``good`` (null where a page has no label). A segment stays if it isn't a number
     and its share of good pages is ``alike`` standard errors from its siblings'. Among many siblings some differ by chance, so there
     the difference must be larger; how many of its parent's pages a segment holds doesn't matter.
-    What lies below ``deepest`` segments counts as one wildcard.
+    Segments are judged down to the deepest one that can tell good pages from bad ones.
     """
     paths = pages.groupBy("host", "path").agg(
         F.count_if(F.col("good")).alias("n_good"), F.count_if(~F.col("good")).alias("n_bad"))
     paths = stored(paths.withColumns({"parts": F.array_remove(F.split("path", "/"), ""), "template": F.lit("")}), "paths")
     sums = [F.sum(c).alias(c) for c in ("n_good", "n_bad")]
-    depth = min(deepest, paths.agg(F.max(F.size("parts"))).first()[0] or 0)
-    for level in range(depth):
+    level, deeper = 0, F.size("parts")
+    # Without good and bad pages side by side, no segment further down can differ from its siblings.
+    mixed = lambda: paths.where(deeper > level).groupBy("host", "template").agg(*sums).where("n_good > 0 AND n_bad > 0")
+    while not mixed().isEmpty():
         paths = paths.withColumn("part", F.get("parts", F.lit(level)))
         branches = paths.where("part IS NOT NULL").groupBy("host", "template", "part").agg(*sums)
         named = ~F.col("part").rlike(r"^\d+(\.\w+)?$") & (F.col("n_good") + F.col("n_bad") > 0)
@@ -75,7 +77,8 @@ def path_templates(pages: DataFrame, *, alike: float = 2.6, deepest: int = 8) ->
         step = F.when(F.col("part").isNull(), "").when(F.col("stays"), F.concat(F.lit("/"), "part")).otherwise("/*")
         paths = stored(paths.join(kept, ["host", "template", "part"], "left")
                        .withColumn("template", F.concat("template", step)).drop("part", "stays"), "templates")
-    paths = paths.withColumn("template", F.when(F.size("parts") > deepest, F.concat("template", F.lit("/*"))).otherwise(F.col("template")))
+        level += 1
+    paths = paths.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.greatest(deeper - level, F.lit(0)))))
     templates = paths.groupBy("host", "template").agg(*sums)
     return paths.select("host", "path", "template").join(templates, ["host", "template"])
 

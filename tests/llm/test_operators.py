@@ -227,6 +227,42 @@ def test_main_text_without_what_surrounds_it(spark):
     assert html_text.extract_text(pages.limit(0), labeller).count() == 0
 
 
+def test_optional_tags_may_be_missing():
+    body = "<body><article><p>One two.</p><p>Three</p></article><footer>end</footer></body>"
+    whole = [(t, [x for x in path if x not in ("html", "body")]) for t, path in html_text.blocks(f"<html><head><title>T</title></head>{body}</html>")]
+    assert [t for t, _ in whole] == ["One two.", "Three", "end"]
+    bare = body.removeprefix("<body>").removesuffix("</body>")
+    for page in (f"<head><title>T</title></head>{body}", f"<html><head><title>T</title>{body}", f"<title>T</title>{bare}", bare, f"<html><head><meta charset=x><title>T</title>{bare}"):
+        assert [(t, [x for x in path if x not in ("html", "body")]) for t, path in html_text.blocks(page)] == whole, page
+
+
+def test_comments_below_long_articles_are_left_out(spark):
+    """Five layouts with up to 90 blocks before the comments, whose class names vary."""
+    draw = random.Random(3)
+    words = lambda n: " ".join("".join(draw.choices("abcdeino", k=draw.randint(2, 8))) for _ in range(n))
+    layouts = [("<article>", "</article>", "comments"), ("<main>", "</main>", "comment-list"), ("<div class='content'>", "</div>", "user_comments"),
+               ("<div class='post'>", "</div>", "comments-area"), ("<div class='article-body'>", "</div>", "comment")]
+
+    def page(k: int) -> tuple:
+        start, end, name = layouts[k % 5] if k >= 100 else layouts[0]
+        body = [words(draw.randint(10, 30)) for _ in range(draw.choice([3, 20, 90]))]
+        comments = "".join(f"<p>{words(draw.randint(5, 20))}</p>" for _ in range(6))
+        return k, f"<body><nav><ul><li>{words(1)}</ul></nav>{start}{''.join(f'<p>{x}' for x in body)}{end}<div class='{name}'>{comments}</div><footer>{words(4)}</footer>", "\n".join(body)
+
+    made = [page(k) for k in range(150)]
+    pages = spark.createDataFrame([(k, h) for k, h, _ in made], "page_id long, html string")
+    got = {r.page_id: r.text for r in html_text.extract_text(pages, html_text.train(pages.where("page_id < 100"))).collect()}
+    assert sum(got[k] == t for k, _, t in made[100:]) >= 45
+
+
+def test_deep_segments_tell_pages_apart(spark):
+    path = "/".join("abcdefghi")
+    pages = spark.createDataFrame([(f"http://a.org/{path}/{'bad' if k % 2 else 'good'}/p{k}", k % 2 == 0) for k in range(200)], "url string, good boolean")
+    got = url_filters.judge_urls(pages, good=F.col("good"), blocked=[], allowed=[]).collect()
+    assert all((r.verdict == "block") == ("/bad/" in r.path) for r in got)
+    assert {r.template for r in got} == {"/*" * 9 + "/bad/*", "/*" * 9 + "/good/*"}
+
+
 def test_urls_by_rule_and_by_template(spark):
     rows = [(k, f"https://Site.example.com/{'bad' if k % 2 else 'good'}/{k}?x=1", k % 2 == 0) for k in range(200)]
     rows += [(300, "http://a.example.net/en/1", None), (301, "http://a.b.net/", None), (302, None, None), (303, "no address", None), (304, "http://xnet/", None), (305, "http://b.net", None)]

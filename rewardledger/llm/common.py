@@ -36,16 +36,26 @@ def uniform(*keys: Column) -> Column:
     return (bits.cast("double") + 0.5) / float(1 << 53)
 
 
+def file_system(uri: str) -> tuple[pafs.FileSystem, str]:
+    """The store that ``uri`` is in, and the path there."""
+    if urlparse(uri).scheme in ("", "file"):
+        return pafs.LocalFileSystem(), urlparse(uri).path
+    return pafs.FileSystem.from_uri(uri)
+
+
+def file_names(folder: str) -> list[str]:
+    """Names of the files directly in ``folder``; none if it isn't there."""
+    fs, path = file_system(folder)
+    return sorted(f.base_name for f in fs.get_file_info(pafs.FileSelector(path, allow_not_found=True)) if f.is_file)
+
+
 def open_file(uri: str, mode: str):
     """Open a file in the shared store for streaming: ``rb`` (seekable) or ``wb``.
 
     ``uri`` is a plain path or any address that pyarrow knows, such as ``file:``,
     ``hdfs:``, ``s3:`` or ``gs:``.
     """
-    if urlparse(uri).scheme in ("", "file"):
-        fs, path = pafs.LocalFileSystem(), urlparse(uri).path
-    else:
-        fs, path = pafs.FileSystem.from_uri(uri)
+    fs, path = file_system(uri)
     if mode == "wb":
         fs.create_dir(path.rpartition("/")[0], recursive=True)
         return fs.open_output_stream(path, compression=None)

@@ -129,7 +129,11 @@ class Written(WriterCommitMessage):
 
 
 class WarcSource(DataSource):
-    """Archives in the folder ``path``, as its list of files names them."""
+    """Archives in the folder ``path``: those that its lists name, or all ``.warc.gz`` files where there is no list.
+
+    Each write adds a list of its own. A payload is what follows the HTTP headers, as stored; records without any, such as
+    ``warcinfo``, are payload as a whole.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -161,8 +165,13 @@ class WarcReader(DataSourceReader):
             self.wanted[column] = self.wanted.get(column, values) & values
 
     def partitions(self) -> list[ArchiveFile]:
-        with open_file(f"{self.path}/files.json", "rb") as f:
-            return [ArchiveFile(f"{self.path}/{name}") for name in json.loads(f.read())] or [ArchiveFile("")]
+        names = []
+        for listed in (lists := file_names(f"{self.path}/lists")):
+            with open_file(f"{self.path}/lists/{listed}", "rb") as f:
+                names += json.loads(f.read())
+        if not lists:
+            names = [name for name in file_names(self.path) if name.endswith(".warc.gz")]
+        return [ArchiveFile(f"{self.path}/{name}") for name in names] or [ArchiveFile("")]
 
     def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
         if not partition.path:
@@ -174,10 +183,14 @@ class WarcReader(DataSourceReader):
                 row = {c: unquote(head[h.lower()]) if h.lower() in head else None for c, h in HEADERS.items()}
                 if any(row[c] not in values for c, values in self.wanted.items()):
                     continue
-                http = member.head()
-                row["payload_bytes"] = int(fields(http)["content-length"])
+                left, http = int(head["content-length"]), {}
+                if left and head.get("content-type", "").startswith("application/http"):
+                    raw = member.head()
+                    left, http = left - len(raw) - 4, fields(raw)
+                length = http.get("content-length", "")
+                row["payload_bytes"] = int(length) if row["record_type"] == "revisit" and length.isdecimal() else left
                 if row["record_type"] != "revisit":
-                    row["payload"] = member.take(int(head["content-length"]) - len(http) - 4)
+                    row["payload"] = member.take(left)
                 rows.append(row)
                 size += len(row.get("payload") or b"") + 500
                 if size > BATCH_BYTES:
@@ -188,7 +201,7 @@ class WarcReader(DataSourceReader):
 
 
 class WarcWriter(DataSourceArrowWriter):
-    """One file a task. The list of files is written last, so files of failed attempts don't count."""
+    """One file a task. The write's list of files comes last, so files of failed attempts don't count."""
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
@@ -206,7 +219,7 @@ class WarcWriter(DataSourceArrowWriter):
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:
-        with open_file(f"{self.path}/files.json", "wb") as f:
+        with open_file(f"{self.path}/lists/{uuid.uuid4().hex}.json", "wb") as f:
             f.write(json.dumps(sorted(m.file for m in messages if m and m.file)).encode())
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import itertools
 import os
 import random
 import re
+import tempfile
 from collections import Counter
 
 import numpy as np
@@ -227,6 +229,24 @@ def test_main_text_without_what_surrounds_it(spark):
     assert html_text.extract_text(pages.limit(0), labeller).count() == 0
 
 
+def test_archives_grow_and_foreign_ones_can_be_read(spark):
+    """The foreign archive is made up: a description, a request without a length, and a chunked answer."""
+    warc.register(spark)
+    out = new_work_folder(spark, "warc")
+    for k in (1, 2):
+        pages = spark.createDataFrame([(k, "http://a", f"page {k}")], "page_id long, url string, html string")
+        warc.archive_records(pages).write.format("warc").mode("append").save(out)
+    assert {bytes(r.payload) for r in spark.read.format("warc").load(out).collect()} == {b"page 1", b"page 2"}
+    records = [("warcinfo", "application/warc-fields", b"software: x\r\n"), ("request", "application/http; msgtype=request", b"GET / HTTP/1.1\r\nHost: a\r\n\r\n"),
+               ("response", "application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\n3\r\nabc\r\n0\r\n\r\n")]
+    folder = tempfile.mkdtemp(prefix="foreign-")
+    with open(f"{folder}/crawl.warc.gz", "wb") as f:
+        for kind, content, body in records:
+            f.write(gzip.compress(f"WARC/1.0\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(body)}\r\n\r\n".encode() + body + b"\r\n\r\n"))
+    got = {r.record_type: bytes(r.payload) for r in spark.read.format("warc").load(folder).collect()}
+    assert got == {"warcinfo": b"software: x\r\n", "request": b"", "response": b"3\r\nabc\r\n0\r\n\r\n"}
+
+
 def test_optional_tags_may_be_missing():
     body = "<body><article><p>One two.</p><p>Three</p></article><footer>end</footer></body>"
     whole = [(t, [x for x in path if x not in ("html", "body")]) for t, path in html_text.blocks(f"<html><head><title>T</title></head>{body}</html>")]

@@ -18,7 +18,9 @@ import pyarrow.compute as pc
 #: A space before another white-space or control character, or at the end.
 GLUED = r"\x20(?:[\x00-\x20\x7F-\x{A0}\p{Z}]|\z)"
 #: Texts are encoded in groups of about this many bytes.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 4 << 20
+#: Marks for words that were met once, by their hash.
+PLACES = 1 << 23
 #: New words are encoded in lines of this many.
 LINE = 200
 
@@ -29,7 +31,7 @@ class TextEncoder:
     It remembers ``limit`` new words, and as many older ones. Those that occur again move on, so frequent words are never lost.
     """
 
-    def __init__(self, path: str, limit: int = 500_000):
+    def __init__(self, path: str, limit: int = 300_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -37,6 +39,7 @@ class TextEncoder:
         self.limit = limit
         self.known: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
+        self.met = bytearray(PLACES)
         vocabulary = self.tokenizer.get_vocab()
         self.size = max(vocabulary.values(), default=-1) + 1
         self.starts_word = np.zeros(self.size, bool)
@@ -75,8 +78,13 @@ class TextEncoder:
             for k, found in zip(new, self.learn([different[k] for k in new]), strict=True):
                 ids[k] = found
             if len(self.known) + len(missing) > self.limit:
-                self.known, self.older = {}, self.known
-            self.known.update((different[k], ids[k]) for k in missing)
+                self.known, self.older, self.met = {}, self.known, bytearray(PLACES)
+            for k in missing:
+                # Most words never come back, so a word is remembered when it is met again.
+                place = hash(different[k]) % PLACES
+                if self.met[place]:
+                    self.known[different[k]] = ids[k]
+                self.met[place] = 1
         firsts = coded.indices.to_numpy()[bounds[:-1]].tolist()
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         ends = np.cumsum(sizes)
@@ -99,12 +107,13 @@ class TextEncoder:
 
     def __call__(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text as unsigned 32-bit integers; a null text has none."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        group = np.cumsum(pc.binary_length(texts).to_numpy()) // GROUP_BYTES
+        group = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy().astype(np.int64)) // GROUP_BYTES
         cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(texts)]
         for a, b in zip(cuts, cuts[1:]):
             if b > a:
-                yield from self.group(texts[a:b])
+                # Only the group at hand is copied.
+                yield from self.group(pc.fill_null(texts[a:b].cast(pa.large_string()), ""))
+        pa.default_memory_pool().release_unused()
 
 
 @functools.lru_cache(1)

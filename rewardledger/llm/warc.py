@@ -25,7 +25,7 @@ from pyspark.sql.datasource import (
     DataSource, DataSourceArrowWriter, DataSourceReader, EqualTo, In, InputPartition, IsNotNull, WriterCommitMessage,
 )
 
-from rewardledger.llm.common import open_file
+from rewardledger.llm.common import file_names, open_file
 
 #: Columns and the headers that hold them.
 HEADERS = {"record_type": "WARC-Type", "record_id": "WARC-Record-ID", "target_uri": "WARC-Target-URI",

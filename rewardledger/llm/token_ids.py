@@ -31,7 +31,7 @@ class TextEncoder:
     It remembers ``limit`` new words, and as many older ones. Those that occur again move on, so frequent words are never lost.
     """
 
-    def __init__(self, path: str, limit: int = 300_000):
+    def __init__(self, path: str, limit: int = 500_000):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -117,6 +117,6 @@ class TextEncoder:
 
 
 @functools.lru_cache(1)
-def encoder(path: str) -> TextEncoder:
+def encoder(path: str, words: int = 500_000) -> TextEncoder:
     """The encoder of this process: later tasks of the same Python worker find its words learnt."""
-    return TextEncoder(path)
+    return TextEncoder(path, words)

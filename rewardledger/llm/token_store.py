@@ -53,23 +53,23 @@ def train_dictionary(samples: list[bytes], size: int) -> bytes:
 
 def write_token_store(docs: DataFrame, out: str, tokenizer: str, end_id: int, *, id_col: str = "doc_id",
                       text_col: str = "text", dictionary_docs: int = 400, dictionary_bytes: int = 65536,
-                      level: int = 3) -> None:
+                      level: int = 3, words: int = 500_000) -> None:
     """Write the ids of every whole text, each followed by ``end_id``, to ``out``.
 
     A null text is an empty document, which has ``end_id`` alone. Documents stand in
     ascending id order, null ids first and equal ids in the order of a hash of their
     text. Other columns are ignored. An empty table makes a store without documents.
     ``tokenizer`` is the path of a byte-level BPE file of the tokenizers library that
-    every executor can open.
+    every executor can open. Each Python worker remembers the ids of up to ``words`` recent words and as many older ones: more of
+    them take more memory and less time.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    width = "<u2" if max(encoder(tokenizer).size, end_id + 1) <= 1 << 16 else "<u4"
+    width = "<u2" if max(encoder(tokenizer, words).size, end_id + 1) <= 1 << 16 else "<u4"
     # Only ids are ranked, and then the texts of the first ones are fetched.
     rank = F.xxhash64("doc_id")
     last = docs.select(rank.alias("rank")).orderBy("rank").limit(dictionary_docs).agg(F.max("rank")).first()[0]
     picked = docs.where(rank <= last).select("text").limit(dictionary_docs).toArrow()["text"].combine_chunks()
-    shared = train_dictionary([np.append(ids, end_id).astype(width).tobytes() for ids in encoder(tokenizer)(picked)], dictionary_bytes)
+    shared = train_dictionary([np.append(ids, end_id).astype(width).tobytes() for ids in encoder(tokenizer, words)(picked)], dictionary_bytes)
     with open_file(f"{out}/dictionary.zdict", "wb") as f:
         f.write(shared)
 
@@ -78,7 +78,7 @@ def write_token_store(docs: DataFrame, out: str, tokenizer: str, end_id: int, *,
         part = TaskContext.get().partitionId()
         name, f, at, index = f"data/part-{part:06d}-{uuid.uuid4().hex[:8]}.tok", None, 0, []
         for batch in batches:
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer)(batch["text"]), strict=True):
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encoder(tokenizer, words)(batch["text"]), strict=True):
                 if f is None:
                     f = open_file(f"{out}/{name}", "wb")
                     at = f.write(MAGIC + dictionary_hash(shared))

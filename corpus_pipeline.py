@@ -51,7 +51,8 @@ def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
 def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Write the token ids of all documents to a store, and return its index: where each document starts."""
     out = new_work_folder(spark, "tokens")
-    token_store.write_token_store(docs, out, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_OF_DOCUMENT)
+    # The stages before leave executors little memory for words.
+    token_store.write_token_store(docs, out, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), END_OF_DOCUMENT, words=100_000)
     return token_store.read_token_store(spark, out).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 

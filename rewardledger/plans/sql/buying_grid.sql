@@ -32,4 +32,4 @@ SELECT digital_service_id,
        max(CASE WHEN date = DATE '2020-01-19' + INTERVAL 6 DAY THEN prior_buy_demand_payouts END) AS d6_prior_buy_demand_payouts,
        max(CASE WHEN date = DATE '2020-01-19' + INTERVAL 6 DAY THEN min_balance END) AS d6_min_balance,
        max(CASE WHEN date = DATE '2020-01-19' + INTERVAL 6 DAY THEN buy_demand END) AS d6_buy_demand
-FROM (SELECT digital_service_id, date, earn_minus_spends AS lifetime_earns_minus_spends, total_buy_demand_payouts AS prior_buy_demand_payouts, buy_demand FROM buy_demand WHERE date BETWEEN DATE '2020-01-19' AND DATE '2020-01-25') GROUP BY digital_service_id
+FROM (SELECT digital_service_id, date, earn_minus_spends AS lifetime_earns_minus_spends, total_buy_demand_payouts AS prior_buy_demand_payouts, 0.0::DOUBLE AS min_balance, buy_demand FROM buy_demand WHERE date BETWEEN DATE '2020-01-19' AND DATE '2020-01-25') GROUP BY digital_service_id

@@ -1,214 +1,203 @@
 """Remove passages that occur in an earlier document.
 
-Every string of ``length`` bytes counts, wherever it starts, so all positions of all texts
-would have to be compared. Two steps keep that small:
+Every string of ``length`` bytes counts, wherever it starts, so the suffixes of all texts have to be sorted. That is done one
+bucket of suffixes at a time:
 
-1. Of each half-length window of short strings, the one with the least hash is sampled. Equal passages have equal samples,
-   so a text without a sample in common with another text holds no repeat.
-2. Around the common samples, every string of the full length is compared by a 64-bit hash, and those that an
-   earlier document has are removed.
+1. A suffix belongs to the bucket of the 16-byte string with the least hash among those in its first ``length`` bytes. Equal
+   strings share a bucket, and neighbours mostly do too, so texts travel as short pieces and not suffix by suffix.
+2. Each bucket's suffixes are sorted (``suffix_order``), and those that an earlier document has are marked.
+3. The marks are gathered by document, and the marked bytes cut out.
 
-Hashes travel packed in arrays, dealt out by their value, one bucket at a time.
+Pieces that an earlier text of the same block has are settled before they travel, so a bucket gets a frequent passage once for
+each block and not once for each document.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardledger.llm.shingles import BASE, CODES, INVERSE, mix, powers
-from rewardledger.sources.store import stored
+from rewardledger.llm.shingles import BASE, mix
+from rewardledger.llm.suffix_order import DIRECT, equal_strings
 
 #: The place of null ids in the order: after all others.
 LAST = np.iinfo(np.int64).max
-
-
-class StringHasher:
-    """Hashes of all strings of ``length`` bytes of a text, by the place where they start."""
-
-    def __init__(self, length: int):
-        self.length, self.up, self.down = length, np.ones(1, np.uint64), np.ones(1, np.uint64)
-
-    def __call__(self, text: bytes) -> np.ndarray:
-        n = len(text) - self.length + 1
-        if n <= 0:
-            return np.zeros(0, np.uint64)
-        if len(text) > len(self.up):
-            self.up, self.down = powers(BASE, 2 * len(text)), powers(INVERSE, 2 * len(text))
-        sums = np.zeros(len(text) + 1, np.uint64)
-        np.cumsum(CODES[np.frombuffer(text, np.uint8)] * self.up[: len(text)], out=sums[1:])
-        return mix((sums[self.length :] - sums[:n]) * self.down[:n])
-
-
-def sampled(hashes: np.ndarray, window: int) -> np.ndarray:
-    """Places of the least hash of each ``window`` neighbours, ascending."""
-    if len(hashes) < window:
-        return np.zeros(0, np.int64)
-    least, width = hashes, 1
-    while width < window:
-        step = min(width, window - width)
-        least, width = np.minimum(least[: len(least) - step], least[step:]), width + step
-    # A place is sampled if it is the least of a window that it lies in.
-    around = np.pad(least, window - 1, mode="edge")
-    most, width = around, 1
-    while width < window:
-        step = min(width, window - width)
-        most, width = np.maximum(most[: len(most) - step], most[step:]), width + step
-    return np.flatnonzero(hashes <= most)
-
-
-PACKED = "bucket long, hashes binary, owners binary, ids binary, texts binary"
-FOUND = "doc_id long, text_hash long, hashes binary"
-
-
-def pack(bucket: np.ndarray, hashes: np.ndarray, owners: np.ndarray, ids: np.ndarray, texts: np.ndarray) -> pa.Table:
-    """One row for each bucket, with its hashes and the texts (id and hash) that they belong to."""
-    order, rows = np.argsort(bucket, kind="stable"), []
+#: Suffixes are dealt out by the least of their strings of this many bytes.
+SEED = 16
+#: Texts are cut in blocks of about this many bytes, and long ones in slices.
+BLOCK, SLICE = 8 << 20, 1 << 18
+#: The size of a bucket: this many bytes of the texts on average.
+BUCKET = 4 << 20
+
+PACKED = "bucket long, texts binary, places binary, ids binary, tags binary"
+FOUND = "doc_id long, tag long, begins binary, counts binary"
+
+
+def pieces(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Runs of neighbouring strings of ``length`` bytes with the same least seed: first start, number of starts, the seed's hash."""
+    for at in range(0, len(text) - length + 1, SLICE):
+        part = text[at : at + SLICE + length - 1]
+        words = np.ndarray((len(part) - 7,), "<u8", part, strides=(1,)).astype(np.uint64)
+        least, width, window = mix(mix(words[:-8]) * np.uint64(BASE) + words[8:]), 1, length - SEED + 1
+        while width < window:
+            step = min(width, window - width)
+            least, width = np.minimum(least[: len(least) - step], least[step:]), width + step
+        begins = np.append(0, np.flatnonzero(least[1:] != least[:-1]) + 1)
+        yield at + begins, np.diff(np.append(begins, len(least))), least[begins]
+
+
+def pack(bucket: np.ndarray, places: np.ndarray, ids: np.ndarray, tags: np.ndarray, texts: list[bytes] | None = None) -> pa.RecordBatch:
+    """One row for each bucket. ``places`` has a row each for first starts, numbers of starts, and the texts they are in."""
+    order, squeeze, rows = np.argsort(bucket, kind="stable"), zstandard.ZstdCompressor(1).compress, []
     numbers, cuts = np.unique(bucket[order], return_index=True)
-    for b, at in zip(numbers, np.split(order, cuts[1:]), strict=True) if len(numbers) else ():
-        own, which = np.unique(owners[at], return_inverse=True)
-        rows.append((int(b), hashes[at].tobytes(), which.astype(np.uint32).tobytes(), ids[own].tobytes(), texts[own].tobytes()))
+    for b, at in zip(numbers.tolist(), np.split(order, cuts[1:]), strict=True) if len(numbers) else ():
+        own, which = np.unique(places[2, at], return_inverse=True)
+        rows.append((b, squeeze(b"".join([texts[k] for k in at.tolist()])) if texts else b"",
+                     squeeze(np.stack([*places[:2, at], which]).astype(np.uint32).tobytes()), squeeze(ids[own].tobytes()),
+                     squeeze(tags[own].astype(np.uint32).tobytes())))
     columns = list(zip(*rows, strict=True)) or [()] * 5
-    kinds = [pa.int64(), *[pa.binary()] * 4]
-    return pa.table([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], names=["bucket", "hashes", "owners", "ids", "texts"])
-
-
-def unpack(table: pa.Table) -> tuple[np.ndarray, ...]:
-    """Hashes, owners, ids and texts of all rows; owners count through."""
-    read = lambda c, kind: [np.frombuffer(x, kind) for x in table[c].to_pylist()]
-    ids, texts = read("ids", np.int64), read("texts", np.int64)
-    shift = np.cumsum([0, *map(len, ids)])[:-1]
-    owners = [o.astype(np.int64) + s for o, s in zip(read("owners", np.uint32), shift, strict=True)]
-    return np.concatenate(read("hashes", np.uint64)), np.concatenate(owners), np.concatenate(ids), np.concatenate(texts)
-
-
-def by_hash(found: list[tuple[int, int, np.ndarray]], buckets: int) -> pa.RecordBatch:
-    """Deal the hashes of texts (id, text's hash, hashes) out by their value."""
-    hashes = np.concatenate([h for *_, h in found])
-    owners = np.repeat(np.arange(len(found)), [len(h) for *_, h in found])
-    bucket = (hashes >> np.uint64(40)) % np.uint64(buckets)
-    return pack(bucket, hashes, owners, np.array([i for i, *_ in found]), np.array([t for _, t, _ in found])).combine_chunks().to_batches()[0]
-
-
-def matched(table: pa.Table, earlier: bool, buckets: int) -> pa.Table:
-    """The hashes that texts share with any other text, or with a text of a smaller id, dealt out by text."""
-    hashes, owners, ids, texts = unpack(table)
-    order = np.argsort(hashes, kind="stable")
-    hashes, owners = hashes[order], owners[order]
-    starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-    group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(hashes))))
-    marks = (ids if earlier else texts)[owners]
-    low = np.minimum.reduceat(marks, starts)[group]
-    hit = marks > low if earlier else low < np.maximum.reduceat(marks, starts)[group]
-    return pack(texts[owners[hit]] % buckets, hashes[hit], owners[hit], ids, texts)
-
-
-def gathered(table: pa.Table) -> pa.Table:
-    """One row for each text, with all its hashes."""
-    hashes, owners, ids, texts = unpack(table)
-    key = np.stack([ids, texts], 1)[owners]
-    order = np.lexsort(key.T)
-    key = key[order]
-    cuts = np.flatnonzero(np.any(key[1:] != key[:-1], axis=1)) + 1
-    first = key[np.append(0, cuts)]
-    parts = [p.tobytes() for p in np.split(hashes[order], cuts)]
-    return pa.table({"doc_id": first[:, 0], "text_hash": first[:, 1], "hashes": pa.array(parts, pa.binary())})
-
-
-def runs(starts: np.ndarray, length: int) -> np.ndarray:
-    """First and last + 1 byte of each run that strings of ``length`` bytes at ``starts`` cover."""
-    if not len(starts):
-        return np.zeros((0, 2), np.int64)
-    gap = np.flatnonzero(np.diff(starts) > length)
-    return np.stack([starts[np.append(0, gap + 1)], starts[np.append(gap, len(starts) - 1)] + length], 1)
+    return pa.record_batch([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
+                           names=["bucket", "texts", "places", "ids", "tags"])
+
+
+def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places, ids and tags of all rows; texts count through."""
+    expand = zstandard.ZstdDecompressor().decompress
+    read = lambda c, kind: [np.frombuffer(expand(x), kind) for x in table[c].to_pylist()]
+    ids, shift, places = read("ids", np.int64), 0, []
+    for own, at in zip(ids, read("places", np.uint32), strict=True):
+        places.append(at.reshape(3, -1).astype(np.int64) + [[0], [0], [shift]])
+        shift += len(own)
+    return np.concatenate(places, axis=1), np.concatenate(ids), np.concatenate(read("tags", np.uint32)).astype(np.int64)
+
+
+def deal(block: list[tuple[int, int, bytes]], length: int, buckets: int) -> pa.RecordBatch:
+    """Cut texts (id, tag, text) into pieces and deal those out; what an earlier text of the block has gets a negative bucket."""
+    block.sort(key=lambda row: row[0])
+    known, texts, places, dealt = {}, [], [], []
+    for owner, (doc_id, tag, text) in enumerate(block):
+        for begins, counts, seeds in pieces(text, length):
+            bucket = (seeds % np.uint64(buckets)).astype(np.int64)
+            for k, (a, b) in enumerate(zip(begins.tolist(), (begins + counts + length - 1).tolist(), strict=True)):
+                piece = text[a:b]
+                if known.setdefault(piece, doc_id) != doc_id:
+                    piece, bucket[k] = b"", -1 - tag % buckets
+                texts.append(piece)
+            places.append(np.stack([begins, counts, np.full(len(begins), owner)]))
+            dealt.append(bucket)
+    return pack(np.concatenate(dealt), np.concatenate(places, axis=1), np.array([i for i, *_ in block]), np.array([t for _, t, _ in block]), texts)
+
+
+def later(pieces: Iterable[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of strings in different ``pieces`` that a piece of a smaller id has too: piece, first start in it, number of starts."""
+    sizes = np.array([len(p) for p in pieces], np.int64)
+    counts = sizes - length + 1
+    piece = np.repeat(np.arange(len(sizes)), counts)
+    inside = np.arange(len(piece)) - np.repeat(np.cumsum(counts) - counts, counts)
+    tied, group = equal_strings(b"".join(pieces), inside + np.repeat(np.cumsum(sizes) - sizes, counts), length)
+    marked = np.zeros(len(piece), bool)
+    if len(tied):
+        own = ids[piece[tied]]
+        marked[tied] = own > np.minimum.reduceat(own, np.flatnonzero(np.append(True, np.diff(group))))[group]
+    at = np.flatnonzero(marked)
+    first = np.flatnonzero(np.append(True, (np.diff(at) != 1) | (np.diff(piece[at]) != 0))) if len(at) else at
+    return piece[at[first]], inside[at[first]], np.diff(np.append(first, len(at)))
+
+
+def sort_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
+    """Mark the strings of one bucket that an earlier document has, and deal the marks out by document."""
+    places, ids, tags = unpack(table)
+    if table["bucket"][0].as_py() >= 0:
+        begins, counts, owners = places
+        expand = zstandard.ZstdDecompressor().decompress
+        text = b"".join(map(expand, table["texts"].to_pylist()))
+        ends, known = np.cumsum(counts + length - 1), {}
+        which = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)])
+        first = np.full(len(known), LAST)
+        np.minimum.at(first, which, ids[owners])
+        whole = ids[owners] > first[which]
+        piece, start, n = later(known, first, length)
+        # Each of these runs counts for every place where the piece's first document has it.
+        here = np.flatnonzero(~whole)
+        here = here[np.argsort(which[here], kind="stable")]
+        times = np.bincount(which[here], minlength=len(known))
+        run = np.repeat(np.arange(len(piece)), times[piece])
+        nth = np.arange(len(run)) - np.repeat(np.cumsum(times[piece]) - times[piece], times[piece])
+        at = here[(np.cumsum(times) - times)[piece[run]] + nth]
+        places = np.concatenate([places[:, whole], np.stack([begins[at] + start[run], n[run], owners[at]])], axis=1)
+    return pa.Table.from_batches([pack(ids[places[2]] % buckets, places, ids, tags)])
+
+
+def gather(table: pa.Table) -> pa.Table:
+    """One row for each document, with all its marks in order."""
+    (begins, counts, owners), ids, tags = unpack(table)
+    order = np.lexsort((begins, tags[owners], ids[owners]))
+    begins, counts, ids, tags = begins[order], counts[order], ids[owners[order]], tags[owners[order]]
+    cuts = np.flatnonzero((np.diff(ids) != 0) | (np.diff(tags) != 0)) + 1
+    first = np.append(0, cuts)
+    parts = lambda values: pa.array([p.tobytes() for p in np.split(values.astype(np.uint32), cuts)], pa.binary())
+    return pa.table({"doc_id": ids[first], "tag": tags[first], "begins": parts(begins), "counts": parts(counts)})
+
+
+def cut(row: dict, length: int) -> dict:
+    """Cut the marked strings out of a text: what was removed, and the digest of what is left."""
+    text, kept, last, removed, spans = row["text"], hashlib.sha256(), 0, 0, 0
+    if row["begins"] is not None:
+        begins = np.frombuffer(row["begins"], np.uint32).astype(np.int64)
+        ends = np.maximum.accumulate(begins + np.frombuffer(row["counts"], np.uint32) + length - 1)
+        gap = np.flatnonzero(begins[1:] > ends[:-1])
+        for a, b in zip(begins[np.append(0, gap + 1)].tolist(), ends[np.append(gap, len(ends) - 1)].tolist(), strict=True):
+            kept.update(text[last:a])
+            last, removed, spans = b, removed + b - a, spans + 1
+    kept.update(text[last:])
+    return {"doc_id": None if row["doc_id"] == LAST else row["doc_id"], "n_bytes": len(text), "n_removed": removed, "n_spans": spans,
+            "kept_sha256": kept.hexdigest()}
 
 
 def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
 
-    Each byte covered by a ``length``-byte string that also starts in a document with a smaller id is removed. Texts count as
-    UTF-8 bytes, null as empty. Null ids come after all others and don't precede each other, and neither do rows with the same id.
-    Other columns are ignored; an empty table gives an empty result.
+    Each byte covered by a ``length``-byte string (32 or more) that also starts in a document with a smaller id is removed. Texts
+    count as UTF-8 bytes, null as empty. Null ids come after all others and don't precede each other, and neither do rows with the
+    same id. Other columns are ignored; an empty table gives an empty result.
     """
-    spark, short = docs.sparkSession, length // 2
-    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if length < DIRECT:
+        raise ValueError(f"length must be {DIRECT} or more")
     text = F.coalesce(text_col, F.lit(""))
-    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("doc_id"), F.xxhash64(text).alias("text_hash"),
+    # The tag tells rows with the same id apart.
+    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("doc_id"), F.crc32(text).alias("tag"),
                        F.encode(text, "UTF-8").alias("text"))
-    every = stored(docs.select("doc_id", "text_hash", F.length("text").cast("long").alias("n_bytes"), F.sha2("text", 256).alias("sha")), "text-ids")
-    firsts = every.groupBy("sha").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n")).where("n > 1").drop("n")
-    every = every.join(firsts, "sha", "left").withColumn("copy", F.coalesce(F.col("doc_id") > F.col("first_id"), F.lit(False)))
-
-    def deal(hashes_of: Callable[[dict], np.ndarray]) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found, size = [], 0
-            for batch in batches:
-                for at in range(0, len(batch), 64):
-                    for row in batch.slice(at, 64).to_pylist():
-                        if len(hashes := hashes_of(row)):
-                            found.append((row["doc_id"], row["text_hash"], hashes))
-                            size += len(hashes)
-                        if size > 1 << 20:
-                            yield by_hash(found, buckets)
-                            found, size = [], 0
-            if found:
-                yield by_hash(found, buckets)
-        return run
-
-    strings, samples = StringHasher(length), StringHasher(short)
-
-    def sample(row: dict) -> np.ndarray:
-        hashes = samples(row["text"])
-        return np.unique(hashes[sampled(hashes, length - short + 1)])
-
-    def near_samples(row: dict) -> tuple[np.ndarray, np.ndarray]:
-        """Starts of the strings that hold a sample which another text has, and their hashes."""
-        hashes, known = samples(row["text"]), np.frombuffer(row["common"], np.uint64)
-        places = sampled(hashes, length - short + 1)
-        places = places[np.isin(hashes[places], known)]
-        whole = strings(row["text"])
-        edge = np.zeros(len(whole) + 1, np.int64)
-        np.add.at(edge, np.maximum(places - (length - short), 0), 1)
-        np.add.at(edge, np.minimum(places + 1, len(whole)), -1)
-        starts = np.flatnonzero(np.cumsum(edge[:-1]) > 0)
-        return starts, whole[starts]
-
-    def shared(packed: DataFrame, earlier: bool) -> DataFrame:
-        packed = packed.groupBy("bucket").applyInArrow(lambda t: matched(t, earlier, buckets), PACKED)
-        return packed.groupBy("bucket").applyInArrow(gathered, FOUND)
-
-    common = shared(docs.mapInArrow(deal(sample), PACKED), False).withColumnRenamed("hashes", "common")
-    common = common.join(every.where("NOT copy").select("doc_id", "text_hash").distinct(), ["doc_id", "text_hash"])
-    suspects = stored(docs.join(common, ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"]), "suspects")
-    repeats = shared(suspects.mapInArrow(deal(lambda row: np.unique(near_samples(row)[1])), PACKED), True).withColumnRenamed("hashes", "repeats")
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    size = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
+    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
+
+    def deal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block, held = [], 0
         for batch in batches:
-            out = []
             for at in range(0, len(batch), 64):
                 for row in batch.slice(at, 64).to_pylist():
-                    starts, hashes = near_samples(row)
-                    spans = runs(starts[np.isin(hashes, np.frombuffer(row["repeats"], np.uint64))], length)
-                    kept, last = hashlib.sha256(), 0
-                    for a, b in spans.tolist():
-                        kept.update(row["text"][last:a])
-                        last = b
-                    kept.update(row["text"][last:])
-                    out.append({"doc_id": row["doc_id"], "text_hash": row["text_hash"], "n_removed": int((spans[:, 1] - spans[:, 0]).sum()),
-                                "n_spans": len(spans), "kept": kept.hexdigest()})
-            if out:
-                yield pa.RecordBatch.from_pylist(out)
-
-    removed = suspects.join(repeats, ["doc_id", "text_hash"]).mapInArrow(cut, "doc_id long, text_hash long, n_removed long, n_spans long, kept string")
-    whole = F.col("copy") & (F.col("n_bytes") >= length)
-    none = F.lit(0).cast("long")
-    return every.join(removed, ["doc_id", "text_hash"], "left").select(
-        F.when(F.col("doc_id") != int(LAST), F.col("doc_id")).alias("doc_id"), "n_bytes",
-        F.when(whole, F.col("n_bytes")).otherwise(F.coalesce("n_removed", none)).alias("n_removed"),
-        F.when(whole, none + 1).otherwise(F.coalesce("n_spans", none)).alias("n_spans"),
-        F.when(whole, F.sha2(F.lit("").cast("binary"), 256)).otherwise(F.coalesce("kept", "sha")).alias("kept_sha256"))
+                    if len(row["text"]) >= length:
+                        block.append((row["doc_id"], row["tag"], row["text"]))
+                        held += len(row["text"])
+                    if held > BLOCK:
+                        yield deal(block, length, buckets)
+                        block, held = [], 0
+        if block:
+            yield deal(block, length, buckets)
+
+    def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, len(batch), 64):
+                yield pa.RecordBatch.from_pylist([cut(row, length) for row in batch.slice(at, 64).to_pylist()], schema)
+
+    schema = pa.schema([*((c, pa.int64()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")), ("kept_sha256", pa.string())])
+    marks = docs.where(F.length("text") >= length).mapInArrow(deal_all, PACKED)
+    marks = marks.groupBy("bucket").applyInArrow(lambda t: sort_bucket(t, length, buckets), PACKED)
+    marks = marks.groupBy("bucket").applyInArrow(gather, FOUND)
+    return docs.join(marks, ["doc_id", "tag"], "left").mapInArrow(
+        cut_all, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string")

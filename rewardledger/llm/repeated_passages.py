@@ -23,7 +23,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rewardledger.llm.shingles import BASE, mix
+from rewardledger.llm.shingles import BASE, INVERSE, mix
 from rewardledger.llm.suffix_order import DIRECT, equal_strings
 
 #: The place of null ids in the order: after all others.
@@ -44,7 +44,7 @@ def pieces(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, n
     for at in range(0, len(text) - length + 1, SLICE):
         part = text[at : at + SLICE + length - 1]
         words = np.ndarray((len(part) - 7,), "<u8", part, strides=(1,)).astype(np.uint64)
-        least, width, window = mix(mix(words[:-8]) * np.uint64(BASE) + words[8:]), 1, length - SEED + 1
+        least, width, window = mix(words[:-8] * np.uint64(BASE) + words[8:] * np.uint64(INVERSE)), 1, length - SEED + 1
         while width < window:
             step = min(width, window - width)
             least, width = np.minimum(least[: len(least) - step], least[step:]), width + step
@@ -53,13 +53,13 @@ def pieces(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def pack(bucket: np.ndarray, places: np.ndarray, ids: np.ndarray, tags: np.ndarray, texts: list[bytes] | None = None) -> pa.RecordBatch:
-    """One row for each bucket. ``places`` has a row each for first starts, numbers of starts, and the texts they are in."""
+    """One row for each bucket. ``places`` has a row each for first starts, numbers of starts, seeds, and the texts they are in."""
     order, squeeze, rows = np.argsort(bucket, kind="stable"), zstandard.ZstdCompressor(1).compress, []
     numbers, cuts = np.unique(bucket[order], return_index=True)
     for b, at in zip(numbers.tolist(), np.split(order, cuts[1:]), strict=True) if len(numbers) else ():
-        own, which = np.unique(places[2, at], return_inverse=True)
+        own, which = np.unique(places[3, at], return_inverse=True)
         rows.append((b, squeeze(b"".join([texts[k] for k in at.tolist()])) if texts else b"",
-                     squeeze(np.stack([*places[:2, at], which]).astype(np.uint32).tobytes()), squeeze(ids[own].tobytes()),
+                     squeeze(np.stack([*places[:3, at], which]).astype(np.uint32).tobytes()), squeeze(ids[own].tobytes()),
                      squeeze(tags[own].astype(np.uint32).tobytes())))
     columns = list(zip(*rows, strict=True)) or [()] * 5
     return pa.record_batch([pa.array(columns[0], pa.int64()), *(pa.array(c, pa.binary()) for c in columns[1:])],
@@ -72,7 +72,7 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     read = lambda c, kind: [np.frombuffer(expand(x), kind) for x in table[c].to_pylist()]
     ids, shift, places = read("ids", np.int64), 0, []
     for own, at in zip(ids, read("places", np.uint32), strict=True):
-        places.append(at.reshape(3, -1).astype(np.int64) + [[0], [0], [shift]])
+        places.append(at.reshape(4, -1).astype(np.int64) + [[0], [0], [0], [shift]])
         shift += len(own)
     return np.concatenate(places, axis=1), np.concatenate(ids), np.concatenate(read("tags", np.uint32)).astype(np.int64)
 
@@ -89,7 +89,7 @@ def deal(block: list[tuple[int, int, bytes]], length: int, buckets: int) -> pa.R
                 if known.setdefault(piece, doc_id) != doc_id:
                     piece, bucket[k] = b"", -1 - tag % buckets
                 texts.append(piece)
-            places.append(np.stack([begins, counts, np.full(len(begins), owner)]))
+            places.append(np.stack([begins, counts, (seeds // np.uint64(buckets) & np.uint64(0xFFFFFFFF)).astype(np.int64), np.full(len(begins), owner)]))
             dealt.append(bucket)
     return pack(np.concatenate(dealt), np.concatenate(places, axis=1), np.array([i for i, *_ in block]), np.array([t for _, t, _ in block]), texts)
 
@@ -114,11 +114,14 @@ def sort_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
     """Mark the strings of one bucket that an earlier document has, and deal the marks out by document."""
     places, ids, tags = unpack(table)
     if table["bucket"][0].as_py() >= 0:
-        begins, counts, owners = places
-        expand = zstandard.ZstdDecompressor().decompress
-        text = b"".join(map(expand, table["texts"].to_pylist()))
-        ends, known = np.cumsum(counts + length - 1), {}
-        which = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip([0, *ends[:-1].tolist()], ends.tolist(), strict=True)])
+        text = b"".join(map(zstandard.ZstdDecompressor().decompress, table["texts"].to_pylist()))
+        ends = np.cumsum(places[1] + length - 1)
+        # A piece whose seed no other piece has can't share a string with one.
+        _, seed, times = np.unique(places[2], return_inverse=True, return_counts=True)
+        shared = np.flatnonzero(times[seed] > 1)
+        begins, counts, _, owners = places = places[:, shared]
+        ends, known = ends[shared], {}
+        which = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip((ends - counts - length + 1).tolist(), ends.tolist(), strict=True)], np.int64)
         first = np.full(len(known), LAST)
         np.minimum.at(first, which, ids[owners])
         whole = ids[owners] > first[which]
@@ -130,13 +133,14 @@ def sort_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
         run = np.repeat(np.arange(len(piece)), times[piece])
         nth = np.arange(len(run)) - np.repeat(np.cumsum(times[piece]) - times[piece], times[piece])
         at = here[(np.cumsum(times) - times)[piece[run]] + nth]
-        places = np.concatenate([places[:, whole], np.stack([begins[at] + start[run], n[run], owners[at]])], axis=1)
-    return pa.Table.from_batches([pack(ids[places[2]] % buckets, places, ids, tags)])
+        places = np.concatenate([places[:, whole], np.stack([begins[at] + start[run], n[run], 0 * run, owners[at]])], axis=1)
+        places[2] = 0
+    return pa.Table.from_batches([pack(ids[places[3]] % buckets, places, ids, tags)])
 
 
 def gather(table: pa.Table) -> pa.Table:
     """One row for each document, with all its marks in order."""
-    (begins, counts, owners), ids, tags = unpack(table)
+    (begins, counts, _, owners), ids, tags = unpack(table)
     order = np.lexsort((begins, tags[owners], ids[owners]))
     begins, counts, ids, tags = begins[order], counts[order], ids[owners[order]], tags[owners[order]]
     cuts = np.flatnonzero((np.diff(ids) != 0) | (np.diff(tags) != 0)) + 1
@@ -163,7 +167,7 @@ def cut(row: dict, length: int) -> dict:
 def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row for each row of ``docs``: doc_id, n_bytes, n_removed, n_spans, kept_sha256.
 
-    Each byte covered by a ``length``-byte string (32 or more) that also starts in a document with a smaller id is removed. Texts
+    Each byte covered by a ``length``-byte string (35 or more) that also starts in a document with a smaller id is removed. Texts
     count as UTF-8 bytes, null as empty. Null ids come after all others and don't precede each other, and neither do rows with the
     same id. Other columns are ignored; an empty table gives an empty result.
     """

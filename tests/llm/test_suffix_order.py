@@ -8,7 +8,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from rewardledger.llm import repeated_passages
+from rewardledger.llm import repeated_passages, suffix_order
 from rewardledger.llm.suffix_order import equal_strings
 
 
@@ -18,10 +18,10 @@ def made_texts() -> dict[str, bytes]:
     passage = bytes(draw.choices(b"abcd", k=700))
     late = [passage[:k] + b"#" + passage[k + 1 :] for k in (40, 290, 299, 300, 650)]
     return {"letters": bytes(draw.choices(b"ab", k=3000)), "one letter": b"a" * 900, "period": b"abcabcd" * 200,
-            "late": b"".join([passage, *late, passage]), "high bytes": bytes(draw.choices(b"\x00\xff", k=2000)), "short": b"x" * 32}
+            "late": b"".join([passage, *late, passage]), "high bytes": bytes(draw.choices(b"\x00\xff", k=2000)), "short": b"x" * 35}
 
 
-@pytest.mark.parametrize("length", [32, 50, 300])
+@pytest.mark.parametrize("length", [35, 50, 300])
 @pytest.mark.parametrize("name", made_texts())
 def test_equal_strings_match_plain_search(name, length):
     text = made_texts()[name]
@@ -37,6 +37,16 @@ def test_equal_strings_match_plain_search(name, length):
     assert several(got.values()) == several(want.values())
 
 
+def test_more_groups_than_fit_beside_the_key_are_sorted_too(monkeypatch):
+    text = made_texts()["letters"]
+    starts = np.arange(len(text) - 49)
+    want = equal_strings(text, starts, 50)
+    monkeypatch.setattr(suffix_order, "KEY_BITS", 63)
+    monkeypatch.setattr(suffix_order, "STEP", 7)
+    got = equal_strings(text, starts, 50)
+    assert sorted(zip(want[0].tolist(), want[1].tolist(), strict=True)) == sorted(zip(got[0].tolist(), got[1].tolist(), strict=True))
+
+
 def test_pieces_hold_every_string_once_and_equal_strings_meet():
     text = made_texts()["late"] + bytes(random.Random(6).choices(range(256), k=repeated_passages.SLICE)) + made_texts()["late"]
     seed_of, found = {}, []

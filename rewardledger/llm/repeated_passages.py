@@ -3,10 +3,11 @@
 Every string of ``length`` bytes counts, wherever it starts, so the suffixes of all texts have to be sorted. That is done one
 bucket of suffixes at a time:
 
-1. A suffix belongs to the bucket of the 16-byte string with the least hash among those in its first ``length`` bytes. Equal
-   strings share a bucket, and neighbours mostly do too, so texts travel as short pieces and not suffix by suffix.
-2. Each bucket's suffixes are sorted (``suffix_order``), and those that an earlier document has are marked.
-3. The marks are gathered by document, and the marked bytes cut out.
+1. A suffix belongs to the bucket of its seed: the 16-byte string with the least hash among those in its first ``length`` bytes.
+   Equal strings have equal seeds, and neighbours mostly do too, so texts travel as short pieces and not suffix by suffix.
+2. Seeds are compared first. Pieces whose seed no other text has can't hold a repeat, and stay where they are.
+3. Each bucket's suffixes are sorted (``suffix_order``), and those that an earlier document has are marked.
+4. The marks are gathered by document, and the marked bytes cut out.
 
 Pieces that an earlier text of the same block has are settled before they travel, so a bucket gets a frequent passage once for
 each block and not once for each document.
@@ -15,7 +16,7 @@ each block and not once for each document.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +33,8 @@ LAST = np.iinfo(np.int64).max
 SEED = 16
 #: Texts are cut in blocks of about this many bytes, and long ones in slices.
 BLOCK, SLICE = 8 << 20, 1 << 18
-#: The size of a bucket: this many bytes of the texts on average.
-BUCKET = 4 << 20
+#: The size of a bucket of suffixes and of one of seeds: those of this many bytes of the texts on average.
+BUCKET, SEED_BUCKET = 4 << 20, 32 << 20
 
 PACKED = "bucket long, texts binary, places binary, ids binary, tags binary"
 FOUND = "doc_id long, tag long, begins binary, counts binary"
@@ -53,7 +54,8 @@ def pieces(text: bytes, length: int) -> Iterator[tuple[np.ndarray, np.ndarray, n
 
 
 def pack(bucket: np.ndarray, places: np.ndarray, ids: np.ndarray, tags: np.ndarray, texts: list[bytes] | None = None) -> pa.RecordBatch:
-    """One row for each bucket. ``places`` has a row each for first starts, numbers of starts, seeds, and the texts they are in."""
+    """One row for each bucket. ``places`` has four rows: first starts and numbers of starts
+    (for seeds: number and bucket), whether a seed is known to be shared, and the text."""
     order, squeeze, rows = np.argsort(bucket, kind="stable"), zstandard.ZstdCompressor(1).compress, []
     numbers, cuts = np.unique(bucket[order], return_index=True)
     for b, at in zip(numbers.tolist(), np.split(order, cuts[1:]), strict=True) if len(numbers) else ():
@@ -77,21 +79,53 @@ def unpack(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(places, axis=1), np.concatenate(ids), np.concatenate(read("tags", np.uint32)).astype(np.int64)
 
 
-def deal(block: list[tuple[int, int, bytes]], length: int, buckets: int) -> pa.RecordBatch:
-    """Cut texts (id, tag, text) into pieces and deal those out; what an earlier text of the block has gets a negative bucket."""
-    block.sort(key=lambda row: row[0])
-    known, texts, places, dealt = {}, [], [], []
-    for owner, (doc_id, tag, text) in enumerate(block):
+def split(seeds: np.ndarray, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+    """A bucket for each seed, and a number of 32 bits that tells the bucket's seeds apart."""
+    return (seeds % np.uint64(buckets)).astype(np.int64), (seeds // np.uint64(buckets) & np.uint64(0xFFFFFFFF)).astype(np.int64)
+
+
+def column(block: list[dict], name: str) -> np.ndarray:
+    return np.array([row[name] for row in block], np.int64)
+
+
+def deal_seeds(block: list[dict], length: int, buckets: int) -> pa.RecordBatch:
+    """Deal out the seeds of texts. A seed that an earlier text of the block has is known to be shared, and gets a negative bucket."""
+    block.sort(key=lambda row: row["doc_id"])
+    found = [np.unique(np.concatenate([seeds for *_, seeds in pieces(row["text"], length)])) for row in block]
+    seeds, owners, ids, tags = np.concatenate(found), np.repeat(np.arange(len(block)), [*map(len, found)]), column(block, "doc_id"), column(block, "tag")
+    _, first, which, times = np.unique(seeds, return_index=True, return_inverse=True, return_counts=True)
+    bucket, number = split(seeds, buckets)
+    settled = ids[owners[first][which]] != ids[owners]
+    return pack(np.where(settled, -1 - tags[owners] % buckets, bucket), np.stack([number, bucket, times[which] > 1, owners]), ids, tags)
+
+
+def share_seeds(table: pa.Table, buckets: int) -> pa.Table:
+    """Keep the seeds that several texts have, and deal them out by document."""
+    places, ids, tags = unpack(table)
+    _, which, times = np.unique(places[0], return_inverse=True, return_counts=True)
+    places = places[:, (times[which] > 1) | (places[2] > 0)]
+    return pa.Table.from_batches([pack(ids[places[3]] % buckets, places, ids, tags)])
+
+
+def deal(block: list[dict], length: int, buckets: int, seed_buckets: int) -> pa.RecordBatch:
+    """Cut texts into pieces and deal those with shared seeds out; what an earlier text of the block has gets a negative bucket."""
+    block.sort(key=lambda row: row["doc_id"])
+    known, texts, places, dealt = {}, [], [np.zeros((4, 0), np.int64)], [np.zeros(0, np.int64)]
+    for owner, row in enumerate(block):
+        doc_id, text = row["doc_id"], row["text"]
+        shared = np.frombuffer(row["begins"], np.uint32).astype(np.int64) * seed_buckets + np.frombuffer(row["counts"], np.uint32)
         for begins, counts, seeds in pieces(text, length):
-            bucket = (seeds % np.uint64(buckets)).astype(np.int64)
+            bucket, number = split(seeds, seed_buckets)
+            keep = np.isin(number * seed_buckets + bucket, shared)
+            begins, counts, bucket = begins[keep], counts[keep], split(seeds[keep], buckets)[0]
             for k, (a, b) in enumerate(zip(begins.tolist(), (begins + counts + length - 1).tolist(), strict=True)):
                 piece = text[a:b]
                 if known.setdefault(piece, doc_id) != doc_id:
-                    piece, bucket[k] = b"", -1 - tag % buckets
+                    piece, bucket[k] = b"", -1 - row["tag"] % buckets
                 texts.append(piece)
-            places.append(np.stack([begins, counts, (seeds // np.uint64(buckets) & np.uint64(0xFFFFFFFF)).astype(np.int64), np.full(len(begins), owner)]))
+            places.append(np.stack([begins, counts, 0 * begins, np.full(len(begins), owner)]))
             dealt.append(bucket)
-    return pack(np.concatenate(dealt), np.concatenate(places, axis=1), np.array([i for i, *_ in block]), np.array([t for _, t, _ in block]), texts)
+    return pack(np.concatenate(dealt), np.concatenate(places, axis=1), column(block, "doc_id"), column(block, "tag"), texts)
 
 
 def later(pieces: Iterable[bytes], ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -116,12 +150,8 @@ def sort_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
     if table["bucket"][0].as_py() >= 0:
         text = b"".join(map(zstandard.ZstdDecompressor().decompress, table["texts"].to_pylist()))
         ends = np.cumsum(places[1] + length - 1)
-        # A piece whose seed no other piece has can't share a string with one.
-        _, seed, times = np.unique(places[2], return_inverse=True, return_counts=True)
-        shared = np.flatnonzero(times[seed] > 1)
-        begins, counts, _, owners = places = places[:, shared]
-        ends, known = ends[shared], {}
-        which = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip((ends - counts - length + 1).tolist(), ends.tolist(), strict=True)], np.int64)
+        (begins, counts, _, owners), known = places, {}
+        which = np.array([known.setdefault(text[a:b], len(known)) for a, b in zip((ends - counts - length + 1).tolist(), ends.tolist(), strict=True)])
         first = np.full(len(known), LAST)
         np.minimum.at(first, which, ids[owners])
         whole = ids[owners] > first[which]
@@ -134,7 +164,6 @@ def sort_bucket(table: pa.Table, length: int, buckets: int) -> pa.Table:
         nth = np.arange(len(run)) - np.repeat(np.cumsum(times[piece]) - times[piece], times[piece])
         at = here[(np.cumsum(times) - times)[piece[run]] + nth]
         places = np.concatenate([places[:, whole], np.stack([begins[at] + start[run], n[run], 0 * run, owners[at]])], axis=1)
-        places[2] = 0
     return pa.Table.from_batches([pack(ids[places[3]] % buckets, places, ids, tags)])
 
 
@@ -178,21 +207,24 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
     docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(int(LAST))).alias("doc_id"), F.crc32(text).alias("tag"),
                        F.encode(text, "UTF-8").alias("text"))
     size = docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0
-    buckets = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET)
-
-    def deal_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block, held = [], 0
-        for batch in batches:
-            for at in range(0, len(batch), 64):
-                for row in batch.slice(at, 64).to_pylist():
-                    if len(row["text"]) >= length:
-                        block.append((row["doc_id"], row["tag"], row["text"]))
-                        held += len(row["text"])
-                    if held > BLOCK:
-                        yield deal(block, length, buckets)
-                        block, held = [], 0
-        if block:
-            yield deal(block, length, buckets)
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets, seed_buckets = max(tasks, size // BUCKET), max(tasks, size // SEED_BUCKET)
+
+    def in_blocks(deal_block: Callable[[list[dict]], pa.RecordBatch]) -> Callable:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block, held = [], 0
+            for batch in batches:
+                for at in range(0, len(batch), 64):
+                    for row in batch.slice(at, 64).to_pylist():
+                        if len(row["text"]) >= length:
+                            block.append(row)
+                            held += len(row["text"])
+                        if held > BLOCK:
+                            yield deal_block(block)
+                            block, held = [], 0
+            if block:
+                yield deal_block(block)
+        return run
 
     def cut_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -200,7 +232,10 @@ def remove_repeats(docs: DataFrame, *, length: int = 50, id_col: str = "doc_id",
                 yield pa.RecordBatch.from_pylist([cut(row, length) for row in batch.slice(at, 64).to_pylist()], schema)
 
     schema = pa.schema([*((c, pa.int64()) for c in ("doc_id", "n_bytes", "n_removed", "n_spans")), ("kept_sha256", pa.string())])
-    marks = docs.where(F.length("text") >= length).mapInArrow(deal_all, PACKED)
+    seeds = docs.mapInArrow(in_blocks(lambda block: deal_seeds(block, length, seed_buckets)), PACKED)
+    seeds = seeds.groupBy("bucket").applyInArrow(lambda t: share_seeds(t, seed_buckets), PACKED)
+    seeds = seeds.groupBy("bucket").applyInArrow(gather, FOUND)
+    marks = docs.join(seeds, ["doc_id", "tag"]).mapInArrow(in_blocks(lambda block: deal(block, length, buckets, seed_buckets)), PACKED)
     marks = marks.groupBy("bucket").applyInArrow(lambda t: sort_bucket(t, length, buckets), PACKED)
     marks = marks.groupBy("bucket").applyInArrow(gather, FOUND)
     return docs.join(marks, ["doc_id", "tag"], "left").mapInArrow(

@@ -74,18 +74,22 @@ class PaymentRegister:
         self.store.replace_day("payments", self.store.read_day("payments", ds).unionByName(new), ds)
 
 
-def settle_next_day(spark: SparkSession, tables_dir: str, ds: dt.date, first: dt.date, out: str, policy: Policy = DEFAULT_POLICY) -> None:
+def settle_next_day(spark: SparkSession, tables_dir: str, ds: dt.date, first: dt.date, out: str, policy: Policy = DEFAULT_POLICY,
+                    store: Store | None = None, span: LedgerFacts | None = None, calendar: settlement.Calendar | None = None) -> None:
     """One daily run of the programme in ``out``: day ``ds`` from the loaded ledger and what the day before stored.
 
     Fails if the day before isn't settled, so days can't overtake each other. ``first`` is the programme's first settled day: it
-    starts from the payout history, and from holdings rolled from the opening balances.
+    starts from the payout history, and from holdings rolled from the opening balances. A run over many days passes its ``store``, the
+    stored daily changes of its ``span`` and its ``calendar``.
     """
-    tables, store, yesterday = Tables(spark, tables_dir, ledger=f"{out}/ledger"), settlement.payout_store(spark, f"{out}/payouts"), ds - dt.timedelta(days=1)
+    tables = span.tables if span else Tables(spark, tables_dir, ledger=f"{out}/ledger")
+    store, yesterday = store or settlement.payout_store(spark, f"{out}/payouts"), ds - dt.timedelta(days=1)
     if ds > first and yesterday not in store.days("_days"):
         raise RuntimeError(f"{ds} can't be settled before {yesterday}")
     if ds == first and yesterday not in store.days("holding"):
         store.replace_day("holding", LedgerFacts(tables, policy, yesterday, yesterday).holding, yesterday)
-    settlement.settle_day_job(spark, tables, store, ds, policy, state=store.read_day("_state", ds) if ds > first else None)
+    settlement.settle_day_job(spark, tables, store, ds, policy, state=store.read_day("_state", ds).coalesce(1) if ds > first else None,
+                              facts=span.of_day(ds) if span else None, calendar=calendar)
 
 
 def run_programme(spark: SparkSession, tables_dir: str, start=defaults.FIRST_UNSETTLED_DAY, end=defaults.LEDGER_LAST_DAY,
@@ -93,17 +97,21 @@ def run_programme(spark: SparkSession, tables_dir: str, start=defaults.FIRST_UNS
     """Settle each day from ``start`` to ``end`` from what earlier runs stored in ``out``, then pay each Sunday's report week.
 
     Days that ``out`` has settled aren't settled again, and paid weeks aren't paid again, so an interrupted programme goes on where
-    it stopped. Returns a row for each payment: Sunday, app, wallet, amount before deduction, deduction and batch.
+    it stopped. The ledger is reduced once for all of these days; a day then reads its own changes and what the day before stored.
+    Returns a row for each payment: Sunday, app, wallet, amount before deduction, deduction and batch.
     """
     out, start, end = out or new_work_folder(spark, "programme"), as_date(start), as_date(end)
     tables = Tables(spark, tables_dir, ledger=f"{out}/ledger")
     if not tables.ledger.days("transfers"):
         ledger.load_ledger(spark, tables_dir, f"{out}/ledger")
-    store = settlement.payout_store(spark, f"{out}/payouts")
-    done = store.days("_days")
-    for ds in day_range(start, end):
-        if ds not in done:
-            settle_next_day(spark, tables_dir, ds, start, out, policy)
+    store = settlement.payout_store(spark, f"{out}/payouts").alone()
+    missing = [ds for ds in day_range(start, end) if ds not in store.days("_days")]
+    if missing:
+        span = LedgerFacts(Tables(spark, tables_dir, ledger=f"{out}/ledger"), policy, missing[0], missing[-1]).store_daily_changes()
+        calendar = settlement.Calendar(tables, policy, missing[-1])
+        for ds in missing:
+            settle_next_day(spark, tables_dir, ds, start, out, policy, store, span, calendar)
+        span.release()
     payouts = stored(tables.payout_history.where(F.col("date") < lit_date(start)).unionByName(store.read("payouts", start, end)), "final-payouts")
     register = PaymentRegister(tables, out, policy)
     for ds in sundays(first_sunday, last_sunday):

@@ -16,6 +16,7 @@ its completion mark, carryover and totals). A day's tables change together.
 from __future__ import annotations
 
 import datetime as dt
+import functools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,7 @@ from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts
 from rewardledger.plans.payouts import check_run_day
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date, day_range
-from rewardledger.sources.store import Store, new_work_folder, shared_root, small_frame, stored
+from rewardledger.sources.store import Store, at_once, new_work_folder, shared_root, small_frame, stored
 from rewardledger.sources.tables import Tables
 
 _S, _D, _F, _L = T.StringType(), T.DateType(), T.DoubleType(), T.LongType()
@@ -135,15 +136,20 @@ def _settle_one(store: Store, inputs: DataFrame, state: DataFrame, paid: PaidSoF
     caps = day_budget["caps"]
     pre = daily.pre_cap_payouts(rows if caps else rows.limit(0), caps or dict.fromkeys(("spend_max_payout", "hold_max_payout", "buy_max_payout"), 0.0), policy).cache()
     final = allocation.cap_dominant_share(pre, policy).cache()
-    totals = final.agg(F.coalesce(F.sum("total_payout"), F.lit(0.0)).alias("paid"),
-                       F.count(F.lit(1)).alias("apps_paid")).first()
-    next_day = ds + dt.timedelta(days=1)
-    store.replace_tables({
-        ("buy_demand", ds): daily.buy_demand(rows), ("payouts_pre_cap", ds): pre, ("payouts", ds): final,
-        ("_state", next_day): _next_state(state, final, ds),
-        ("_days", ds): _day_record(store, ds, day_budget["carryover_total"], totals["paid"], totals["apps_paid"]),
-        **{(table, ds): rows for table, rows in (also or {}).items()}})
-    paid.add(ds, totals["paid"], totals["apps_paid"])
+    totals = final.agg(F.coalesce(F.sum("total_payout"), F.lit(0.0)).alias("paid"), F.count(F.lit(1)).alias("apps_paid"))
+    tables = {"buy_demand": daily.buy_demand(rows), "payouts_pre_cap": pre, "payouts": final, **(also or {})}
+    next_state = _next_state(state, final, ds)
+
+    def record():
+        """The totals are computed while the tables are being written."""
+        found = totals.first()
+        store.replace_day("_days", _day_record(store, ds, day_budget["carryover_total"], found["paid"], found["apps_paid"]), ds)
+        return found
+
+    with store.together():
+        found, *_ = at_once([record, lambda: store.replace_day("_state", next_state, ds + dt.timedelta(days=1)),
+                              *[functools.partial(store.replace_day, table, df, ds) for table, df in tables.items()]])
+    paid.add(ds, found["paid"], found["apps_paid"])
     for df in (state, rows, pre, final):
         df.unpersist()
 
@@ -188,24 +194,28 @@ def run_range(spark: SparkSession, tables: Tables, store: Store, start: dt.date,
             store.replace_day("_state", _initial_state(history, tables.legacy_payouts, start), start)
         paid, calendar = PaidSoFar(store.read_day("_state", first)), Calendar(tables, policy, end)
         for ds in day_range(first, end):
-            _settle_one(store, inputs, store.read_day("_state", ds), paid, calendar, ds, policy, days is None or ds in days)
+            # In a single partition, the joins and totals of the day's apps need no shuffle.
+            day, state = inputs.where(F.col("date") == lit_date(ds)).coalesce(1), store.read_day("_state", ds).coalesce(1)
+            _settle_one(store, day, state, paid, calendar, ds, policy, days is None or ds in days)
         inputs.unpersist()
     return store.read("payouts").where(F.col("date").between(lit_date(start), lit_date(end)))
 
 
 def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.date,
-                   policy: Policy = DEFAULT_POLICY, history: DataFrame | None = None, state: DataFrame | None = None) -> DataFrame:
+                   policy: Policy = DEFAULT_POLICY, history: DataFrame | None = None, state: DataFrame | None = None,
+                   facts: LedgerFacts | None = None, calendar: Calendar | None = None) -> DataFrame:
     """Settle one day from stored payouts before it. Returns the day's final payouts.
 
     They are given as ``history`` (the payout history by default), or summed up in the ``state`` that the day before stored.
 
     Day ``ds`` is replaced in the five daily tables, together with its record; other days stay as they are. The holding rows
     are rolled from the stored ones of ``ds - 1`` if the store has them, else from the opening balances.
-    With a loaded ledger, the job reads one day of it and the stored totals per app and day.
+    With a loaded ledger, the job reads one day of it and the stored totals per app and day. Who settles many days can pass the
+    day's ``facts`` and the ``calendar``, so that they aren't read for each day.
     """
     check_run_day(ds, policy)
     history, store = tables.payout_history if history is None else history, store.alone()
-    facts, yesterday = LedgerFacts(tables, policy, ds, ds), ds - dt.timedelta(days=1)
+    facts, yesterday = facts or LedgerFacts(tables, policy, ds, ds), ds - dt.timedelta(days=1)
     if ds > policy.program_start and yesterday in store.days("holding"):
         facts.use_holding(hold.roll_holdings_step(store.read_day("holding", yesterday), facts.wallet_changes, ds))
     for name in ("spender_buckets", "holding"):
@@ -214,7 +224,7 @@ def settle_day_job(spark: SparkSession, tables: Tables, store: Store, ds: dt.dat
         state = _initial_state(history, tables.legacy_payouts, ds)
     state = state.cache()
     try:
-        _settle_one(store, facts.settlement_inputs, state, PaidSoFar(state), Calendar(tables, policy, ds), ds, policy,
+        _settle_one(store, facts.settlement_inputs, state, PaidSoFar(state), calendar or Calendar(tables, policy, ds), ds, policy,
                     also={"spender_buckets": facts.spender_buckets, "holding": facts.holding})
     finally:
         for df in (facts.spender_buckets, facts.holding, state):

@@ -170,7 +170,7 @@ def stream_settlement_inputs(spark: SparkSession, tables_dir: str, out: str | No
     holding = holding_view(spark, tables, f"{folder}/holding", start, end, policy)
 
     def combine(first: dt.date | None) -> DataFrame:
-        inputs = daily.settlement_inputs(days.read(LEDGER_TABLES["app_days"]), buckets.read(SPENDER_BUCKETS), holding.read(HOLDING), policy)
+        inputs = daily.settlement_inputs(daily.app_totals(days.read(LEDGER_TABLES["app_days"]), policy), buckets.read(SPENDER_BUCKETS), holding.read(HOLDING), policy)
         return inputs if first is None else inputs.where(F.col("date") >= F.lit(first))
 
     views = ViewGroup(spark, folder, [buckets, days, holding], combine)

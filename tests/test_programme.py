@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from builders import d, transfer, ts, write_tables
 from oracle import compare_frames
+from rewardledger.operators import spend
 from rewardledger.plans import ledger, programme, settlement, weekly
 from rewardledger.sources.store import Store, new_work_folder
 from rewardledger.sources.tables import Tables
@@ -34,6 +35,13 @@ def test_daily_runs_equal_the_range_and_pay_each_payout_once(spark, sf0001, oper
     assert compare_frames(programme.run_programme(spark, sf0001, START, END, "2020-02-16", "2020-02-23", out=out), paid) == []
 
 
+def test_the_ledger_is_reduced_once_for_all_days(spark, sf0001, monkeypatch):
+    calls, reduce = [], spend.spender_totals
+    monkeypatch.setattr(spend, "spender_totals", lambda *a: calls.append(a) or reduce(*a))
+    programme.run_programme(spark, sf0001, START, START + dt.timedelta(days=2), "2020-02-16", "2020-02-16")
+    assert len(calls) == 1
+
+
 def test_no_day_overtakes_the_one_before(spark, sf0001, operated):
     with pytest.raises(RuntimeError):
         programme.settle_next_day(spark, sf0001, END + dt.timedelta(days=2), START, operated[0])

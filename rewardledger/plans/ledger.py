@@ -19,7 +19,7 @@ from rewardledger.operators import buy, eligibility, hold, linked, monitoring, r
 from rewardledger.plans import defaults
 from rewardledger.plans.facts import LedgerFacts, app_name_days
 from rewardledger.policy import DEFAULT_POLICY, Policy, as_date
-from rewardledger.sources.store import Store, new_work_folder
+from rewardledger.sources.store import Store, new_work_folder, stored
 from rewardledger.sources.tables import Tables, read_table, table_path
 
 
@@ -27,14 +27,18 @@ def _facts(spark, tables_dir, policy, start=None, end=None) -> LedgerFacts:
     return LedgerFacts(Tables(spark, tables_dir), policy, start, end)
 
 
-def store_ledger(rows: DataFrame, out: str, days: set[dt.date] = frozenset()) -> set[dt.date]:
+def store_ledger(rows: DataFrame, out: str, days: set[dt.date] = frozenset(), version: str | None = None, shuffle: bool = True) -> set[dt.date]:
     """Replace ``days`` and all others that ``rows`` has in the loaded ledger in ``out``, with the totals that follow. Returns those days.
 
-    Rows and totals change together, so a late row counts once the day it belongs to has been loaded again.
+    Rows and totals change together, so a late row counts once the day it belongs to has been loaded again. Rows that already lie in
+    the ledger's folder as a new ``version`` aren't written again.
     """
     ledger = Store(rows.sparkSession, out, schemas.LEDGER_TABLES)
     with ledger.together():
-        written, present = ledger.replace_covered("transfers", rows, days)
+        if version:
+            written, present = ledger.take_days("transfers", version, days)
+        else:
+            written, present = ledger.replace_covered("transfers", rows, days, shuffle)
         days = days | present
         # A day may have rows, but none of an app.
         ledger.replace_covered("app_days", app_name_days(written), days)
@@ -57,19 +61,21 @@ def load_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) ->
         F.sum("amount").alias("amount"))
 
 
-def repair_ledger(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+def repair_ledger(spark: SparkSession, tables_dir: str, out: str | None = None, folder: str | None = None) -> DataFrame:
     """Write a clean ledger: each transfer once, on its own UTC day, with missing app labels restored.
 
-    The clean ledger is partitioned by date. Rows that still lack an id or a name are also listed in a table
+    The clean ledger is partitioned by date, in ``<out>/transfers`` or another ``folder``. Rows are written by the tasks that read them,
+    so the ledger isn't shuffled; a ledger that wasn't delivered in order of time gets more files. Rows that still lack an id or a name are also listed in a table
     of their own, ``unlabelled``. Returns the clean ledger.
     """
     tables, out = Tables(spark, tables_dir), out or new_work_folder(spark, "clean-ledger")
-    clean = monitoring.distinct_rows(tables.transfers).withColumn("date", utc_date(F.col("time")))
-    (repair.restore_labels(clean, tables.developer_wallets).hint("rebalance", "date").write.mode("overwrite")
-     .partitionBy("date").parquet(f"{out}/transfers"))
-    stored = spark.read.schema(schemas.TRANSFERS).parquet(f"{out}/transfers").select(*schemas.TRANSFERS.fieldNames())
-    stored.where(F.col(APP_ID).isNull() | F.col(APP_NAME).isNull()).write.mode("overwrite").parquet(f"{out}/unlabelled")
-    return stored
+    again = stored(monitoring.repeated_hashes(tables.transfers), "repeated-hashes")
+    clean = monitoring.distinct_rows(tables.transfers, again).withColumn("date", utc_date(F.col("time")))
+    folder = folder or f"{out}/transfers"
+    repair.restore_labels(clean, tables.developer_wallets).write.mode("overwrite").partitionBy("date").parquet(folder)
+    written = spark.read.schema(schemas.TRANSFERS).parquet(folder).select(*schemas.TRANSFERS.fieldNames())
+    written.where(F.col(APP_ID).isNull() | F.col(APP_NAME).isNull()).write.mode("overwrite").parquet(f"{out}/unlabelled")
+    return written
 
 
 def linked_spenders(spark: SparkSession, tables_dir: str, policy: Policy = DEFAULT_POLICY) -> DataFrame:

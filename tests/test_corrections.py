@@ -8,8 +8,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 from oracle import compare_frames
+from rewardledger.operators import monitoring
 from rewardledger.plans import corrections, ledger
-from rewardledger.sources.store import new_work_folder
+from rewardledger.sources.store import new_work_folder, stored
 
 
 def facts_from_jobs(spark, folder):
@@ -36,6 +37,16 @@ def test_repair_lists_every_changed_fact(spark, data_dir):
     assert corrections.apply_ledger_repair(spark, delivered, out=out).count() == 0
 
 
+def test_the_ledger_is_not_shuffled_to_find_copies(spark, sf0001):
+    """The few repeated hashes are sent to the ledger's rows."""
+    rows = ledger.Tables(spark, sf0001).transfers
+    again = stored(monitoring.repeated_hashes(rows), "hashes")
+    clean = monitoring.distinct_rows(rows, again)
+    joins = [line for line in clean._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line and "[digest_1" in line]
+    assert len(joins) >= 2 and all("BroadcastHashJoin" in line for line in joins)
+    assert clean.count() == rows.distinct().count() < rows.count()
+
+
 def test_one_changed_day_moves_later_holdings_alone(spark, sf0001):
     kept = corrections.StoredFacts(spark, sf0001, new_work_folder(spark, "one-day"))
     rows = ledger.Tables(spark, sf0001).transfers

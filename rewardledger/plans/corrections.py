@@ -45,14 +45,14 @@ class StoredFacts:
 
     def load(self, rows: DataFrame) -> None:
         """Store a first ledger and its facts."""
-        days = ledger.store_ledger(rows, f"{self.root}/ledger")
+        days = ledger.store_ledger(rows, f"{self.root}/ledger", shuffle=False)
         tables = self.tables()
         with self.store.together():
             at_once([lambda: self.store.replace_covered("spender_buckets", LedgerFacts(tables, self.policy).spender_buckets, days),
                      lambda: self.store.replace_days("holding", LedgerFacts(tables, self.policy, FIRST, LAST).holding, FIRST, LAST)])
 
-    def correct(self, rows: DataFrame) -> set[dt.date]:
-        """Let ``rows`` take the ledger's place, and return the days that differ.
+    def correct(self, rows: DataFrame, version: str | None = None) -> set[dt.date]:
+        """Let ``rows`` take the ledger's place, and return the days that differ. They may lie in the ledger's folder as a new ``version``.
 
         Only those days are replaced in the ledger. Holdings of all later days move by what changed; earlier days aren't touched.
         """
@@ -60,7 +60,7 @@ class StoredFacts:
         if not days:
             return days
         listed = sorted(days)
-        ledger.store_ledger(rows.where(F.col("date").isin(listed)), f"{self.root}/ledger", days)
+        ledger.store_ledger(rows.where(F.col("date").isin(listed)), f"{self.root}/ledger", days, version)
         tables = self.tables()
         facts = LedgerFacts(tables, self.policy, listed[0], listed[-1])
         changed = tables.transfers.where(F.col("date").isin(listed))
@@ -98,7 +98,9 @@ def apply_ledger_repair(spark: SparkSession, tables_dir: str, out: str | None =
     if not kept.tables().ledger.days("transfers"):
         kept.load(Tables(spark, tables_dir).transfers)
     before = stored(kept.facts(), "facts-before")
-    kept.correct(ledger.repair_ledger(spark, tables_dir))
+    # The repaired ledger is written where the stored one can take its days from.
+    version, folder = kept.tables().ledger.new_version("transfers")
+    kept.correct(ledger.repair_ledger(spark, tables_dir, folder=folder), version)
     both = before.withColumnRenamed("value", "before").join(kept.facts().withColumnRenamed("value", "after"), ["date", APP_ID, "fact"], "full")
     moved = F.coalesce(F.abs(F.col("after") - F.col("before")) >= 0.005, F.col("before").isNotNull() | F.col("after").isNotNull())
     return both.where(moved).select("date", APP_ID, "fact", "before", "after")

@@ -47,6 +47,14 @@ def test_the_ledger_is_not_shuffled_to_find_copies(spark, sf0001):
     assert clean.count() == rows.distinct().count() < rows.count()
 
 
+def test_repaired_days_are_not_written_twice(spark, sf0001):
+    out = new_work_folder(spark, "taken-days")
+    corrections.apply_ledger_repair(spark, sf0001, out=out)
+    kept = corrections.StoredFacts(spark, sf0001, out).tables()
+    assert len(os.listdir(f"{out}/ledger/transfers".removeprefix("file:"))) == 2
+    assert compare_frames(kept.transfers, ledger.repair_ledger(spark, sf0001)) == []
+
+
 def test_one_changed_day_moves_later_holdings_alone(spark, sf0001):
     kept = corrections.StoredFacts(spark, sf0001, new_work_folder(spark, "one-day"))
     rows = ledger.Tables(spark, sf0001).transfers
